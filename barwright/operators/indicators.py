@@ -178,3 +178,51 @@ def cap_bars_per_symbol(bars: DataFrame, cap: int = 5000) -> DataFrame:
         raise ValueError("cap must be a positive integer")
     newest_first = Window.partitionBy("symbol").orderBy(F.col("trading_date").desc())
     return bars.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= cap).drop("_rank")
+
+
+# Reference SQL (DuckDB) over the ``ohlcv_raw`` view.  The shared CTEs in
+# series.sql compute staged bars, returns, windows, both recurrences and the
+# fact; each query selects from them.
+def _series(select: str) -> str:
+    from barwright.operators import reference_sql
+
+    return reference_sql("series") + select
+
+
+_FACT = ", ".join(schemas.FACT_COLUMNS)
+INDICATOR_FACT_SQL = _series(f"SELECT {_FACT} FROM fact")
+TICKER_ROW_NUM_SQL = _series("SELECT symbol, trading_date, ticker_row_num FROM fact")
+DAILY_RETURN_SQL = _series("SELECT symbol, trading_date, daily_return FROM fact")
+LOG_RETURN_SQL = _series("SELECT symbol, trading_date, log_return FROM fact")
+RETURNS_LAYER_SQL = _series(
+    "SELECT ohlcv_id, symbol, trading_date, open, high, low, close, volume, sector, "
+    "daily_return, log_return, ticker_row_num FROM fact"
+)
+SMA_20_SQL = _series("SELECT symbol, trading_date, sma_20 FROM fact")
+SMA_50_SQL = _series("SELECT symbol, trading_date, sma_50 FROM fact")
+VOLATILITY_20D_SQL = _series("SELECT symbol, trading_date, volatility_20d FROM fact")
+SMA_VOLATILITY_LAYER_SQL = _series(
+    "SELECT symbol, trading_date, ticker_row_num, sma_20, sma_50, volatility_20d FROM fact"
+)
+EMA_20_SQL = _series("SELECT symbol, trading_date, ema_20 FROM fact")
+EMA_50_SQL = _series("SELECT symbol, trading_date, ema_50 FROM fact")
+RSI_14_SQL = _series("SELECT symbol, trading_date, rsi_14 FROM fact")
+RECURSIVE_INDICATORS_SQL = _series("SELECT symbol, trading_date, ema_20, ema_50, rsi_14 FROM fact")
+WILDER_GAIN_LOSS_SQL = _series("SELECT symbol, trading_date, gain, loss, avg_gain, avg_loss FROM fact")
+WARMUP_MASK_SQL = _series(
+    "SELECT symbol, trading_date, ticker_row_num, ticker_row_num >= 14 AS show_14, "
+    "ticker_row_num >= 20 AS show_20, ticker_row_num >= 50 AS show_50 FROM fact"
+)
+ORDERED_SERIES_SQL = _series(
+    "SELECT symbol, trading_date, ticker_row_num, close, daily_return FROM fact ORDER BY symbol, trading_date"
+)
+CAP_BARS_PER_SYMBOL_SQL = _series(
+    "SELECT symbol, trading_date, open, high, low, close, volume, sector FROM ("
+    " SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trading_date DESC) AS k FROM fact)"
+    " WHERE k <= 100"
+)
+LATEST_INDICATORS_SQL = _series(
+    "SELECT symbol, trading_date, close, daily_return, sma_20, sma_50, volatility_20d, ema_20, ema_50, rsi_14"
+    " FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trading_date DESC) AS k FROM fact)"
+    " WHERE k = 1"
+)

@@ -53,7 +53,7 @@ def existing_dates(batch: DataFrame, raw: DataFrame) -> DataFrame:
 def incremental_new_rows(batch: DataFrame, raw: DataFrame) -> DataFrame:
     """Batch rows whose key has no raw row; repeats inside the batch are kept."""
     lo, hi = date_span(batch)
-    return batch.join(raw_keys_in_span(raw, lo, hi), schemas.KEY, "left_anti")
+    return batch.join(raw_keys_in_span(raw, lo, hi), schemas.KEY, "left_anti").select(batch.columns)
 
 
 def newest_dates(batch: DataFrame, limit: int = runs.VENDOR_BAR_LIMIT) -> DataFrame:
@@ -69,13 +69,13 @@ def backfill_gate(batch: DataFrame, raw: DataFrame) -> DataFrame:
     """
     capped = newest_dates(batch)
     blocked = existing_dates(capped, raw).select("symbol").distinct()
-    return capped.join(blocked, "symbol", "left_anti")
+    return capped.join(blocked, "symbol", "left_anti").select(batch.columns)
 
 
 def without_null_sector_symbols(batch: DataFrame) -> DataFrame:
     """Drops every row of a symbol whose batch carries a NULL sector."""
     bad = batch.where(F.col("sector").isNull()).select("symbol").distinct()
-    return batch.join(bad, "symbol", "left_anti")
+    return batch.join(bad, "symbol", "left_anti").select(batch.columns)
 
 
 def backfill_fill_gaps(batch: DataFrame, raw: DataFrame) -> DataFrame:

@@ -175,3 +175,127 @@ def attempt_resolution(responses: DataFrame) -> DataFrame:
         F.coalesce(F.col("_first._try"), F.col("_rows")).cast("long").alias("attempts"),
         F.coalesce(F.col("_first.success"), F.lit("failed")).alias("outcome"),
     )
+
+
+# -- Reference SQL (DuckDB) over the ``vendor_responses`` and ``universe`` views --
+
+def _trimmed(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _price_sql(name: str) -> str:
+    kind = f"json_type(e, '$.{name}')"
+    text = _trimmed(f"json_extract_string(e, '$.{name}')")
+    number = (
+        f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(json_extract(e, '$.{name}') AS DOUBLE) "
+        f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '{P.DECIMAL_TEXT[1:-1]}') THEN TRY_CAST({text} AS DOUBLE) END"
+    )
+    return f"CASE WHEN isfinite({number}) THEN CAST(printf('%.4f', {number}) AS DOUBLE) END"
+
+
+def _volume_sql() -> str:
+    kind = "json_type(e, '$.volume')"
+    text = _trimmed("json_extract_string(e, '$.volume')")
+    return (
+        f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST(json_extract(e, '$.volume') AS BIGINT) "
+        f"WHEN {kind} = 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract(e, '$.volume') AS DOUBLE)) AS BIGINT) "
+        f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '{P.INTEGER_TEXT[1:-1]}') THEN TRY_CAST({text} AS BIGINT) END"
+    )
+
+
+def _missing_sql(name: str) -> str:
+    kind = f"json_type(e, '$.{name}')"
+    text = _trimmed(f"json_extract_string(e, '$.{name}')")
+    return f"({kind} IS NULL OR {kind} = 'NULL' OR ({kind} = 'VARCHAR' AND lower({text}) = 'nan'))"
+
+
+PAYLOAD_CTES = f"""
+WITH parsed AS (
+    SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS b
+    FROM vendor_responses
+),
+statused AS (
+    SELECT *,
+        CASE WHEN http_status IS NULL OR http_status <> 200 OR b IS NULL
+                  OR coalesce(json_type(b, '$.status') = 'VARCHAR' AND json_extract_string(b, '$.status') = 'error', false)
+                  OR coalesce(json_type(b, '$.values') NOT IN ('ARRAY', 'NULL'), false) THEN 'error'
+             WHEN json_type(b, '$.values') IS NULL OR json_type(b, '$.values') = 'NULL'
+                  OR json_array_length(b, '$.values') = 0 THEN 'empty'
+             ELSE 'ok' END AS status
+    FROM parsed
+),
+status AS (
+    SELECT *, CASE WHEN status = 'error' AND b IS NOT NULL AND json_type(b, '$.message') = 'VARCHAR'
+                   THEN json_extract_string(b, '$.message') END AS message
+    FROM statused
+),
+entries AS (
+    SELECT s.response_id, s.run_id, s.symbol, s.start_date, s.end_date, CAST(i + 1 AS INTEGER) AS entry_no,
+           json_extract(s.b, '$.values[' || i || ']') AS e
+    FROM status s, range(CAST(json_array_length(s.b, '$.values') AS BIGINT)) t(i)
+    WHERE s.status = 'ok'
+),
+typed AS (
+    SELECT response_id, run_id, symbol, start_date, end_date, entry_no,
+        CASE WHEN json_type(e, '$.datetime') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(e, '$.datetime'), '{P.ISO_DATE_TEXT[1:-1]}')
+             THEN TRY_CAST(json_extract_string(e, '$.datetime') AS DATE) END AS trading_date,
+        {_price_sql('open')} AS open, {_price_sql('high')} AS high,
+        {_price_sql('low')} AS low, {_price_sql('close')} AS close,
+        {_volume_sql()} AS volume,
+        {_missing_sql('open')} OR {_missing_sql('close')} AS raw_missing
+    FROM entries
+),
+judged AS (
+    SELECT *, CASE WHEN trading_date IS NULL THEN 'bad' WHEN raw_missing THEN 'drop'
+                   WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL THEN 'bad'
+                   ELSE 'keep' END AS verdict
+    FROM typed
+),
+batches AS (
+    SELECT s.response_id, s.run_id, s.symbol,
+           count_if(j.verdict = 'keep') AS kept, count_if(j.verdict = 'drop') AS dropped,
+           count_if(j.verdict = 'bad') AS bad, count_if(j.verdict = 'bad') = 0 AS accepted
+    FROM status s JOIN judged j USING (response_id)
+    WHERE s.status = 'ok'
+    GROUP BY 1, 2, 3
+),
+decoded AS (
+    SELECT j.* FROM judged j JOIN batches a USING (response_id) WHERE a.accepted AND j.verdict = 'keep'
+),
+windowed_bars AS (
+    SELECT * FROM decoded WHERE trading_date >= start_date AND trading_date < end_date
+),
+universe_scan AS (SELECT symbol, min(sector) AS sector FROM universe GROUP BY symbol),
+enriched AS (
+    SELECT w.*, u.sector FROM windowed_bars w JOIN universe_scan u ON u.symbol = w.symbol
+),
+tries AS (
+    SELECT s.run_id, s.symbol, s.response_id,
+        CASE WHEN s.status = 'ok' AND a.accepted THEN 'ok' WHEN s.status = 'empty' THEN 'empty' END AS success,
+        row_number() OVER (PARTITION BY s.run_id, s.symbol ORDER BY s.requested_at, s.response_id) AS try
+    FROM status s LEFT JOIN batches a USING (response_id)
+),
+resolution AS (
+    SELECT run_id, symbol,
+        arg_min(response_id, try) FILTER (WHERE success IS NOT NULL) AS response_id,
+        CAST(coalesce(min(try) FILTER (WHERE success IS NOT NULL), count(*)) AS BIGINT) AS attempts,
+        coalesce(arg_min(success, try) FILTER (WHERE success IS NOT NULL), 'failed') AS outcome
+    FROM tries GROUP BY 1, 2
+),
+final_bars AS (
+    SELECT e.* FROM enriched e JOIN resolution z ON z.response_id = e.response_id AND z.outcome = 'ok'
+)
+"""
+
+_BAR = "response_id, entry_no, symbol, trading_date, open, high, low, close, volume"
+PAYLOAD_STATUS_SQL = PAYLOAD_CTES + "SELECT response_id, run_id, symbol, status, message FROM status"
+TYPED_BARS_SQL = PAYLOAD_CTES + "SELECT response_id, entry_no, trading_date, open, high, low, close, volume, verdict FROM judged"
+DROP_INCOMPLETE_BARS_SQL = TYPED_BARS_SQL + " WHERE verdict <> 'drop'"
+REJECT_BAD_BATCHES_SQL = PAYLOAD_CTES + "SELECT response_id, run_id, symbol, kept, dropped, bad, accepted FROM batches"
+PAYLOAD_DECODE_SQL = PAYLOAD_CTES + f"SELECT {_BAR} FROM decoded"
+FETCH_WINDOW_FILTER_SQL = PAYLOAD_CTES + f"SELECT {_BAR} FROM windowed_bars"
+UNIVERSE_SCAN_SQL = "SELECT symbol, min(sector) AS sector FROM universe GROUP BY symbol"
+SECTOR_ENRICH_SQL = PAYLOAD_CTES + f"SELECT {_BAR}, sector FROM enriched"
+ATTEMPT_RESOLUTION_SQL = PAYLOAD_CTES + "SELECT run_id, symbol, response_id, attempts, outcome FROM resolution"
+STREAM_PAYLOAD_INGEST_SQL = PAYLOAD_CTES + f"SELECT run_id, {_BAR}, sector FROM final_bars"

@@ -136,3 +136,68 @@ def raw_quality_profile(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("rows") - F.col("distinct_rows")), F.lit(0)).cast("long").alias("exact_repeats"),
         *[F.coalesce(F.sum(f"null_{c}"), F.lit(0)).cast("long").alias(f"null_{c}") for c in schemas.VALUE_COLUMNS],
     )
+
+
+# Reference SQL (DuckDB) over the ``ohlcv_raw`` view.
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS nulls, count_if({c} IS NULL) = 0 AS passed FROM ohlcv_raw"
+    for c in schemas.RAW_COLUMNS
+)
+
+CHECK_UNIQUE_SQL = """
+SELECT symbol || '-' || strftime(trading_date, '%Y-%m-%d') AS ohlcv_id, count(*) AS copies
+FROM ohlcv_raw
+WHERE symbol IS NOT NULL AND trading_date IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+SELECT symbol, trading_date, count(*) AS copies FROM ohlcv_raw GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+TABLE_STATS_SQL = "SELECT count(*) AS rows, count(DISTINCT symbol) AS symbols FROM ohlcv_raw"
+
+APPROX_TABLE_STATS_SQL = (
+    "SELECT count(*) AS rows, count(DISTINCT symbol) AS symbols_approx, "
+    "count(DISTINCT trading_date) AS dates_approx FROM ohlcv_raw"
+)
+
+HISTORY_COVERAGE_SQL = """
+SELECT symbol, count(DISTINCT trading_date) AS bars, min(trading_date) AS first_date, max(trading_date) AS last_date
+FROM ohlcv_raw GROUP BY symbol
+"""
+
+RAW_QUALITY_PROFILE_SQL = """
+WITH per_key AS (SELECT symbol, trading_date, count(*) AS c FROM ohlcv_raw GROUP BY 1, 2),
+distinct_rows AS (SELECT count(*) AS d FROM (SELECT DISTINCT * FROM ohlcv_raw))
+SELECT (SELECT count(*) FROM ohlcv_raw) AS rows,
+       (SELECT count(*) FROM per_key) AS keys,
+       (SELECT count(*) FROM per_key WHERE c > 1) AS repeated_keys,
+       (SELECT count(*) FROM ohlcv_raw) - (SELECT d FROM distinct_rows) AS exact_repeats,
+       (SELECT count(*) FROM ohlcv_raw WHERE open IS NULL) AS null_open,
+       (SELECT count(*) FROM ohlcv_raw WHERE high IS NULL) AS null_high,
+       (SELECT count(*) FROM ohlcv_raw WHERE low IS NULL) AS null_low,
+       (SELECT count(*) FROM ohlcv_raw WHERE close IS NULL) AS null_close,
+       (SELECT count(*) FROM ohlcv_raw WHERE volume IS NULL) AS null_volume
+"""
+
+
+def quality_report_sql() -> str:
+    """The seven-test report as DuckDB SQL."""
+    from barwright.operators.indicators import _series
+
+    return _series(""", staged_keys AS (SELECT ohlcv_id, symbol, trading_date FROM fact),
+report AS (
+    SELECT 1 AS k, 'staged_bars' AS relation, 'not_null' AS test, 'ohlcv_id' AS columns,
+           count_if(ohlcv_id IS NULL) AS failures FROM staged_keys
+    UNION ALL SELECT 2, 'staged_bars', 'unique', 'ohlcv_id',
+           (SELECT count(*) FROM (SELECT ohlcv_id FROM staged_keys WHERE ohlcv_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 3, 'staged_bars', 'not_null', 'symbol', count_if(symbol IS NULL) FROM staged_keys
+    UNION ALL SELECT 4, 'staged_bars', 'not_null', 'trading_date', count_if(trading_date IS NULL) FROM staged_keys
+    UNION ALL SELECT 5, 'fact', 'not_null', 'symbol', count_if(symbol IS NULL) FROM fact
+    UNION ALL SELECT 6, 'fact', 'not_null', 'trading_date', count_if(trading_date IS NULL) FROM fact
+    UNION ALL SELECT 7, 'fact', 'unique_combination', 'symbol,trading_date',
+           (SELECT count(*) FROM (SELECT symbol, trading_date FROM fact GROUP BY 1, 2 HAVING count(*) > 1))
+)
+SELECT relation, test, columns, failures, failures = 0 AS passed FROM report ORDER BY k
+""")

@@ -1,4 +1,5 @@
--- The 16-column indicator fact over ohlcv_raw, written for DuckDB.
+-- Staged bars, returns, window and recursive indicators and the fact over ohlcv_raw,
+-- as DuckDB CTEs; a query appends its own SELECT.
 -- The EMA and Wilder recurrences step one row at a time in a recursive CTE,
 -- carrying for each smoothing the value y and the decayed weight w of the last
 -- observation, so NULL inputs follow the (w * (1 - a) * y + a * x) / (w * (1 - a) + a) rule.
@@ -14,7 +15,7 @@ WITH RECURSIVE staged AS (
     ) WHERE rn = 1
 ),
 numbered AS (
-    SELECT *, row_number() OVER w AS n, lag(close) OVER w AS prev
+    SELECT *, row_number() OVER w AS n, lag(close) OVER w AS prev, symbol || '-' || strftime(trading_date, '%Y-%m-%d') AS ohlcv_id
     FROM staged
     WINDOW w AS (PARTITION BY symbol ORDER BY trading_date)
 ),
@@ -59,11 +60,14 @@ rec AS (
         CASE WHEN r.al IS NULL THEN (CASE WHEN b.loss IS NULL THEN NULL ELSE 1e0 END)
              WHEN b.loss IS NULL THEN r.wl * (1 - 1e0/14) ELSE 1e0 END
     FROM rec r JOIN windowed b ON b.symbol = r.symbol AND b.n = r.n + 1
-)
+),
+fact AS (
 SELECT w.symbol, w.trading_date, w.sector, w.open, w.high, w.low, w.close, w.volume,
     w.daily_return, w.log_return, w.sma_20, w.sma_50, w.volatility_20d,
     CASE WHEN w.n >= 20 THEN r.e20 END AS ema_20,
     CASE WHEN w.n >= 50 THEN r.e50 END AS ema_50,
     CASE WHEN w.n >= 14 AND r.al IS NOT NULL THEN
-        CASE WHEN r.al = 0 THEN 100e0 ELSE 100e0 - 100e0 / (1 + r.ag / r.al) END END AS rsi_14
+        CASE WHEN r.al = 0 THEN 100e0 ELSE 100e0 - 100e0 / (1 + r.ag / r.al) END END AS rsi_14,
+    w.n AS ticker_row_num, w.ohlcv_id, w.gain, w.loss, r.ag AS avg_gain, r.al AS avg_loss
 FROM windowed w JOIN rec r ON r.symbol = w.symbol AND r.n = w.n
+)

@@ -38,3 +38,23 @@ def with_surrogate_key(bars: DataFrame) -> DataFrame:
 def staged_bars(raw: DataFrame) -> DataFrame:
     """The staging relation: ``ohlcv_id`` then the eight columns of the kept row."""
     return with_surrogate_key(dedup_bars(raw)).select(schemas.STAGED.fieldNames())
+
+
+# Reference SQL (DuckDB) over the ``ohlcv_raw`` view, used to test the operators above.
+DEDUP_BARS_SQL = """
+SELECT symbol, trading_date, open, high, low, close, volume, sector FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, trading_date
+        ORDER BY open ASC NULLS FIRST, high ASC NULLS FIRST, low ASC NULLS FIRST,
+                 close ASC NULLS FIRST, volume ASC NULLS FIRST, sector ASC NULLS FIRST) AS rn
+    FROM ohlcv_raw)
+WHERE rn = 1
+"""
+
+STAGED_BARS_SQL = f"""
+SELECT symbol || '-' || strftime(trading_date, '%Y-%m-%d') AS ohlcv_id,
+       symbol, trading_date, open, high, low, close, volume, sector
+FROM ({DEDUP_BARS_SQL})
+"""
+
+SURROGATE_KEY_SQL = f"SELECT symbol, trading_date, ohlcv_id FROM ({STAGED_BARS_SQL})"

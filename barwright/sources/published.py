@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import schemas
+from barwright.sources.raw_store import observed_count
 
 FACT_BUCKETS = 32
 
@@ -23,7 +24,7 @@ def overwrite_recursive_table(rows: DataFrame, path: str) -> tuple[int, int]:
     observation = Observation("recursive_table")
     conformed = _conform(rows, schemas.RECURSIVE).observe(observation, F.count("*").alias("rows"))
     conformed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    written = int(observation.get.get("rows", 0))
+    written = observed_count(observation)
     # Distinct symbols are counted on the written table: observed metrics allow no DISTINCT.
     symbols = read_recursive_table(rows.sparkSession, path).select("symbol").distinct().count() if written else 0
     return written, symbols

@@ -75,7 +75,15 @@ def append_raw(bars: DataFrame, path: str) -> AppendResult:
         message = str(exc)
         marker = "required field missing"
         return AppendResult(0, message[message.index(marker):].splitlines()[0] if marker in message else message)
-    return AppendResult(int(observation.get.get("rows", 0)))
+    return AppendResult(observed_count(observation))
+
+
+def observed_count(observation: Observation, name: str = "rows") -> int:
+    """The observed row count; an input with no partitions reports no metrics, which is 0."""
+    try:
+        return int(observation.get.get(name, 0))
+    except Exception:
+        return 0
 
 
 class RawTable:
