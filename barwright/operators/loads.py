@@ -102,3 +102,112 @@ def landing_skip_existing(batch: DataFrame, landed: DataFrame) -> DataFrame:
     return keys.join(present, "object_path", "left").select(
         *schemas.KEY, "object_path", F.coalesce(F.col("landed"), F.lit(False)).alias("landed")
     )
+
+
+# -- Reference SQL (DuckDB) --------------------------------------------------------
+# The run is chosen as the jobs choose it: the first incremental run dated after
+# the raw table's newest bar (or the landing zone's newest object), else the latest
+# incremental run; for backfills the latest backfill run.  All need responses.
+
+_RUNS = """
+, runs_used AS (
+    SELECT *, CASE WHEN mode = 'backfill' THEN 'backfill' ELSE 'incremental' END AS mode_used
+    FROM ingest_runs WHERE run_id IN (SELECT run_id FROM vendor_responses)
+)
+"""
+
+
+def _picked_run(after: str) -> str:
+    return _RUNS + f"""
+, picked_run AS (SELECT coalesce(
+    (SELECT run_id FROM runs_used WHERE mode_used = 'incremental' AND as_of > ({after})
+     ORDER BY started_at, run_id LIMIT 1),
+    (SELECT run_id FROM runs_used WHERE mode_used = 'incremental' ORDER BY started_at DESC, run_id DESC LIMIT 1)) AS run_id)
+"""
+
+
+AFTER_RAW = "SELECT max(trading_date) FROM ohlcv_raw"
+AFTER_LANDING = "SELECT CAST(max(written_at) AS DATE) FROM landed_lines"
+BACKFILL_RUN = _RUNS + """
+, picked_run AS (SELECT (SELECT run_id FROM runs_used WHERE mode_used = 'backfill'
+                         ORDER BY started_at DESC, run_id DESC LIMIT 1) AS run_id)
+"""
+
+_BATCH = """
+, batch AS (
+    SELECT response_id, entry_no, symbol, trading_date, open, high, low, close, volume, sector
+    FROM final_bars WHERE run_id = (SELECT run_id FROM picked_run)
+),
+capped AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY trading_date DESC) AS k FROM batch)
+    WHERE k <= 5000
+)
+"""
+_SOURCED = "response_id, entry_no, symbol, trading_date, open, high, low, close, volume, sector"
+_RAW8 = "symbol, trading_date, open, high, low, close, volume, sector"
+_IN_RAW = "EXISTS (SELECT 1 FROM ohlcv_raw o WHERE o.symbol = {t}.symbol AND o.trading_date = {t}.trading_date)"
+
+
+def batch_sql(run: str) -> str:
+    from barwright.operators.payload import PAYLOAD_CTES
+
+    return PAYLOAD_CTES + run + _BATCH
+
+
+EXISTING_DATES_SQL = batch_sql(_picked_run(AFTER_RAW)) + (
+    f"SELECT DISTINCT symbol, trading_date FROM batch b WHERE {_IN_RAW.format(t='b')}"
+)
+INCREMENTAL_NEW_ROWS_SQL = batch_sql(_picked_run(AFTER_RAW)) + (
+    f"SELECT {_SOURCED} FROM batch b WHERE NOT {_IN_RAW.format(t='b')}"
+)
+UNION_BATCHES_SQL = batch_sql(_picked_run(AFTER_RAW)) + (
+    f"SELECT {_RAW8} FROM ohlcv_raw UNION ALL SELECT {_RAW8} FROM batch"
+)
+_DAILY_PATH = "'ticker=' || symbol || '/dt=' || strftime(trading_date, '%Y-%m-%d') || '.json'"
+GROUP_BARS_BY_DAY_SQL = batch_sql(_picked_run(AFTER_LANDING)) + (
+    f"SELECT symbol, trading_date, count(*) AS bars, {_DAILY_PATH} AS object_path FROM batch GROUP BY 1, 2"
+)
+LANDING_SKIP_EXISTING_SQL = batch_sql(_picked_run(AFTER_LANDING)) + f"""
+SELECT symbol, trading_date, object_path, object_path IN (SELECT object_path FROM landed_lines) AS landed
+FROM (SELECT DISTINCT symbol, trading_date, {_DAILY_PATH} AS object_path FROM batch)
+"""
+BACKFILL_GATE_SQL = batch_sql(BACKFILL_RUN) + f"""
+SELECT {_SOURCED} FROM capped
+WHERE symbol NOT IN (SELECT c.symbol FROM capped c WHERE {_IN_RAW.format(t='c')})
+"""
+BACKFILL_FILL_GAPS_SQL = batch_sql(BACKFILL_RUN) + f"""
+SELECT {_RAW8} FROM capped c
+WHERE c.symbol NOT IN (SELECT symbol FROM capped WHERE sector IS NULL) AND NOT {_IN_RAW.format(t='c')}
+"""
+INGEST_BACKFILL_SQL = batch_sql(BACKFILL_RUN) + f"""
+SELECT {_RAW8} FROM capped
+WHERE symbol NOT IN (SELECT c.symbol FROM capped c WHERE {_IN_RAW.format(t='c')})
+  AND symbol NOT IN (SELECT symbol FROM capped WHERE sector IS NULL)
+"""
+LANDING_WRITE_HISTORY_SQL = batch_sql(BACKFILL_RUN) + f"""
+SELECT 'ticker=' || symbol || '/full_history.json' AS object_path,
+       CAST(row_number() OVER (PARTITION BY symbol ORDER BY trading_date DESC, open NULLS FIRST, high NULLS FIRST,
+            low NULLS FIRST, close NULLS FIRST, volume NULLS FIRST) AS INTEGER) AS line_no,
+       {_RAW8}
+FROM capped
+"""
+LANDING_WRITE_DAILY_SQL = batch_sql(_picked_run(AFTER_LANDING)) + f"""
+SELECT {_DAILY_PATH} AS object_path, {_RAW8} FROM batch
+WHERE {_DAILY_PATH} NOT IN (SELECT object_path FROM landed_lines)
+"""
+REVISION_AUDIT_SQL = batch_sql(_picked_run(AFTER_RAW)) + """
+, raw_rounded AS (
+    SELECT symbol, trading_date, CAST(printf('%.4f', open) AS DOUBLE) AS open, CAST(printf('%.4f', high) AS DOUBLE) AS high,
+           CAST(printf('%.4f', low) AS DOUBLE) AS low, CAST(printf('%.4f', close) AS DOUBLE) AS close, volume
+    FROM ohlcv_raw
+)
+SELECT w.response_id, w.entry_no, w.symbol, w.trading_date, w.close,
+       (SELECT count(*) FROM ohlcv_raw o WHERE o.symbol = w.symbol AND o.trading_date = w.trading_date) AS raw_rows
+FROM windowed_bars w
+WHERE EXISTS (SELECT 1 FROM ohlcv_raw o WHERE o.symbol = w.symbol AND o.trading_date = w.trading_date)
+  AND NOT EXISTS (SELECT 1 FROM raw_rounded r WHERE r.symbol = w.symbol AND r.trading_date = w.trading_date
+                  AND r.open IS NOT DISTINCT FROM w.open AND r.high IS NOT DISTINCT FROM w.high
+                  AND r.low IS NOT DISTINCT FROM w.low AND r.close IS NOT DISTINCT FROM w.close
+                  AND r.volume IS NOT DISTINCT FROM w.volume)
+"""

@@ -107,3 +107,44 @@ def latest_stopped_incremental_run(runs: DataFrame, responses: DataFrame) -> int
         .orderBy(F.col("started_at").desc(), F.col("run_id").desc()).select("run_id").first()
     )
     return None if row is None else row["run_id"]
+
+
+# -- Reference SQL (DuckDB) over ``ingest_runs`` and ``vendor_responses`` --
+
+REQUEST_PLAN_SQL = """
+SELECT run_id, as_of,
+       CASE WHEN mode = 'backfill' THEN 'backfill' ELSE 'incremental' END AS mode_used,
+       CAST(as_of - CASE WHEN mode = 'backfill' THEN 1825 ELSE 5 END AS DATE) AS start_date,
+       CAST(as_of + 1 AS DATE) AS end_date
+FROM ingest_runs
+"""
+
+
+def run_status_report_sql() -> str:
+    from barwright.operators.payload import PAYLOAD_CTES
+
+    return PAYLOAD_CTES + """
+, base AS (
+    SELECT run_id, as_of, started_at,
+           CASE WHEN mode = 'backfill' THEN 'backfill' ELSE 'incremental' END AS mode_used,
+           (state IS NULL OR state <> 'success' OR finished_at IS NULL) AS stopped
+    FROM ingest_runs
+),
+attempts AS (SELECT run_id, count(*) AS attempts, count(DISTINCT symbol) AS symbols FROM vendor_responses GROUP BY 1),
+outcomes AS (
+    SELECT run_id, count_if(outcome = 'ok') AS ok, count_if(outcome = 'empty') AS empty,
+           count_if(outcome = 'failed') AS failed
+    FROM resolution GROUP BY 1
+),
+restarts AS (
+    SELECT b.run_id, arg_min(l.run_id, (l.started_at, l.run_id)) AS restarted_by
+    FROM base b JOIN base l ON l.as_of = b.as_of AND l.mode_used = b.mode_used
+         AND l.started_at > b.started_at AND l.run_id <> b.run_id
+    WHERE b.stopped GROUP BY 1
+)
+SELECT b.run_id, b.as_of, b.mode_used, b.stopped,
+       coalesce(a.attempts, 0) AS attempts, coalesce(a.symbols, 0) AS symbols,
+       coalesce(o.ok, 0) AS ok, coalesce(o.empty, 0) AS empty, coalesce(o.failed, 0) AS failed,
+       CASE WHEN b.stopped THEN r.restarted_by END AS restarted_by
+FROM base b LEFT JOIN attempts a USING (run_id) LEFT JOIN outcomes o USING (run_id) LEFT JOIN restarts r USING (run_id)
+"""

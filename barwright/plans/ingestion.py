@@ -304,3 +304,34 @@ def fact_refresh_touched(spark: SparkSession, root: str, run_id: int | None = No
     refreshed = ind.indicator_fact(raw.read().join(touched, "symbol", "left_semi")).checkpoint()
     published.replace_fact_symbols(refreshed, ws.path("fact"), ws.path("fact_staging"))
     return refreshed
+
+
+# -- Reference SQL (DuckDB) --
+
+LANDING_PATHS_SQL = """
+SELECT DISTINCT symbol, trading_date,
+       'ticker=' || symbol || '/dt=' || strftime(trading_date, '%Y-%m-%d') || '.json' AS daily_path,
+       'ticker=' || symbol || '/full_history.json' AS history_path
+FROM ohlcv_raw
+"""
+
+RAW_TABLE_SCAN_SQL = """
+SELECT symbol, trading_date, open, high, low, close, volume, sector FROM ohlcv_raw
+WHERE trading_date BETWEEN (SELECT max(trading_date) FROM ohlcv_raw) - 89 AND (SELECT max(trading_date) FROM ohlcv_raw)
+"""
+
+
+def _fact_refresh_touched_sql() -> str:
+    from barwright.operators.loads import AFTER_RAW, _picked_run
+    from barwright.plans.pipeline import incremental_sql
+    from barwright.operators import reference_sql
+
+    series = reference_sql("series").replace(
+        "FROM ohlcv_raw\n", "FROM (SELECT * FROM ohlcv_raw WHERE symbol IN (SELECT symbol FROM appended) "
+        "UNION ALL SELECT symbol, trading_date, open, high, low, close, volume, sector FROM appended)\n", 1
+    ).replace("WITH RECURSIVE staged AS (", ", staged AS (", 1)
+    head = incremental_sql(_picked_run(AFTER_RAW), "").replace("\nWITH parsed AS (", "\nWITH RECURSIVE parsed AS (", 1)
+    return head + series + "SELECT " + ", ".join(schemas.FACT_COLUMNS) + " FROM fact"
+
+
+FACT_REFRESH_TOUCHED_SQL = _fact_refresh_touched_sql()

@@ -117,3 +117,59 @@ def run_backfill(batch: DataFrame, raw: RawTable, landing_root: str, fill_gaps:
     if not result.ok:
         appended = appended.limit(0)
     return RunOutcome(appended, report, result)
+
+
+# -- Reference SQL (DuckDB) of an incremental run ------------------------------------
+
+def incremental_sql(run: str, select: str) -> str:
+    """CTEs ``appended`` (rows the run appends) and ``batch`` for the run ``run`` picks."""
+    from barwright.operators.loads import _BATCH, _DAILY_PATH
+    from barwright.operators.payload import PAYLOAD_CTES
+    from barwright.sources.landing import LANDING_READ_CTES
+
+    return PAYLOAD_CTES + LANDING_READ_CTES.replace("WITH nonempty", ", nonempty", 1) + run + _BATCH + f"""
+, keys AS (SELECT DISTINCT symbol, trading_date, {_DAILY_PATH} AS object_path FROM batch),
+fresh AS (SELECT * FROM keys k WHERE NOT EXISTS (
+    SELECT 1 FROM ohlcv_raw o WHERE o.symbol = k.symbol AND o.trading_date = k.trading_date)),
+from_landing AS (
+    SELECT f.symbol AS key_symbol, r.valid, r.symbol, r.trading_date, r.open, r.high, r.low, r.close, r.volume, r.sector
+    FROM fresh f JOIN landing_read r ON r.object_path = f.object_path
+),
+from_batch AS (
+    SELECT f.symbol AS key_symbol, true AS valid, b.symbol, b.trading_date, b.open, b.high, b.low, b.close, b.volume, b.sector
+    FROM fresh f JOIN batch b ON b.symbol = f.symbol AND b.trading_date = f.trading_date
+    WHERE f.object_path NOT IN (SELECT object_path FROM landed_lines)
+),
+load_rows AS (SELECT * FROM from_landing UNION ALL SELECT * FROM from_batch),
+poisoned AS (SELECT DISTINCT key_symbol FROM load_rows
+             WHERE NOT valid OR symbol IS NULL OR trading_date IS NULL OR sector IS NULL),
+appended AS (
+    SELECT key_symbol, symbol, trading_date, open, high, low, close, volume, sector FROM load_rows
+    WHERE key_symbol NOT IN (SELECT key_symbol FROM poisoned)
+)
+""" + select
+
+
+def _ingest_sqls():
+    from barwright.operators.loads import AFTER_RAW, _picked_run, _RUNS
+
+    raw_run = _picked_run(AFTER_RAW)
+    stopped_run = _RUNS + """
+, picked_run AS (SELECT (SELECT run_id FROM runs_used r WHERE mode_used = 'incremental'
+                         AND (state IS NULL OR state <> 'success' OR finished_at IS NULL)
+                         ORDER BY started_at DESC, run_id DESC LIMIT 1) AS run_id)
+"""
+    rows = "SELECT symbol, trading_date, open, high, low, close, volume, sector FROM appended"
+    audit = """
+SELECT d.symbol, d.dates, coalesce(s.skipped, 0) AS skipped, coalesce(l.loaded, 0) AS loaded,
+       coalesce(t.n, 0) + coalesce(l.loaded, 0) AS total_after
+FROM (SELECT symbol, count(DISTINCT trading_date) AS dates FROM batch GROUP BY 1) d
+LEFT JOIN (SELECT symbol, count(*) AS skipped FROM keys k WHERE EXISTS (
+    SELECT 1 FROM ohlcv_raw o WHERE o.symbol = k.symbol AND o.trading_date = k.trading_date) GROUP BY 1) s USING (symbol)
+LEFT JOIN (SELECT key_symbol AS symbol, count(*) AS loaded FROM appended GROUP BY 1) l USING (symbol)
+LEFT JOIN (SELECT symbol, count(*) AS n FROM ohlcv_raw GROUP BY 1) t USING (symbol)
+"""
+    return incremental_sql(raw_run, rows), incremental_sql(raw_run, audit), incremental_sql(stopped_run, rows)
+
+
+INGEST_INCREMENTAL_SQL, LOAD_AUDIT_SQL, RESUME_STOPPED_RUN_SQL = _ingest_sqls()

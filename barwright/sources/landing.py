@@ -129,7 +129,7 @@ def write_history_objects(bars: DataFrame, root: str) -> None:
     (
         bars.select(*schemas.RAW_COLUMNS, F.col("symbol").alias("ticker"))
         .repartition("ticker")
-        .sortWithinPartitions("ticker", F.col("trading_date").desc(), "open")
+        .sortWithinPartitions("ticker", F.col("trading_date").desc(), "open", "high", "low", "close", "volume")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker").option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8")
         .json(f"{root}/history")
@@ -147,9 +147,8 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
         ("history", r"ticker=([^/]+)/[^/]+$", lambda m: F.concat(F.lit("ticker="), m(1), F.lit("/full_history.json"))),
     ):
         try:
-            files = (
-                spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-                .option("pathGlobFilter", "part-*").text(f"{root}/{sub}")
+            files = spark.read.text(
+                f"{root}/{sub}", wholetext=True, recursiveFileLookup=True, pathGlobFilter="part-*"
             )
         except Exception as exc:  # an absent folder means no objects of that kind
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
@@ -174,3 +173,101 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(frame)
     return out
 
+
+
+# -- Reference SQL (DuckDB) over the ``landed_lines`` view --
+
+def _optional_sql(name: str, ok: str) -> str:
+    kind = f"json_type(j, '$.{name}')"
+    return f"({kind} IS NULL OR {kind} = 'NULL' OR coalesce({ok}, false))"
+
+
+def _finite_sql(name: str) -> str:
+    kind = f"json_type(j, '$.{name}')"
+    return f"({kind} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') AND isfinite(CAST(json_extract(j, '$.{name}') AS DOUBLE)))"
+
+
+_DATE_OK = (
+    "(json_type(j, '$.trading_date') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.trading_date'), "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(json_extract_string(j, '$.trading_date') AS DATE) IS NOT NULL)"
+)
+_VALID_SQL = " AND ".join([
+    "j IS NOT NULL",
+    "NOT regexp_matches(line, '[:,\\[]\\s*-?(NaN|Infinity)')",
+    _optional_sql("symbol", "json_type(j, '$.symbol') = 'VARCHAR'"),
+    _optional_sql("sector", "json_type(j, '$.sector') = 'VARCHAR'"),
+    _optional_sql("trading_date", _DATE_OK),
+    _optional_sql("volume", "json_type(j, '$.volume') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, '$.volume') AS BIGINT) IS NOT NULL"),
+    *[_optional_sql(c, _finite_sql(c)) for c in schemas.PRICE_COLUMNS],
+])
+
+LANDING_READ_CTES = f"""
+WITH nonempty AS (
+    SELECT *, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                        AND regexp_replace(line, '\\s+$', '', 'g') LIKE '%}}' THEN line END AS j
+    FROM landed_lines
+    WHERE length(regexp_replace(line, '^\\s+|\\s+$', '', 'g')) > 0
+),
+checked AS (
+    SELECT *, coalesce({_VALID_SQL}, false) AS valid,
+        CASE WHEN regexp_full_match(object_path, '{DAILY_PATH[1:-1]}') THEN 'daily'
+             WHEN regexp_full_match(object_path, '{HISTORY_PATH[1:-1]}') THEN 'history' ELSE 'other' END AS kind
+    FROM nonempty
+),
+landing_read AS (
+    SELECT object_path, line_no, kind,
+        CASE WHEN kind = 'daily' THEN regexp_extract(object_path, '{DAILY_PATH[1:-1]}', 1)
+             WHEN kind = 'history' THEN regexp_extract(object_path, '{HISTORY_PATH[1:-1]}', 1) END AS path_symbol,
+        CASE WHEN kind = 'daily' THEN TRY_CAST(regexp_extract(object_path, '{DAILY_PATH[1:-1]}', 2) AS DATE) END AS path_date,
+        valid,
+        CASE WHEN valid THEN json_extract_string(j, '$.symbol') END AS symbol,
+        CASE WHEN valid THEN TRY_CAST(json_extract_string(j, '$.trading_date') AS DATE) END AS trading_date,
+        CASE WHEN valid THEN CAST(json_extract(j, '$.open') AS DOUBLE) END AS open,
+        CASE WHEN valid THEN CAST(json_extract(j, '$.high') AS DOUBLE) END AS high,
+        CASE WHEN valid THEN CAST(json_extract(j, '$.low') AS DOUBLE) END AS low,
+        CASE WHEN valid THEN CAST(json_extract(j, '$.close') AS DOUBLE) END AS close,
+        CASE WHEN valid THEN CAST(json_extract(j, '$.volume') AS BIGINT) END AS volume,
+        CASE WHEN valid THEN json_extract_string(j, '$.sector') END AS sector,
+        written_at
+    FROM checked
+)
+"""
+
+LANDING_READ_SQL = LANDING_READ_CTES + f"SELECT {', '.join(LANDING_READ_COLUMNS)} FROM landing_read"
+
+ENFORCE_REQUIRED_SQL = LANDING_READ_CTES + """
+SELECT object_path, count(*) AS lines, count_if(NOT valid) AS invalid,
+       count_if(valid AND (symbol IS NULL OR trading_date IS NULL OR sector IS NULL)) AS missing_required,
+       count_if(NOT valid) = 0 AND count_if(valid AND (symbol IS NULL OR trading_date IS NULL OR sector IS NULL)) = 0 AS loadable
+FROM landing_read GROUP BY object_path
+"""
+
+LANDING_RELOAD_ALL_SQL = LANDING_READ_CTES + """
+SELECT symbol, trading_date, open, high, low, close, volume, sector FROM landing_read
+WHERE kind = 'daily'
+  AND NOT EXISTS (SELECT 1 FROM landing_read WHERE kind = 'daily'
+                  AND (NOT valid OR symbol IS NULL OR trading_date IS NULL OR sector IS NULL))
+"""
+
+RAW_APPEND_SQL = LANDING_READ_CTES + """
+, newest AS (SELECT max(regexp_extract(object_path, 'dt=([0-9-]+)\\.json$', 1)) AS dt FROM landed_lines
+             WHERE regexp_full_match(object_path, 'ticker=([^/]+)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})\\.json')),
+picked AS (SELECT * FROM landing_read WHERE kind = 'daily' AND object_path LIKE '%/dt=' || (SELECT dt FROM newest) || '.json')
+SELECT symbol, trading_date, open, high, low, close, volume, sector FROM picked
+WHERE NOT EXISTS (SELECT 1 FROM picked WHERE NOT valid OR symbol IS NULL OR trading_date IS NULL OR sector IS NULL)
+"""
+
+INCREMENTAL_STREAM_LOAD_SQL = LANDING_READ_CTES + """
+, objects AS (
+    SELECT object_path, path_symbol, path_date, min(written_at) AS written_at,
+           count_if(NOT valid OR symbol IS NULL OR trading_date IS NULL OR sector IS NULL) AS offending
+    FROM landing_read WHERE kind = 'daily' GROUP BY 1, 2, 3
+),
+winners AS (
+    SELECT path_symbol, path_date, arg_min(object_path, (written_at, object_path)) AS object_path
+    FROM objects WHERE offending = 0 GROUP BY 1, 2
+)
+SELECT r.symbol, r.trading_date, r.open, r.high, r.low, r.close, r.volume, r.sector
+FROM landing_read r JOIN winners w ON r.object_path = w.object_path
+WHERE NOT EXISTS (SELECT 1 FROM ohlcv_raw o WHERE o.symbol = w.path_symbol AND o.trading_date = w.path_date)
+"""
