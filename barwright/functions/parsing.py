@@ -39,8 +39,12 @@ def is_missing(v: Column) -> Column:
     return v.isNull() | (kind(v) == "VOID")
 
 
+# White space removed around numbers and dates: space, tab, LF, VT, FF, CR.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def as_text(v: Column) -> Column:
@@ -64,6 +68,42 @@ def round4(x: Column) -> Column:
     return F.when(F.isnan(x) | (F.abs(x) == float("inf")), None).otherwise(formatted.try_cast("double"))
 
 
+def leaf_columns(v: Column, name: str) -> list[Column]:
+    """``<name>_v`` (the leaf), ``<name>_k`` (its kind) and ``<name>_t`` (its stripped text).
+
+    Selected once in their own projection, so the typed values below reuse them
+    instead of re-extracting the leaf for every test.
+    """
+    leaf = field(v, name)
+    return [leaf.alias(f"{name}_v"), kind(leaf).alias(f"{name}_k"), strip(as_text(leaf)).alias(f"{name}_t")]
+
+
+def price_of(name: str) -> Column:
+    """From leaf columns: a JSON number, or a string holding a decimal number, as a 4-place double."""
+    k, text, v = F.col(f"{name}_k"), F.col(f"{name}_t"), F.col(f"{name}_v")
+    number = (
+        F.when(is_number_kind(k), F.try_variant_get(v, "$", "double"))
+        .when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    )
+    return round4(number)
+
+
+def volume_of(name: str) -> Column:
+    """From leaf columns: a JSON integer, a truncated JSON fraction, or a string of sign and digits."""
+    k, text, v = F.col(f"{name}_k"), F.col(f"{name}_t"), F.col(f"{name}_v")
+    return (
+        F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
+        .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double").try_cast("bigint"))
+        .when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    )
+
+
+def missing_or_nan(name: str) -> Column:
+    """From leaf columns: absent, JSON null, or a string spelling NaN in any case."""
+    k, text = F.col(f"{name}_k"), F.col(f"{name}_t")
+    return k.isNull() | (k == "VOID") | F.coalesce(F.upper(text) == "NAN", F.lit(False))
+
+
 def price(v: Column) -> Column:
     """A JSON number, or a string holding a decimal number, as a 4-place double; else NULL."""
     k = kind(v)

@@ -1,9 +1,10 @@
 """Archived vendor responses to typed, judged and enriched bars.
 
-A response row carries its whole ``values`` list, so every entry is parsed
-and judged inside that row with higher-order functions (``transform``,
-``filter``, ``exists``).  Batch acceptance therefore needs no shuffle: the
-decode is a map-only stage however many responses there are.
+Each body is parsed once into a Variant.  Entries are then exploded and typed
+with ordinary column expressions, which Spark compiles to generated code
+(higher-order lambdas over the array would be interpreted per element).  A
+batch is accepted or rejected as a whole by a window over its response; its
+entries are bounded by the vendor's per-request limit.
 """
 
 from __future__ import annotations
@@ -29,12 +30,13 @@ def with_status(responses: DataFrame) -> DataFrame:
     is present but not a list.  'empty': ``values`` absent, null or [].
     """
     v = _body(responses)
-    is_object = F.coalesce(P.kind(v).startswith("OBJECT"), F.lit(False))
+    # Valid JSON whose first character is "{" is an object; this avoids
+    # computing the schema of a whole body.
+    is_object = v.isNotNull() & F.coalesce(F.ltrim(F.col("body")).startswith("{"), F.lit(False))
     values = P.field(v, "values")
-    values_kind = P.kind(values)
     entries = F.try_variant_get(v, "$.values", "array<variant>")
     body_error = F.coalesce(F.try_variant_get(v, "$.status", "string") == "error", F.lit(False))
-    values_not_list = values.isNotNull() & (values_kind != "VOID") & ~values_kind.startswith("ARRAY")
+    values_not_list = values.isNotNull() & ~F.is_variant_null(values) & entries.isNull()
     error = (
         F.col("http_status").isNull() | (F.col("http_status") != 200) | ~is_object | body_error
         | F.coalesce(values_not_list, F.lit(False))
@@ -48,61 +50,71 @@ def payload_status(responses: DataFrame) -> DataFrame:
     return with_status(responses).select("response_id", "run_id", "symbol", "status", "message")
 
 
-def _typed_entry(e: Column) -> Column:
-    """One ``values`` entry to a struct of typed fields and its verdict."""
-    text_date = F.when(P.kind(P.field(e, "datetime")) == "STRING", F.try_variant_get(e, "$.datetime", "string"))
-    trading_date = P.iso_date(text_date)
-    prices = {name: P.price(P.field(e, name)) for name in PRICE_FIELDS}
-    vol = P.volume(P.field(e, "volume"))
-    raw_missing = [P.is_missing(P.field(e, n)) | P.is_nan_text(P.field(e, n)) for n in ("open", "close")]
-    any_null = prices["open"].isNull()
-    for c in [prices["high"], prices["low"], prices["close"], vol]:
-        any_null = any_null | c.isNull()
+ENTRY_FIELDS = ["datetime", *PRICE_FIELDS, "volume"]
+TYPED_COLUMNS = ["trading_date", *PRICE_FIELDS, "volume", "verdict"]
+
+
+def explode_entries(ok_rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``values`` entry of ok responses, typed and judged.
+
+    Entries are exploded first, so their parsing runs as generated code with
+    shared subexpressions: each leaf is extracted once into its own columns.
+    """
+    rows = ok_rows.select(*keep, F.posexplode("_entries").alias("_pos", "_e"))
+    leaves = rows.select(
+        *keep, (F.col("_pos") + 1).cast("int").alias("entry_no"),
+        *[c for name in ENTRY_FIELDS for c in P.leaf_columns(F.col("_e"), name)],
+    )
+    date_text = F.when(F.col("datetime_k") == "STRING", F.try_variant_get(F.col("datetime_v"), "$", "string"))
+    typed = leaves.select(
+        *keep, "entry_no", P.iso_date(date_text).alias("trading_date"),
+        *[P.price_of(n).alias(n) for n in PRICE_FIELDS], P.volume_of("volume").alias("volume"),
+        (P.missing_or_nan("open") | P.missing_or_nan("close")).alias("_raw_missing"),
+    )
+    any_null = F.lit(False)
+    for c in [*PRICE_FIELDS, "volume"]:
+        any_null = any_null | F.col(c).isNull()
     verdict = (
-        F.when(trading_date.isNull(), "bad")
-        .when(raw_missing[0] | raw_missing[1], "drop")
+        F.when(F.col("trading_date").isNull(), "bad")
+        .when(F.col("_raw_missing"), "drop")
         .when(any_null, "bad")
         .otherwise("keep")
     )
-    return F.struct(
-        trading_date.alias("trading_date"),
-        *[prices[n].alias(n) for n in PRICE_FIELDS],
-        vol.alias("volume"),
-        verdict.alias("verdict"),
-    )
+    return typed.withColumn("verdict", verdict).drop("_raw_missing")
 
 
-def _judge(with_status_rows: DataFrame) -> DataFrame:
-    """Adds the typed ``entries`` array and ``kept``, ``dropped``, ``bad``, ``accepted``."""
-    typed = F.transform(F.col("_entries"), _typed_entry)
-    judged = with_status_rows.withColumn("entries", typed).drop("_entries")
+def typed_entries(responses: DataFrame, *keep: str) -> DataFrame:
+    ok = with_status(responses).where(F.col("status") == "ok")
+    return explode_entries(ok, "response_id", *keep)
 
-    def count(verdict: str) -> Column:
-        return F.size(F.filter(F.col("entries"), lambda t: t["verdict"] == verdict)).cast("long")
 
-    return judged.select(
-        "*", count("keep").alias("kept"), count("drop").alias("dropped"), count("bad").alias("bad"),
-    ).withColumn("accepted", F.col("bad") == 0)
+def verdict_counts(entries: DataFrame, *keys: str) -> DataFrame:
+    """Per response: kept, dropped and bad entries, and ``accepted`` (no bad entry).
 
+    Entries of one response come from one input row, so the partial aggregate
+    reduces them to one row per response before the shuffle.
+    """
+    counts = entries.groupBy("response_id", *keys).agg(
+        F.count_if(F.col("verdict") == "keep").alias("kept"),
+        F.count_if(F.col("verdict") == "drop").alias("dropped"),
+        F.count_if(F.col("verdict") == "bad").alias("bad"),
+    )
+    return counts.withColumn("accepted", F.col("bad") == 0)
 
-def with_judged_entries(responses: DataFrame) -> DataFrame:
-    """Ok responses with their typed ``entries`` and per-verdict counts."""
-    return _judge(with_status(responses).where(F.col("status") == "ok"))
 
+def with_batch_verdict(entries: DataFrame) -> DataFrame:
+    """Adds ``accepted``: no entry of the same response is bad.
 
-def _explode_entries(judged: DataFrame, *keep_cols: str) -> DataFrame:
-    return judged.select(*keep_cols, F.posexplode("entries").alias("_pos", "_e")).select(
-        *keep_cols,
-        (F.col("_pos") + 1).cast("int").alias("entry_no"),
-        *[F.col(f"_e.{c}").alias(c) for c in ["trading_date", *PRICE_FIELDS, "volume", "verdict"]],
-    )
+    A response holds at most the vendor's per-request limit of entries, so
+    the window groups are small and bounded.
+    """
+    per_response = Window.partitionBy("response_id")
+    return entries.withColumn("accepted", F.count_if(F.col("verdict") == "bad").over(per_response) == 0)
 
 
 def typed_bars(responses: DataFrame) -> DataFrame:
     """One row per ``values`` entry of each ok response, typed and judged."""
-    return _explode_entries(with_judged_entries(responses), "response_id").select(
-        "response_id", "entry_no", "trading_date", *PRICE_FIELDS, "volume", "verdict"
-    )
+    return typed_entries(responses).select("response_id", "entry_no", *TYPED_COLUMNS)
 
 
 def drop_incomplete_bars(responses: DataFrame) -> DataFrame:
@@ -112,7 +124,7 @@ def drop_incomplete_bars(responses: DataFrame) -> DataFrame:
 
 def reject_bad_batches(responses: DataFrame) -> DataFrame:
     """Per ok response: verdict counts and whether the whole batch is accepted."""
-    return with_judged_entries(responses).select(
+    return verdict_counts(typed_entries(responses, "run_id", "symbol"), "run_id", "symbol").select(
         "response_id", "run_id", "symbol", "kept", "dropped", "bad", "accepted"
     )
 
@@ -122,9 +134,8 @@ DECODED_COLUMNS = ["response_id", "entry_no", "symbol", "trading_date", *PRICE_F
 
 def decoded_entries(responses: DataFrame, *extra: str) -> DataFrame:
     """Kept entries of accepted responses, with the requested symbol and ``extra`` columns."""
-    judged = with_judged_entries(responses).where(F.col("accepted"))
-    cols = ["response_id", "symbol", *extra]
-    return _explode_entries(judged, *cols).where(F.col("verdict") == "keep").drop("verdict")
+    entries = with_batch_verdict(typed_entries(responses, "symbol", *extra))
+    return entries.where(F.col("accepted") & (F.col("verdict") == "keep")).drop("accepted", "verdict")
 
 
 def payload_decode(responses: DataFrame) -> DataFrame:
@@ -161,7 +172,9 @@ def attempt_resolution(responses: DataFrame) -> DataFrame:
     Rows are tried in ``requested_at`` then ``response_id`` order; the first
     accepted-ok or empty response is final.  Without one the pair 'failed'.
     """
-    rows = _judge(with_status(responses)).select(
+    status = with_status(responses)
+    counts = verdict_counts(explode_entries(status.where(F.col("status") == "ok"), "response_id"))
+    rows = status.drop("_entries").join(counts.select("response_id", "accepted"), "response_id", "left").select(
         "run_id", "symbol", "response_id", "requested_at",
         F.when((F.col("status") == "ok") & F.col("accepted"), "ok")
         .when(F.col("status") == "empty", "empty").alias("success"),

@@ -173,10 +173,12 @@ def ndjson_export(spark: SparkSession, root: str) -> DataFrame:
 def landing_read(spark: SparkSession, root: str) -> DataFrame:
     """Typed landed lines; invalid lines are also written to a quarantine folder."""
     ws = Workspace.fresh(spark, "landing_read")
-    read = landing.landing_read(read_landed_lines(spark, root))
-    read.where(~F.col("valid")).select("object_path", "line_no").join(
-        read_landed_lines(spark, root), ["object_path", "line_no"], "inner"
-    ).write.mode("overwrite").parquet(ws.path("quarantine"))
+    # Typed once and materialized: a filter on ``valid`` would otherwise be
+    # pushed into the parse and repeat it for every field test.
+    read = landing.landing_read(read_landed_lines(spark, root), keep=("line",)).checkpoint()
+    read.where(~F.col("valid")).select("object_path", "line_no", "line").write.mode("overwrite").parquet(
+        ws.path("quarantine")
+    )
     return read.select(landing.LANDING_READ_COLUMNS)
 
 
@@ -186,7 +188,8 @@ def enforce_required(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_objects(spark: SparkSession, read: DataFrame, raw: RawTable) -> DataFrame:
     """All-or-nothing load of typed lines: any offending line fails the whole load."""
-    offending = landing.offending_lines(read).checkpoint()
+    read = read.checkpoint()
+    offending = landing.offending_lines(read)
     if offending.limit(1).count() > 0:
         for row in offending.limit(20).collect():
             log.warning("load refused: %s line %s: %s", row["object_path"], row["line_no"], row["reason"])

@@ -54,7 +54,10 @@ def incremental_rows(batch: DataFrame, zone: DataFrame, raw: DataFrame) -> DataF
     fresh = loads.incremental_new_rows(keys, raw)
     lines = landing.landing_read(zone.join(fresh.select("object_path"), "object_path", "left_semi"))
     rows = fresh.select("object_path", F.col("symbol").alias("_key_symbol")).join(lines, "object_path", "inner")
-    poisoned = rows.where(~F.col("valid") | landing.missing_required(rows)).select("_key_symbol").distinct()
+    # Counted in an aggregate: a filter on the line checks would be pushed
+    # below the join and re-run the parse over the whole landing zone.
+    offending = F.count_if(~F.col("valid") | landing.missing_required(rows)).alias("_offending")
+    poisoned = rows.groupBy("_key_symbol").agg(offending).where(F.col("_offending") > 0).select("_key_symbol")
     return rows.join(poisoned, "_key_symbol", "left_anti").select(schemas.RAW_COLUMNS)
 
 
