@@ -35,6 +35,7 @@ def stream_load(spark, tmp_path, frames, raw, name):
     return sorted((r["symbol"], r["trading_date"], r["close"]) for r in sink.read().collect()), ws, stream
 
 
+# Made-up landed objects; the last line is deliberately invalid (a NaN token).
 ROWS = [
     landed("A", day(1), 1.0, 0), landed("A", day(1), 1.5, 0, n=2),
     landed("B", day(1), 2.0, 1),
