@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barwright import schemas
 from barwright.functions import parsing as P
+from barwright.session import path_exists
 
 DAILY_PATH = r"^ticker=([^/]+)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
 HISTORY_PATH = r"^ticker=([^/]+)/full_history\.json$"
@@ -146,14 +147,9 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
         ("daily", r"ticker=([^/]+)/dt=([0-9-]+)/[^/]+$", lambda m: F.concat(F.lit("ticker="), m(1), F.lit("/dt="), m(2), F.lit(".json"))),
         ("history", r"ticker=([^/]+)/[^/]+$", lambda m: F.concat(F.lit("ticker="), m(1), F.lit("/full_history.json"))),
     ):
-        try:
-            files = spark.read.text(
-                f"{root}/{sub}", wholetext=True, recursiveFileLookup=True, pathGlobFilter="part-*"
-            )
-        except Exception as exc:  # an absent folder means no objects of that kind
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        if not path_exists(spark, f"{root}/{sub}"):
             continue
+        files = spark.read.text(f"{root}/{sub}", wholetext=True, recursiveFileLookup=True, pathGlobFilter="part-*")
         file_path = F.col("_metadata.file_path")
 
         def m(i, fp=file_path, pat=pattern):

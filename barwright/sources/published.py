@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import schemas
+from barwright.session import path_exists
 from barwright.sources.raw_store import observed_count
 
 FACT_BUCKETS = 32
@@ -64,13 +65,10 @@ def replace_fact_symbols(new_rows: DataFrame, path: str, staging: str, buckets:
     overwrite the files it is reading.
     """
     spark = new_rows.sparkSession
-    try:
-        current = spark.read.parquet(path)
-    except Exception as exc:  # nothing published yet: the new rows are the whole table
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not path_exists(spark, path):  # nothing published yet: the new rows are the whole table
         publish_fact(new_rows, path, buckets)
         return
+    current = spark.read.parquet(path)
     touched = new_rows.select("symbol").distinct()
     touched_buckets = touched.select(symbol_bucket(buckets).alias("bucket")).distinct()
     kept = (

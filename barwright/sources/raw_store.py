@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import schemas
+from barwright.session import path_exists
 
 
 def _clustered(bars: DataFrame) -> DataFrame:
@@ -99,12 +100,9 @@ class RawTable:
         self.snapshot = snapshot
 
     def _appended_rows(self) -> DataFrame | None:
-        try:
-            return read_stored_raw(self.spark, self.appended)
-        except Exception as exc:  # nothing appended yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        if not path_exists(self.spark, self.appended):
+            return None
+        return read_stored_raw(self.spark, self.appended)
 
     def read(self) -> DataFrame:
         parts = [p for p in (self.snapshot, self._appended_rows()) if p is not None]

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from barwright.session import path_exists
+
 
 def stream_files(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*",
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,13 +39,10 @@ class EpochSink:
         self.schema = schema
 
     def _all(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.path):
+            return None
         schema = StructType(list(self.schema.fields) + [StructField("epoch_id", LongType(), True)])
-        try:
-            return self.spark.read.schema(schema).parquet(self.path)
-        except Exception as exc:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def earlier(self, epoch_id: int) -> DataFrame:
         rows = self._all()
