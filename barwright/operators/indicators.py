@@ -226,3 +226,4 @@ LATEST_INDICATORS_SQL = _series(
     " FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trading_date DESC) AS k FROM fact)"
     " WHERE k = 1"
 )
+INDICATOR_OVERWRITE_SQL = _series("SELECT count(*) AS rows, count(DISTINCT symbol) AS symbols FROM fact")

@@ -206,26 +206,25 @@ def landing_reload_all(spark: SparkSession, root: str) -> DataFrame:
     return _load_objects(spark, read, RawTable(spark, ws.path("raw_appended"), read_raw(spark, root)))
 
 
-def newest_daily_paths(spark: SparkSession, root: str) -> list[str]:
-    """The daily object paths of the newest dt in the landing zone."""
-    lines = read_landed_lines(spark, root)
+def newest_daily_paths(lines: DataFrame) -> DataFrame:
+    """The daily object paths of the newest dt in the landing zone, as a DataFrame."""
     dates = lines.select("object_path", F.regexp_extract("object_path", landing.DAILY_PATH, 2).alias("dt")).where(
         F.col("dt") != ""
     )
-    newest = dates.agg(F.max("dt")).first()[0]
-    if newest is None:
-        return []
-    return [r[0] for r in dates.where(F.col("dt") == newest).select("object_path").distinct().collect()]
+    newest = dates.agg(F.max("dt").alias("dt"))
+    return dates.join(newest, "dt", "left_semi").select("object_path").distinct()
 
 
 def raw_append(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
     """Load the listed objects (default: every daily object of the newest dt) as one append."""
     ws = Workspace.fresh(spark, "raw_append")
-    paths = newest_daily_paths(spark, root) if paths is None else list(paths)
-    if not paths:
-        return spark.createDataFrame([], schemas.RAW)
     lines = read_landed_lines(spark, root)
-    wanted = spark.createDataFrame([(p,) for p in paths], "object_path STRING")
+    if paths is None:
+        wanted = newest_daily_paths(lines)
+    else:
+        wanted = spark.createDataFrame([(p,) for p in paths], "object_path STRING")
+    if wanted.limit(1).count() == 0:
+        return spark.createDataFrame([], schemas.RAW)
     missing = wanted.join(lines.select("object_path").distinct(), "object_path", "left_anti")
     if missing.limit(1).count() > 0:
         log.warning("load refused: %d listed objects are not landed", missing.count())
