@@ -124,3 +124,16 @@ def test_wildcard_reload_duplicates_and_ignores_history(spark, tmp_path):
     raw = RawTable(spark, str(tmp_path / "raw"), raw_of(spark, [("A", day(0))]))
     assert raw.append(read.select(schemas.RAW_COLUMNS)).rows == 1
     assert raw.read().count() == 2
+
+
+def test_resumed_run_appends_exactly_the_remainder(spark, tmp_path):
+    existing = raw_of(spark, [("A", day(0)), ("B", day(0)), ("C", day(0))])
+    batch = sourced(spark, [(s, day(d), float(d), "t") for s in "ABC" for d in (0, 1, 2)])
+    whole_raw = RawTable(spark, str(tmp_path / "whole"), existing)
+    whole = pipeline.run_incremental(batch, no_lines(spark), whole_raw, str(tmp_path / "whole_landing"))
+    raw = RawTable(spark, str(tmp_path / "raw"), existing)
+    first = pipeline.run_incremental(batch, no_lines(spark), raw, str(tmp_path / "landing"), symbols=["A", "B"])
+    resumed = pipeline.run_incremental(batch, no_lines(spark), raw, str(tmp_path / "landing"))
+    assert sorted(keys(first.appended) + keys(resumed.appended)) == keys(whole.appended)
+    assert not set(keys(first.appended)) & set(keys(resumed.appended))
+    assert pipeline.run_incremental(batch, no_lines(spark), raw, str(tmp_path / "landing")).appended.count() == 0

@@ -73,3 +73,38 @@ def test_stream_fact_refresh_handles_late_bars(spark, tmp_path):
         for c, v in want[key].items():
             w = got[key][c]
             assert (v is None and w is None) or (isinstance(v, float) and abs(v - w) < 1e-12) or v == w, (key, c)
+
+
+def test_payload_stream_is_independent_of_batches(spark, tmp_path):
+    import json
+
+    from barwright.operators import loads, payload
+    from barwright.streaming import payload_stream
+
+    def bar(d, c="1.0"):
+        return {"datetime": d, "open": "1", "high": "1", "low": "1", "close": c, "volume": "5"}
+
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+
+    def resp(rid, symbol, body, minute, http=200):
+        text = body if isinstance(body, str) else json.dumps(body)
+        return (rid, 7, symbol, start, end, 1, T0 + dt.timedelta(minutes=minute), http, text)
+
+    # Made-up responses: a failed try then a success, a later retry after success, an empty pair.
+    rows = [
+        resp(1, "A", "<html>busy</html>", 0, http=502),
+        resp(2, "A", {"values": [bar("2024-01-02")]}, 1),
+        resp(3, "A", {"values": [bar("2024-01-03", "9")]}, 2),
+        resp(4, "B", {"values": []}, 0),
+        resp(5, "C", {"values": [bar("2024-01-02", None)] + [bar("2024-01-05")]}, 0),
+        resp(6, "Z", {"values": [bar("2024-01-02")]}, 0),
+    ]
+    uni = spark.createDataFrame([("A", "t"), ("B", "t"), ("C", "t")], schemas.UNIVERSE)
+    src = str(tmp_path / "responses")
+    write_files(spark, src, [rows[:1], rows[1:3], rows[3:]], schemas.VENDOR_RESPONSES)
+    ws = Workspace(str(tmp_path / "payload_ws"))
+    stream = stream_files(spark, src, schemas.VENDOR_RESPONSES, "*.parquet", max_files_per_trigger=1)
+    got = sorted((r["response_id"], r["entry_no"]) for r in payload_stream.start_payload_decode(stream, uni, ws).read().collect())
+    batch = payload.sector_enrich(payload.fetch_window_filter(loads.final_ok_responses(
+        spark.createDataFrame(rows, schemas.VENDOR_RESPONSES))), uni)
+    assert got == sorted((r["response_id"], r["entry_no"]) for r in batch.collect()) == [(2, 1), (5, 2)]
