@@ -63,8 +63,12 @@ def incremental_rows(batch: DataFrame, zone: DataFrame, raw: DataFrame) -> DataF
 
 def run_incremental(batch: DataFrame, landed_lines: DataFrame, raw: RawTable, landing_root: str,
                     symbols: list[str] | None = None) -> RunOutcome:
-    """Land the batch's new daily objects, then append the symbol-days the raw table lacks."""
-    batch = restrict(batch, symbols)
+    """Land the batch's new daily objects, then append the symbol-days the raw table lacks.
+
+    The batch is materialized once: landing, lookups and the report all read it,
+    and it must not change while the run's tables do.
+    """
+    batch = restrict(batch, symbols).checkpoint()
     zone = landing_zone(landed_lines, landing_root)
     to_land = new_daily_bars(batch, zone).select(schemas.RAW_COLUMNS)
     landing.write_daily_objects(to_land, landing_root)
@@ -103,6 +107,7 @@ def backfill_rows(batch: DataFrame, raw: DataFrame) -> DataFrame:
 
 def run_backfill(batch: DataFrame, raw: RawTable, landing_root: str, fill_gaps: bool = False) -> RunOutcome:
     """Replace each symbol's history object, then append gated (or gap-filling) rows."""
+    batch = batch.checkpoint()
     capped = loads.newest_dates(batch)
     landing.write_history_objects(capped.select(schemas.RAW_COLUMNS), landing_root)
     before = raw.read()
