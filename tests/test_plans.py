@@ -31,3 +31,16 @@ def test_projection_prunes_scan_columns(spark, sf001):
     plan = _plan(df)
     assert "ReadSchema: struct<symbol:string,close:double>" in plan
     assert "PushedFilters: [IsNotNull(close), GreaterThan(close,10.0)]" in plan
+
+
+def test_stored_raw_scan_prunes_date_partitions(spark, tmp_path):
+    from barwright.sources import raw_store
+    from helpers import day, raw_rows
+
+    rows = [("A", day(i), 1.0, 1.0, 1.0, 1.0, 1, "t") for i in range(10)]
+    raw_store.write_raw(raw_rows(spark, rows), str(tmp_path / "raw"))
+    stored = raw_store.read_stored_raw(spark, str(tmp_path / "raw"))
+    scan = raw_store.scan_raw(stored, ["A"], day(3), day(4))
+    plan = _plan(scan)
+    assert "PartitionFilters: [isnotnull(trading_date" in plan and "PushedFilters" in plan
+    assert sorted(r["trading_date"] for r in scan.collect()) == [day(3), day(4)]
