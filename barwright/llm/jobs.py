@@ -12,10 +12,29 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import language_id, mixing, near_duplicates, packing, pseudonyms
+from barwright.llm import (
+    language_id,
+    mixing,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality_rules,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from barwright.llm.text import read, words
 from barwright.session import shared_dir
 
+#: Where pages are wanted or not, whatever the pages around them are like.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
     """A tokenizer file's text; its folder is ``TOKENIZER_DIR`` unless given."""
@@ -63,3 +82,29 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the documents is never learned from."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train_on(docs, read(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bytes and tokens of each document, and whether it exceeds 1024 tokens."""
+    counted = token_counts.count_tokens(read(spark, tables_dir, "documents"), tokenizer_text("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure every document's words, symbols and repetitions, and judge whether to keep it."""
+    return quality_rules.judge(read(spark, tables_dir, "documents"))
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its url: by URL_RULES, or else as similar pages of its host."""
+    return url_filter.judge(read(spark, tables_dir, "pages"), URL_RULES)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: The characters between words, besides the plain space: tab to carriage return.
-OTHER_SPACES = "\t\n\x0b\x0c\r"
+#: What lies between words: spaces and tab to carriage return.
+BETWEEN_WORDS = r"[ \t-\r]+"
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -20,10 +22,9 @@ def whole(text: str | Column) -> Column:
 
 def words(text: str | Column) -> Column:
     """The runs of characters other than space and tab to carriage return."""
-    spaced = F.translate(whole(text), OTHER_SPACES, " " * len(OTHER_SPACES))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(whole(text), BETWEEN_WORDS), "")
 
 
-def let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once a row, also where lambdas in ``body`` use it."""
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once a row, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
