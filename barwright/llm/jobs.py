@@ -9,10 +9,11 @@ import os
 import secrets
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.llm import (
+    fingerprints,
     language_id,
     mixing,
     near_duplicates,
@@ -108,3 +109,34 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its url: by URL_RULES, or else as similar pages of its host."""
     return url_filter.judge(read(spark, tables_dir, "pages"), URL_RULES)
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy of it, and compare both and the next document.
+
+    In the copy the next document's beginning replaces the last quarter.
+    """
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    known = fingerprints.lexicon(docs)
+    rows = fingerprints.with_following(docs).withColumn("own", fingerprints.fingerprint(F.col("text"), known))
+    order = Window.partitionBy("block").orderBy("doc_id")
+    is_last = F.lead("doc_id").over(order).isNull()
+    rows = rows.select(
+        "doc_id", "text", "own", "head", is_last.alias("is_last"), F.length("text").alias("n"),
+        F.lead("text").over(order).alias("later"), F.lead("own").over(order).alias("later_own"),
+    )
+    part = F.floor(F.col("n") / 4).cast("int")
+    following = F.when(F.col("is_last"), F.col("head")).otherwise(F.col("later"))
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n") - part), F.substring(following, F.lit(1), part))
+    next_own = F.when(F.col("is_last"), fingerprints.fingerprint(F.col("head"), known)).otherwise(F.col("later_own"))
+    rows = rows.select("doc_id", "n", "own", edited.alias("edited"), next_own.alias("next_own"))
+    rows = rows.withColumn("edited_own", fingerprints.fingerprint(F.col("edited"), known))
+    return rows.select(
+        "doc_id",
+        F.col("n").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_own")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("edited_own")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"),
+    )
