@@ -63,7 +63,7 @@ def _predictions(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(total > 0, p, shorter)
 
 
-def train(samples: Iterable[tuple[str, str]], most_contexts: int = 12_000) -> ContextTrees:
+def train(samples: Iterable[tuple[str, str]], most_contexts: int = 8_000) -> ContextTrees:
     """Context trees from (language, text) pairs.
 
     The tree keeps the ``most_contexts`` most frequent contexts of three bytes, which
@@ -85,10 +85,12 @@ def train(samples: Iterable[tuple[str, str]], most_contexts: int = 12_000) -> Co
         lines.append(np.concatenate([part for x in texts for part in (np.zeros(3, np.int32), x)]).astype(np.int64))
     triples = [(x[:-3] * n + x[1:-2]) * n + x[2:-1] for x in lines]
     found, times = np.unique(np.concatenate([c[x[3:] > 0] for c, x in zip(triples, lines)]), return_counts=True)
-    third = np.sort(found[np.argsort(-times, kind="stable")[:most_contexts]])
-    # Nodes: one context of no byte, n of one, n * n of two, then those of three.
-    node = np.tile(np.arange(n * n, dtype=np.int32) + 1 + n, n)
-    node[third] = np.arange(len(third)) + 1 + n + n * n
+    third, second = np.sort(found[np.argsort(-times, kind="stable")[:most_contexts]]), np.unique(found % (n * n))
+    # Nodes: one context of no byte, n of one, then those of two and of three.
+    node = np.tile(np.arange(n, dtype=np.int32) + 1, n)
+    node[second] = np.arange(len(second)) + 1 + n
+    node = np.tile(node, n)
+    node[third] = np.arange(len(third)) + 1 + n + len(second)
     tables = []
     even = np.ones((1, n))
     even[0, 0], even[0, -1] = 0, 256 - len(used)
@@ -100,18 +102,18 @@ def train(samples: Iterable[tuple[str, str]], most_contexts: int = 12_000) -> Co
 
         p0 = _predictions(count(np.zeros_like(now), 1), even / even.sum())
         p1 = _predictions(count(x[2:-1], n), p0)
-        p2 = _predictions(count(x[1:-2] * n + x[2:-1], n * n), np.tile(p1, (n, 1)))
+        p2 = _predictions(count(np.searchsorted(second, triple % (n * n)), len(second)), p1[second % n])
         place = np.searchsorted(third, triple).clip(max=len(third) - 1)
         real &= third[place] == triple
-        p3 = _predictions(count(place, len(third)), p2[third % (n * n)])
+        p3 = _predictions(count(place, len(third)), p2[np.searchsorted(second, third % (n * n))])
         table = np.concatenate([p0, p1, p2, p3])
         table[:, -1] /= max(1, 256 - len(used))  # one other byte, not all of them
-        tables.append(np.maximum(table, 1e-9))
+        tables.append(np.maximum(table, 1e-9).astype(np.float32))
     own = np.stack(tables, axis=-1)
     # A passage in another language must not outweigh the rest of a text, so each
     # language codes a byte half by its own tree, half by the mean of all trees.
-    mixed = (own + own.mean(-1, keepdims=True)) / 2
-    return ContextTrees(languages, symbol, node, -np.log2(mixed).astype(np.float32))
+    own += own.mean(-1, keepdims=True)
+    return ContextTrees(languages, symbol, node, 1 - np.log2(own))
 
 
 def train_on(docs: DataFrame, label: str = "lang", per_language: int = 400, most_chars: int = 20_000) -> ContextTrees:
