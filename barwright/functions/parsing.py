@@ -18,6 +18,19 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def single_object(text: Column) -> Column:
+    """The Variant of a text that is exactly one JSON object, white space around it aside; else NULL.
+
+    The parser ignores what follows a value.  Inside brackets it can't: the text
+    must then be the only element.
+    """
+    bare = strip(text)
+    parsed = F.when(
+        bare.startswith("{") & bare.endswith("}"), F.try_parse_json(F.concat(F.lit("["), bare, F.lit("]")))
+    )
+    return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+
+
 def kind(v: Column) -> Column:
     """The JSON kind of a Variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (null), OBJECT<..>...
 

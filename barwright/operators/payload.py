@@ -19,7 +19,7 @@ PRICE_FIELDS = schemas.PRICE_COLUMNS
 
 
 def _body(df: DataFrame) -> Column:
-    return F.try_parse_json(F.col("body"))
+    return P.single_object(F.col("body"))
 
 
 def with_status(responses: DataFrame) -> DataFrame:
@@ -30,9 +30,7 @@ def with_status(responses: DataFrame) -> DataFrame:
     is present but not a list.  'empty': ``values`` absent, null or [].
     """
     v = _body(responses)
-    # Valid JSON whose first character is "{" is an object; this avoids
-    # computing the schema of a whole body.
-    is_object = v.isNotNull() & F.coalesce(F.ltrim(F.col("body")).startswith("{"), F.lit(False))
+    is_object = v.isNotNull()
     values = P.field(v, "values")
     entries = F.try_variant_get(v, "$.values", "array<variant>")
     body_error = F.coalesce(F.try_variant_get(v, "$.status", "string") == "error", F.lit(False))

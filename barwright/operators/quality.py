@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright import schemas
@@ -76,33 +76,18 @@ def table_stats(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count("*").alias("rows"), F.count_distinct("symbol").alias("symbols"))
 
 
-# Below this many distinct values an estimate is replaced by the exact count,
-# which is cheap then: the partial aggregate holds only a few values.
-EXACT_BELOW = 1000
+def approx_table_stats(raw: DataFrame) -> DataFrame:
+    """Row count with sketched numbers of distinct symbols and dates, in one pass.
 
-
-def approx_table_stats(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Row count with HyperLogLog++ estimates of distinct symbols and dates.
-
-    The estimate pass reads two columns once.  Where an estimate is small the
-    exact distinct count is taken instead, so small cardinalities are never
-    off by one; at scale only the single sketch pass runs.
+    A theta sketch is exact up to thousands of values and then off by about a percent.
     """
-    est = raw.agg(
+    def distinct(column: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(column, 14))
+
+    return raw.agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("symbol", rsd).alias("symbols_approx"),
-        F.approx_count_distinct("trading_date", rsd).alias("dates_approx"),
-    ).first()
-    exact = {}
-    for column, value in (("symbol", est["symbols_approx"]), ("trading_date", est["dates_approx"])):
-        if value < EXACT_BELOW:
-            exact[column] = raw.select(column).where(F.col(column).isNotNull()).distinct().count()
-        else:
-            exact[column] = value
-    spark = raw.sparkSession
-    return spark.createDataFrame(
-        [(est["rows"], exact["symbol"], exact["trading_date"])],
-        "rows BIGINT, symbols_approx BIGINT, dates_approx BIGINT",
+        distinct(F.col("symbol")).alias("symbols_approx"),
+        distinct(F.unix_date("trading_date")).alias("dates_approx"),
     )
 
 

@@ -20,7 +20,6 @@ from barwright.operators import loads, payload, runs
 from barwright.operators import indicators as ind
 from barwright.functions.parsing import round4
 from barwright.plans import pipeline
-from barwright.plans.publishing import build_and_publish
 from barwright.plans.workspace import Workspace
 from barwright.sources import landing, published
 from barwright.sources.raw_store import RawTable
@@ -170,9 +169,9 @@ def ndjson_export(spark: SparkSession, root: str) -> DataFrame:
     return landing.bar_lines(dedup_bars(read_raw(spark, root)))
 
 
-def landing_read(spark: SparkSession, root: str) -> DataFrame:
+def landing_read(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Typed landed lines; invalid lines are also written to a quarantine folder."""
-    ws = Workspace.fresh(spark, "landing_read")
+    ws = Workspace.at(spark, "landing_read", store)
     # Typed once and materialized: a filter on ``valid`` would otherwise be
     # pushed into the parse and repeat it for every field test.
     read = landing.landing_read(read_landed_lines(spark, root), keep=("line",)).checkpoint()
@@ -186,24 +185,28 @@ def enforce_required(spark: SparkSession, root: str) -> DataFrame:
     return landing.enforce_required(landing.landing_read(read_landed_lines(spark, root)))
 
 
-def _load_objects(spark: SparkSession, read: DataFrame, raw: RawTable) -> DataFrame:
-    """All-or-nothing load of typed lines: any offending line fails the whole load."""
+def _load_objects(spark: SparkSession, read: DataFrame, ws: Workspace, root: str) -> DataFrame:
+    """All-or-nothing load of typed lines: any offending line fails the whole load.
+
+    The offending lines are then all in the table ``offending_lines`` of the workspace.
+    """
+    raw = RawTable(spark, ws.path("raw_appended"), read_raw(spark, root))
     read = read.checkpoint()
     offending = landing.offending_lines(read)
     if offending.limit(1).count() > 0:
-        for row in offending.limit(20).collect():
-            log.warning("load refused: %s line %s: %s", row["object_path"], row["line_no"], row["reason"])
+        offending.write.mode("overwrite").parquet(ws.path("offending_lines"))
+        log.warning("load refused: the offending lines are in %s", ws.path("offending_lines"))
         return spark.createDataFrame([], schemas.RAW)
-    rows = read.select(schemas.RAW_COLUMNS).checkpoint()
+    rows = read.select(schemas.RAW_COLUMNS)
     result = raw.append(rows)
     return rows if result.ok else rows.limit(0)
 
 
-def landing_reload_all(spark: SparkSession, root: str) -> DataFrame:
+def landing_reload_all(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Reload every daily object by wildcard (history objects ignored, no duplicate check)."""
-    ws = Workspace.fresh(spark, "landing_reload_all")
+    ws = Workspace.at(spark, "landing_reload_all", store)
     read = landing.landing_read(read_landed_lines(spark, root)).where(F.col("kind") == "daily")
-    return _load_objects(spark, read, RawTable(spark, ws.path("raw_appended"), read_raw(spark, root)))
+    return _load_objects(spark, read, ws, root)
 
 
 def newest_daily_paths(lines: DataFrame) -> DataFrame:
@@ -215,9 +218,9 @@ def newest_daily_paths(lines: DataFrame) -> DataFrame:
     return dates.join(newest, "dt", "left_semi").select("object_path").distinct()
 
 
-def raw_append(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+def raw_append(spark: SparkSession, root: str, paths: list[str] | None = None, store: str | None = None) -> DataFrame:
     """Load the listed objects (default: every daily object of the newest dt) as one append."""
-    ws = Workspace.fresh(spark, "raw_append")
+    ws = Workspace.at(spark, "raw_append", store)
     lines = read_landed_lines(spark, root)
     if paths is None:
         wanted = newest_daily_paths(lines)
@@ -230,24 +233,24 @@ def raw_append(spark: SparkSession, root: str, paths: list[str] | None = None) -
         log.warning("load refused: %d listed objects are not landed", missing.count())
         return spark.createDataFrame([], schemas.RAW)
     read = landing.landing_read(lines.join(wanted, "object_path", "left_semi"))
-    return _load_objects(spark, read, RawTable(spark, ws.path("raw_appended"), read_raw(spark, root)))
+    return _load_objects(spark, read, ws, root)
 
 
-def landing_write_daily(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+def landing_write_daily(spark: SparkSession, root: str, run_id: int | None = None, store: str | None = None) -> DataFrame:
     """Write the run's new daily objects (existing ones are kept) and read them back."""
     run_id = run_id if run_id is not None else next_landing_run(spark, root)
-    ws = Workspace.fresh(spark, "landing_write_daily")
+    ws = Workspace.at(spark, "landing_write_daily", store)
     batch = batch_of(spark, root, run_id)
-    to_land = pipeline.new_daily_bars(batch, read_landed_lines(spark, root)).select(schemas.RAW_COLUMNS)
+    to_land = pipeline.new_daily_bars(batch, pipeline.landing_zone(read_landed_lines(spark, root), ws.path("landing"))).select(schemas.RAW_COLUMNS)
     landing.write_daily_objects(to_land, ws.path("landing"))
     written = landing.landing_read(landing.read_objects(spark, ws.path("landing")))
     return written.where(F.col("kind") == "daily").select("object_path", *schemas.RAW_COLUMNS)
 
 
-def landing_write_history(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+def landing_write_history(spark: SparkSession, root: str, run_id: int | None = None, store: str | None = None) -> DataFrame:
     """Replace each backfilled symbol's history object and read the objects back."""
     run_id = run_id if run_id is not None else backfill_run(spark, root)
-    ws = Workspace.fresh(spark, "landing_write_history")
+    ws = Workspace.at(spark, "landing_write_history", store)
     capped = loads.newest_dates(batch_of(spark, root, run_id))
     landing.write_history_objects(capped.select(schemas.RAW_COLUMNS), ws.path("landing"))
     written = landing.landing_read(landing.read_objects(spark, ws.path("landing")))
@@ -256,51 +259,50 @@ def landing_write_history(spark: SparkSession, root: str, run_id: int | None = N
 
 # -- end-to-end ingestion -------------------------------------------------------------
 
-def _incremental(spark: SparkSession, root: str, run_id: int | None, name: str):
+def _incremental(spark: SparkSession, root: str, run_id: int | None, name: str, store: str | None):
     run_id = run_id if run_id is not None else next_raw_run(spark, root)
-    ws = Workspace.fresh(spark, name)
+    ws = Workspace.at(spark, name, store)
     raw = RawTable(spark, ws.path("raw_appended"), read_raw(spark, root))
     outcome = pipeline.run_incremental(batch_of(spark, root, run_id), read_landed_lines(spark, root), raw, ws.path("landing"))
     return ws, raw, outcome
 
 
-def ingest_incremental(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+def ingest_incremental(spark: SparkSession, root: str, run_id: int | None = None, store: str | None = None) -> DataFrame:
     """One incremental run: land new daily objects, append the symbol-days the raw table lacks."""
-    ws, _, outcome = _incremental(spark, root, run_id, "ingest_incremental")
+    ws, _, outcome = _incremental(spark, root, run_id, "ingest_incremental", store)
     outcome.report.write.mode("overwrite").parquet(ws.path("load_report"))
     return outcome.appended
 
 
-def load_audit(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+def load_audit(spark: SparkSession, root: str, run_id: int | None = None, store: str | None = None) -> DataFrame:
     """Per symbol of the run: dates, dates skipped, rows loaded, raw rows after the load."""
-    _, _, outcome = _incremental(spark, root, run_id, "load_audit")
+    _, _, outcome = _incremental(spark, root, run_id, "load_audit", store)
     return outcome.report
 
 
-def ingest_backfill(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+def ingest_backfill(spark: SparkSession, root: str, run_id: int | None = None, store: str | None = None) -> DataFrame:
     """One backfill run: replace history objects, append each symbol only if none of its dates is loaded."""
     run_id = run_id if run_id is not None else backfill_run(spark, root)
-    ws = Workspace.fresh(spark, "ingest_backfill")
+    ws = Workspace.at(spark, "ingest_backfill", store)
     raw = RawTable(spark, ws.path("raw_appended"), read_raw(spark, root))
     outcome = pipeline.run_backfill(batch_of(spark, root, run_id), raw, ws.path("landing"))
     outcome.report.write.mode("overwrite").parquet(ws.path("load_report"))
     return outcome.appended
 
 
-def backfill_fill_gaps(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+def backfill_fill_gaps(spark: SparkSession, root: str, run_id: int | None = None, store: str | None = None) -> DataFrame:
     """Backfill that appends every batch date the raw table lacks instead of gating whole symbols."""
     run_id = run_id if run_id is not None else backfill_run(spark, root)
-    ws = Workspace.fresh(spark, "backfill_fill_gaps")
+    ws = Workspace.at(spark, "backfill_fill_gaps", store)
     raw = RawTable(spark, ws.path("raw_appended"), read_raw(spark, root))
     return pipeline.run_backfill(batch_of(spark, root, run_id), raw, ws.path("landing"), fill_gaps=True).appended
 
 
-def fact_refresh_touched(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+def fact_refresh_touched(spark: SparkSession, root: str, run_id: int | None = None, store: str | None = None) -> DataFrame:
     """After an incremental run, recompute and republish the fact of the symbols it touched."""
     run_id = run_id if run_id is not None else next_raw_run(spark, root)
-    ws = Workspace.fresh(spark, "fact_refresh_touched")
+    ws = Workspace.at(spark, "fact_refresh_touched", store)
     raw = RawTable(spark, ws.path("raw_appended"), read_raw(spark, root))
-    build_and_publish(raw.read(), ws.path("fact"))
     outcome = pipeline.run_incremental(batch_of(spark, root, run_id), read_landed_lines(spark, root), raw, ws.path("landing"))
     touched = outcome.appended.select("symbol").distinct()
     refreshed = ind.indicator_fact(raw.read().join(touched, "symbol", "left_semi")).checkpoint()

@@ -75,27 +75,29 @@ def run_incremental(batch: DataFrame, landed_lines: DataFrame, raw: RawTable, la
     zone = landing_zone(landed_lines, landing_root)
     before = raw.read()
     appended = incremental_rows(batch, zone, before).checkpoint()
-    report = load_report(batch, before, appended).checkpoint()
+    before = before.groupBy("symbol").agg(F.count("*").alias("before")).join(
+        loads.existing_dates(batch, before).groupBy("symbol").agg(F.count("*").alias("skipped")), "symbol", "left"
+    ).checkpoint()  # counted before the raw table changes
     result = raw.append(appended)
     if not result.ok:
         appended = appended.limit(0)
-    return RunOutcome(appended, report, result)
+    return RunOutcome(appended, load_report(batch, before, appended).checkpoint(), result)
+
 
+def load_report(batch: DataFrame, before: DataFrame, appended: DataFrame) -> DataFrame:
+    """Per batch symbol: distinct dates, dates already loaded, rows loaded, raw rows after.
 
-def load_report(batch: DataFrame, raw_before: DataFrame, appended: DataFrame) -> DataFrame:
-    """Per batch symbol: distinct dates, dates already loaded, rows loaded, raw rows after."""
+    ``before`` (symbol, before, skipped): raw rows, and dates of the batch among them, before the load.
+    """
     dates = batch.groupBy("symbol").agg(F.count_distinct("trading_date").alias("dates"))
-    skipped = loads.existing_dates(batch, raw_before).groupBy("symbol").agg(F.count("*").alias("skipped"))
     loaded = appended.groupBy("symbol").agg(F.count("*").alias("loaded"))
-    symbols = batch.select("symbol").distinct()
-    before = raw_before.join(symbols, "symbol", "left_semi").groupBy("symbol").agg(F.count("*").alias("_before"))
     return (
-        dates.join(skipped, "symbol", "left").join(loaded, "symbol", "left").join(before, "symbol", "left")
+        dates.join(loaded, "symbol", "left").join(before, "symbol", "left")
         .select(
             "symbol", F.col("dates").cast("long").alias("dates"),
             F.coalesce("skipped", F.lit(0)).cast("long").alias("skipped"),
             F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
-            (F.coalesce("_before", F.lit(0)) + F.coalesce("loaded", F.lit(0))).cast("long").alias("total_after"),
+            (F.coalesce("before", F.lit(0)) + F.coalesce("loaded", F.lit(0))).cast("long").alias("total_after"),
         )
     )
 
@@ -116,14 +118,14 @@ def run_backfill(batch: DataFrame, raw: RawTable, landing_root: str, fill_gaps:
     else:
         appended = backfill_rows(batch, before)
     appended = appended.checkpoint()
+    result = raw.append(appended)
+    if not result.ok:
+        appended = appended.limit(0)
     loaded = appended.groupBy("symbol").agg(F.count("*").alias("loaded"))
     report = capped.select("symbol").distinct().join(loaded, "symbol", "left").select(
         "symbol", F.col("loaded").isNull().alias("skipped"),
         F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"),
     ).checkpoint()
-    result = raw.append(appended)
-    if not result.ok:
-        appended = appended.limit(0)
     return RunOutcome(appended, report, result)
 
 

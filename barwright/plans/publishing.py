@@ -40,7 +40,7 @@ def build_and_publish(raw: DataFrame, fact_path: str, strict: bool = False) -> P
     fact = ind.indicator_fact(raw)
     if strict:
         fact = fact.checkpoint()
-        report = quality.quality_report(staged_from_fact(fact), fact).checkpoint()
+        report = quality.quality_report(staging.staged_bars(raw), fact).checkpoint()
         passed = report.where(~F.col("passed")).limit(1).count() == 0
         if passed:
             published.publish_fact(fact, fact_path)
@@ -49,29 +49,21 @@ def build_and_publish(raw: DataFrame, fact_path: str, strict: bool = False) -> P
         return Publication(fact, report, passed)
     published.publish_fact(fact, fact_path)
     stored = published.read_fact(spark, fact_path)
-    report = quality.quality_report(staged_from_fact(stored), stored).checkpoint()
+    report = quality.quality_report(staging.staged_bars(raw), stored).checkpoint()
     return Publication(stored, report, True)
 
 
-def staged_from_fact(fact: DataFrame) -> DataFrame:
-    """The staged relation as carried by the fact: every fact row is one kept bar,
-    so the data tests read the published table instead of deduplicating again."""
-    return staging.with_surrogate_key(fact.select(*staging.schemas.RAW_COLUMNS)).select(
-        staging.schemas.STAGED.fieldNames()
-    )
-
-
-def indicator_fact(spark: SparkSession, root: str) -> DataFrame:
+def indicator_fact(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Flagship: raw bars to the published 16-column fact, data tests run after publishing."""
-    ws = Workspace.fresh(spark, "indicator_fact")
+    ws = Workspace.at(spark, "indicator_fact", store)
     publication = build_and_publish(read_raw(spark, root), ws.path("fact"))
     publication.report.write.mode("overwrite").parquet(ws.path("quality_report"))
     return publication.fact
 
 
-def strict_fact_publish(spark: SparkSession, root: str) -> DataFrame:
+def strict_fact_publish(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Test the new fact before writing; publish only when all seven tests pass."""
-    ws = Workspace.fresh(spark, "strict_fact_publish")
+    ws = Workspace.at(spark, "strict_fact_publish", store)
     return build_and_publish(read_raw(spark, root), ws.path("fact"), strict=True).report
 
 
@@ -80,27 +72,27 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(staging.staged_bars(raw), ind.indicator_fact(raw))
 
 
-def recursive_indicator_table(spark: SparkSession, root: str) -> DataFrame:
+def recursive_indicator_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild the recursive-indicator table from full histories and return it as stored."""
-    ws = Workspace.fresh(spark, "recursive_indicator_table")
+    ws = Workspace.at(spark, "recursive_indicator_table", store)
     rows = ind.recursive_indicators(ind.returns_layer(read_raw(spark, root)))
     written, symbols = published.overwrite_recursive_table(rows, ws.path("recursive_indicators"))
     log.info("recursive indicator table: %d rows, %d symbols", written, symbols)
     return published.read_recursive_table(spark, ws.path("recursive_indicators"))
 
 
-def indicator_overwrite(spark: SparkSession, root: str) -> DataFrame:
+def indicator_overwrite(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Replace the stored recursive-indicator table and report its rows and symbols."""
-    ws = Workspace.fresh(spark, "indicator_overwrite")
+    ws = Workspace.at(spark, "indicator_overwrite", store)
     rows = ind.recursive_indicators(ind.returns_layer(read_raw(spark, root)))
     written, symbols = published.overwrite_recursive_table(rows, ws.path("recursive_indicators"))
     return spark.createDataFrame([(written, symbols)], "rows BIGINT, symbols BIGINT")
 
 
-def publish_layers(spark: SparkSession, root: str) -> DataFrame:
+def publish_layers(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The layered build: views for staging, returns and window indicators, the stored
     recursive table, then the fact joined from them and published."""
-    ws = Workspace.fresh(spark, "publish_layers")
+    ws = Workspace.at(spark, "publish_layers", store)
     raw = read_raw(spark, root)
     staged = staging.staged_bars(raw)
     staged.createOrReplaceTempView("staged_bars")

@@ -106,11 +106,16 @@ def ordered_series(spark: SparkSession, root: str) -> DataFrame:
     return ind.ordered_series(_returns(spark, root))
 
 
-def cap_bars_per_symbol(spark: SparkSession, root: str, cap: int = 100) -> DataFrame:
-    """The ``cap`` newest staged bars per symbol (100 here; the vendor's own limit is 5,000)."""
+def cap_bars_per_symbol(spark: SparkSession, root: str, cap: int = 5000) -> DataFrame:
+    """The ``cap`` newest staged bars per symbol, by default as many as the vendor sends."""
     return ind.cap_bars_per_symbol(staging.dedup_bars(read_raw(spark, root)), cap)
 
 
+def hundred_newest_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 newest staged bars per symbol."""
+    return cap_bars_per_symbol(spark, root, 100)
+
+
 def latest_indicators(spark: SparkSession, root: str) -> DataFrame:
     return ind.latest_indicators(ind.indicator_fact(read_raw(spark, root)))
 

@@ -18,5 +18,11 @@ class Workspace:
         shared_dir(spark)  # also sets the checkpoint folder of a bare local session
         return cls(new_work_dir(spark, name))
 
+    @classmethod
+    def at(cls, spark: SparkSession, name: str, store: str | None) -> "Workspace":
+        """The lasting folder ``store``, where a job finds what its earlier runs left; a fresh one without it."""
+        shared_dir(spark)
+        return cls(store.rstrip("/")) if store else cls.fresh(spark, name)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

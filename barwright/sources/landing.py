@@ -46,12 +46,11 @@ def landing_read(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names input columns to pass through.
     """
     text = P.strip(F.col("line"))
-    v = F.try_parse_json(F.col("line"))
+    v = P.single_object(F.col("line"))
     f = {name: P.field(v, name) for name in schemas.RAW_COLUMNS}
     date_text = P.as_text(f["trading_date"])
     checks = [
-        F.coalesce(P.kind(v).startswith("OBJECT"), F.lit(False)),
-        text.endswith("}"),
+        v.isNotNull(),
         _optional(f["symbol"], P.kind(f["symbol"]) == "STRING"),
         _optional(f["sector"], P.kind(f["sector"]) == "STRING"),
         _optional(f["trading_date"], P.iso_date(date_text).isNotNull()),
@@ -137,27 +136,33 @@ def write_history_objects(bars: DataFrame, root: str) -> None:
     )
 
 
+def _folder_value(name: Column) -> Column:
+    """A partition value from its folder's name in a file's address.
+
+    The folder name escapes some characters, and the address escapes it again.
+    """
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return name
+
+
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
     """The zone under ``root`` as landed lines: object_path, line_no, line, written_at.
 
     Each object file is read whole, so line numbers are exact positions.
     """
     frames = []
-    for sub, pattern, to_path in (
-        ("daily", r"ticker=([^/]+)/dt=([0-9-]+)/[^/]+$", lambda m: F.concat(F.lit("ticker="), m(1), F.lit("/dt="), m(2), F.lit(".json"))),
-        ("history", r"ticker=([^/]+)/[^/]+$", lambda m: F.concat(F.lit("ticker="), m(1), F.lit("/full_history.json"))),
+    for sub, pattern, form in (
+        ("daily", r"ticker=([^/]+)/dt=([0-9-]+)/[^/]+$", "ticker=%s/dt=%s.json"),
+        ("history", r"ticker=([^/]+)/[^/]+$", "ticker=%s/full_history.json"),
     ):
         if not path_exists(spark, f"{root}/{sub}"):
             continue
         files = spark.read.text(f"{root}/{sub}", wholetext=True, recursiveFileLookup=True, pathGlobFilter="part-*")
-        file_path = F.col("_metadata.file_path")
-
-        def m(i, fp=file_path, pat=pattern):
-            return F.regexp_extract(fp, pat, i)
-
+        names = [_folder_value(F.regexp_extract("_metadata.file_path", pattern, i + 1)) for i in range(form.count("%s"))]
         frames.append(
             files.select(
-                to_path(m).alias("object_path"),
+                F.format_string(form, *names).alias("object_path"),
                 F.col("_metadata.file_modification_time").alias("written_at"),
                 F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
             ).select("object_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "written_at")

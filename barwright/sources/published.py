@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from barwright import schemas
 from barwright.session import path_exists
@@ -53,8 +54,13 @@ def publish_fact(fact: DataFrame, path: str, buckets: int = FACT_BUCKETS) -> Non
     ).parquet(path)
 
 
+def _stored_fact(spark: SparkSession, path: str) -> DataFrame:
+    # A fact without rows has no files to take a schema from.
+    return spark.read.schema(StructType([*schemas.FACT.fields, StructField("bucket", IntegerType())])).parquet(path)
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(schemas.FACT_COLUMNS)
+    return _stored_fact(spark, path).select(schemas.FACT_COLUMNS)
 
 
 def replace_fact_symbols(new_rows: DataFrame, path: str, staging: str, buckets: int = FACT_BUCKETS) -> None:
@@ -68,7 +74,7 @@ def replace_fact_symbols(new_rows: DataFrame, path: str, staging: str, buckets:
     if not path_exists(spark, path):  # nothing published yet: the new rows are the whole table
         publish_fact(new_rows, path, buckets)
         return
-    current = spark.read.parquet(path)
+    current = _stored_fact(spark, path)
     touched = new_rows.select("symbol").distinct()
     touched_buckets = touched.select(symbol_bucket(buckets).alias("bucket")).distinct()
     kept = (
@@ -79,6 +85,6 @@ def replace_fact_symbols(new_rows: DataFrame, path: str, staging: str, buckets:
     merged = kept.unionByName(_conform(new_rows, schemas.FACT))
     _bucketed(merged, buckets).write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
-        spark.read.parquet(staging).select(*schemas.FACT_COLUMNS, "bucket")
+        _stored_fact(spark, staging).select(*schemas.FACT_COLUMNS, "bucket")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
     )

@@ -59,7 +59,7 @@ def append_raw(bars: DataFrame, path: str) -> AppendResult:
     A row with a NULL symbol, trading_date or sector raises inside the write
     job itself, so the job aborts before its commit and nothing is appended;
     no separate validation pass reads the input twice.  The appended row count
-    is observed during the same write.
+    is observed during the same write.  Any other failure reaches the caller.
     """
     required = F.col("symbol").isNotNull() & F.col("trading_date").isNotNull() & F.col("sector").isNotNull()
     failure = F.raise_error(F.concat(
@@ -73,9 +73,10 @@ def append_raw(bars: DataFrame, path: str) -> AppendResult:
     try:
         write_raw(observed, path, mode="append")
     except Exception as exc:
-        message = str(exc)
-        marker = "required field missing"
-        return AppendResult(0, message[message.index(marker):].splitlines()[0] if marker in message else message)
+        message, marker = str(exc), "required field missing"
+        if marker not in message:
+            raise
+        return AppendResult(0, message[message.index(marker):].splitlines()[0])
     return AppendResult(observed_count(observation))
 
 

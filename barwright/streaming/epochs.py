@@ -27,6 +27,11 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType, pattern:
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     """Stream the stored table ``<root>/<name>.parquet`` (a file or a folder of files)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return stream_files(spark, path.toString(), schema, "*.parquet")
     return stream_files(spark, root, schema, f"{name}.parquet")
 
 
@@ -56,6 +61,11 @@ class EpochSink:
             return self.spark.createDataFrame([], self.schema)
         return rows.select(self.schema.fieldNames())
 
+    def last(self) -> int | None:
+        """The newest epoch that has rows."""
+        rows = self._all()
+        return None if rows is None else rows.agg(F.max("epoch_id")).first()[0]
+
     def write(self, rows: DataFrame, epoch_id: int) -> None:
         (
             rows.select(self.schema.fieldNames()).withColumn("epoch_id", F.lit(epoch_id).cast("long"))

@@ -33,9 +33,9 @@ def start_fact_refresh(stream: DataFrame, ws: Workspace) -> str:
     return fact_path
 
 
-def stream_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
+def stream_fact_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stream the raw bars of ``root`` and return the fact as published after the last batch."""
-    ws = Workspace.fresh(spark, "stream_fact_refresh")
+    ws = Workspace.at(spark, "stream_fact_refresh", store)
     stream = stream_table(spark, root, "ohlcv_raw", schemas.RAW)
     fact_path = start_fact_refresh(stream, ws)
     return published.read_fact(spark, fact_path)

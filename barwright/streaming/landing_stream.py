@@ -1,6 +1,6 @@
 """Streaming load of daily landing objects into the raw table.
 
-Objects arrive as a stream of landed lines.  Each micro-batch validates
+Objects arrive as a stream of landed lines.  Each run gathers its micro-batches, validates
 whole objects (invalid ones go to quarantine), keeps the earliest-written
 object per (symbol, date) path key, skips keys the raw table or earlier
 micro-batches already hold, and appends the rest.
@@ -48,24 +48,30 @@ def load_daily_objects(lines: DataFrame, raw: DataFrame, earlier: DataFrame):
 
 
 def start_landing_load(stream: DataFrame, raw: DataFrame, ws: Workspace) -> EpochSink:
-    """Run the load over everything available; returns the sink of appended rows."""
+    """Run the load over everything available; returns the sink of appended rows.
+
+    An object's lines may arrive in different micro-batches.  They are gathered
+    first, and objects are judged when everything available has arrived, so the
+    result doesn't depend on where batches end.
+    """
     spark = stream.sparkSession
     appended = EpochSink(spark, ws.path("raw_appended"), APPENDED)
     quarantine = EpochSink(spark, ws.path("quarantine"), StructType([
         StructField("object_path", StringType(), True), StructField("lines", LongType(), True)]))
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows, bad = load_daily_objects(batch, raw, appended.earlier(epoch_id))
-        appended.write(rows, epoch_id)
-        quarantine.write(bad, epoch_id)
-
-    run_available(stream, handle, ws.path("checkpoint"))
+    arrived = EpochSink(spark, ws.path("landed_lines"), schemas.LANDED_LINES)
+    run_available(stream, arrived.write, ws.path("checkpoint"))
+    last = arrived.last()
+    if last is not None:
+        rows, bad = load_daily_objects(arrived.read(), raw, appended.earlier(last))
+        appended.write(rows, last)
+        quarantine.write(bad, last)
     return appended
 
 
-def incremental_stream_load(spark: SparkSession, root: str) -> DataFrame:
+def incremental_stream_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stream the landed lines of ``root`` into the raw table; returns every row appended."""
-    ws = Workspace.fresh(spark, "incremental_stream_load")
+    ws = Workspace.at(spark, "incremental_stream_load", store)
     stream = stream_table(spark, root, "landed_lines", schemas.LANDED_LINES)
     sink = start_landing_load(stream, read_raw(spark, root), ws)
     return sink.read().select(schemas.RAW_COLUMNS)

@@ -42,7 +42,7 @@ def start_payload_decode(stream: DataFrame, universe: DataFrame, ws: Workspace)
     spark = stream.sparkSession
     bars = EpochSink(spark, ws.path("bars"), BARS)
     resolved = EpochSink(spark, ws.path("resolved"), RESOLVED)
-    failing = EpochSink(spark, ws.path("failed_requests"), StructType([
+    failing = EpochSink(spark, ws.path("failed_attempts"), StructType([
         StructField("run_id", LongType(), True), StructField("symbol", StringType(), True),
         StructField("attempts", LongType(), True)]))
 
@@ -53,11 +53,15 @@ def start_payload_decode(stream: DataFrame, universe: DataFrame, ws: Workspace)
         resolved.write(new_resolved, epoch_id)
 
     run_available(stream, handle, ws.path("checkpoint"))
+    # A request that a later attempt answered has not failed.
+    failed = failing.read().join(resolved.read().select("run_id", "symbol"), ["run_id", "symbol"], "left_anti")
+    failed = failed.groupBy("run_id", "symbol").agg(F.sum("attempts").alias("attempts"))
+    failed.write.mode("overwrite").parquet(ws.path("failed_requests"))
     return bars
 
 
-def stream_payload_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_payload_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stream the vendor responses of ``root``; returns the bars of every final ok response."""
-    ws = Workspace.fresh(spark, "stream_payload_ingest")
+    ws = Workspace.at(spark, "stream_payload_ingest", store)
     stream = stream_table(spark, root, "vendor_responses", schemas.VENDOR_RESPONSES)
     return start_payload_decode(stream, read_universe(spark, root), ws).read()

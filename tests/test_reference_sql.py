@@ -14,7 +14,7 @@ CASES = [
     ("recursive_indicators", series.recursive_indicators, indicators.RECURSIVE_INDICATORS_SQL),
     ("wilder_gain_loss", series.wilder_gain_loss, indicators.WILDER_GAIN_LOSS_SQL),
     ("warmup_mask", series.warmup_mask, indicators.WARMUP_MASK_SQL),
-    ("cap_bars_per_symbol", series.cap_bars_per_symbol, indicators.CAP_BARS_PER_SYMBOL_SQL),
+    ("cap_bars_per_symbol", series.hundred_newest_bars, indicators.CAP_BARS_PER_SYMBOL_SQL),
     ("latest_indicators", series.latest_indicators, indicators.LATEST_INDICATORS_SQL),
     ("fact_join", series.fact_join, indicators.INDICATOR_FACT_SQL),
     ("indicator_fact", publishing.indicator_fact, indicators.INDICATOR_FACT_SQL),
