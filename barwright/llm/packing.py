@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from barwright.llm.text import whole
 
 #: Words whose ids a Python worker keeps.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 #: Bytes of ids that are returned at a time.
-RETURNED = 1 << 24
+RETURNED = 1 << 22
 ID_BYTES = 4
 
 
@@ -45,7 +45,6 @@ class WordIds:
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.ends = {end: self._encode(self.tokenizer, [end])[0] for end in ("", ".", ",")}
         self.ids: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
 
     @staticmethod
     def _encode(tokenizer, texts: list[str]) -> list[bytes]:
@@ -54,10 +53,10 @@ class WordIds:
 
     def _learn(self, words: list[str]) -> None:
         plain = [(word, match) for word in words if (match := PLAIN(word))]
-        runs = list({match[1].lower() for _, match in plain}.difference(self.runs))
-        self.runs.update(zip(runs, self._encode(self.letters, runs)))
+        runs = list({match[1].lower() for _, match in plain}.difference(self.ids))
+        self.ids.update(zip(runs, self._encode(self.letters, runs)))
         for word, match in plain:
-            self.ids[word] = self.runs[match[1].lower()] + self.ends[match[2]]
+            self.ids[word] = self.ids[match[1].lower()] + self.ends[match[2]]
         others = [word for word in words if word not in self.ids]
         self.ids.update(zip(others, self._encode(self.tokenizer, others)))
 
@@ -66,7 +65,7 @@ class WordIds:
         words = text.replace("\n", " ").split(" ")
         if new := set(words).difference(self.ids):
             if len(self.ids) > KEPT_WORDS:
-                self.ids.clear(), self.runs.clear()
+                self.ids.clear()
                 new = set(words)
             self._learn(list(new))
         return b"".join(map(self.ids.__getitem__, words))
