@@ -24,8 +24,7 @@ from barwright.llm import (
     toxicity,
     url_filter,
 )
-from barwright.llm.text import read, words
-from barwright.session import shared_dir
+from barwright.llm.text import read
 
 #: Where pages are wanted or not, whatever the pages around them are like.
 URL_RULES = (
@@ -55,10 +54,7 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of 1.5 times the corpus takes, with sources weighing 5, 2, 1."""
-    shared_dir(spark)
-    docs = read(spark, tables_dir, "documents")
-    sizes = docs.select("doc_id", "source", F.size(words("text")).cast("long").alias("words")).checkpoint()
-    return mixing.mix(sizes, F.col("words")).select(
+    return mixing.mix(*mixing.sizes(read(spark, tables_dir, "documents"))).select(
         "doc.doc_id", "size", "source_size", "target", mixing.taken_words().alias("taken")
     )
 

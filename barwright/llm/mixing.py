@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.text import whole, words
+from barwright.session import shared_dir
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -77,6 +78,13 @@ def _common(a: Column, b: Column, low: Column, high: Column) -> Column:
     return F.struct((start - a).alias("start"), (F.greatest(start, F.least(b, high)) - a).alias("end"))
 
 
+def sizes(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """Ids, sources and words of the documents, stored, and the column of words: what ``mix`` needs."""
+    shared_dir(docs.sparkSession)
+    stored = docs.select("doc_id", "source", F.size(words("text")).cast("long").alias("words")).checkpoint()
+    return stored, F.col("words")
+
+
 def mix(
     docs: DataFrame,
     size: Column | None = None,
@@ -155,11 +163,13 @@ def taken_words() -> Column:
     )
 
 
-def taken_documents(mixed: DataFrame) -> DataFrame:
-    """The mixed corpus: the input's columns, a row for each copy or piece that is taken.
+def taken_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The mixed corpus: the columns of ``docs``, a row for each copy or piece that is taken.
 
-    A piece that is the whole text keeps it as it is; another piece is its words,
-    joined by single spaces.  Documents of which nothing is taken go.
+    ``mixed``: what ``mix`` takes of these documents, or of their ids and sizes alone,
+    which spares moving the texts more than once.  A piece that is the whole text
+    keeps it as it is; another piece is its words, joined by single spaces.  Documents
+    of which nothing is taken go.  Rows that share an id are taken alike.
     """
     text = whole("doc.text")
 
@@ -168,8 +178,13 @@ def taken_documents(mixed: DataFrame) -> DataFrame:
         part = F.slice(words(text), (p["start"] + 1).cast("int"), length.cast("int"))
         return F.when(length == F.col("size"), text).otherwise(F.array_join(part, " "))
 
+    taken = mixed.where(((F.col("copies") > 0) & (F.col("size") > 0)) | (F.size("pieces") > 0)).select(
+        F.col("doc.doc_id").alias("of_id"), "size", "copies", "pieces"
+    )
+    rows = docs.select(F.struct("*").alias("doc")).join(
+        taken.dropDuplicates(["of_id"]), F.col("doc.doc_id").eqNullSafe(F.col("of_id"))
+    )
     texts = F.concat(F.array_repeat(text, F.col("copies").cast("int")), F.transform("pieces", piece))
-    columns = mixed.schema["doc"].dataType.names
-    return mixed.where((F.col("copies") > 0) & (F.col("size") > 0) | (F.size("pieces") > 0)).select(
-        "doc", F.explode(texts).alias("taken")
-    ).select(*[F.col("taken").alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in columns])
+    return rows.select("doc", F.explode(texts).alias("taken")).select(
+        *[F.col("taken" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns]
+    )

@@ -39,7 +39,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents, whole, repeated or in part, so that the sources get their target weights."""
-    mixed = mixing.taken_documents(mixing.mix(docs))
+    mixed = mixing.taken_documents(docs, mixing.mix(*mixing.sizes(docs)))
     return _with_text(mixed, F.col("text"))
 
 

@@ -45,8 +45,9 @@ def test_quotas_are_those_of_handing_out_seat_by_seat(spark):
 
 
 def documents(spark):
-    rows = [(i, s, " ".join(f"w{i}x{k}" for k in range(n)), 1) for s, size in SIZES.items() for i, n in enumerate([size // 20] * 20)]
-    return spark.createDataFrame([*rows, (77, "a", None, 1)], "doc_id long, source string, text string, size int")
+    sized = [(s, size // 20) for s, size in SIZES.items() for _ in range(20)]
+    rows = [(i, s, " ".join(f"w{i}x{k}" for k in range(n)), 1) for i, (s, n) in enumerate(sized)]
+    return spark.createDataFrame([*rows, (777, "a", None, 1)], "doc_id long, source string, text string, size int")
 
 
 def test_sources_come_near_their_targets(spark):
@@ -61,8 +62,8 @@ def test_sources_come_near_their_targets(spark):
 def test_texts_hold_the_taken_words(spark):
     docs = documents(spark)
     mixed = mixing.mix(docs, block_words=10, shard_words=1500)
-    texts = mixing.taken_documents(mixed)
+    texts = mixing.taken_documents(docs, mixed)
     assert texts.columns == docs.columns
     words = texts.select(F.sum(F.size(F.split("text", " ")))).first()[0]
     assert words == mixed.select(F.sum(mixing.taken_words())).first()[0]
-    assert mixing.taken_documents(mixing.mix(docs.limit(0))).collect() == []
+    assert mixing.taken_documents(docs, mixing.mix(docs.limit(0))).collect() == []
