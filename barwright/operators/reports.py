@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright import schemas
+from barwright.operators import loads
+from barwright.sources import landing
+
+INDICATORS = ["daily_return", "log_return", "sma_20", "sma_50", "volatility_20d", "ema_20", "ema_50", "rsi_14"]
 
 
 def _series() -> WindowSpec:
@@ -94,3 +98,78 @@ def trend_crossovers(fact: DataFrame, apart: float = 0.000001) -> DataFrame:
         .where(F.col("before") != F.col("direction"))
         .select(*schemas.KEY, "direction", "close", "sma_20", "sma_50")
     )
+
+
+def fact_drift(before: DataFrame, after: DataFrame, apart: float = 0.000001) -> DataFrame:
+    """Days on which an indicator differs between two publications of the fact.
+
+    ``changed`` counts the indicators that do.  ``moved_by`` is the newest date, up to
+    the day itself, that only ``after`` has or that has another close there.
+    """
+    old = before.select(*schemas.KEY, F.struct("close", *INDICATORS).alias("old"))
+    rows = after.join(old, schemas.KEY, "left")
+    moved = F.col("old").isNull() | ~F.col("close").eqNullSafe(F.col("old.close"))
+    until = _series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def differs(name: str) -> Column:
+        a, b = F.col(name), F.col(f"old.{name}")
+        far = (a != b) & (F.abs(a - b) > apart * F.greatest(F.lit(1.0), F.abs(a), F.abs(b)))
+        return F.coalesce(far, a.isNull() != b.isNull()).cast("long")
+
+    return (
+        rows.withColumn("moved_by", F.max(F.when(moved, F.col("trading_date"))).over(until))
+        .where(F.col("old").isNotNull())
+        .select(*schemas.KEY, sum(map(differs, INDICATORS), F.lit(0)).cast("long").alias("changed"), "moved_by")
+        .where(F.col("changed") > 0)
+    )
+
+
+def landing_reconcile(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Symbol-days on which the daily landing objects and the raw table don't agree.
+
+    An object's key is its path's.  Raw rows count between the first and the last date
+    of the objects.  Both sides are counted by key and values first, so that a key with
+    many repeats is reduced before it moves, and no row is paired with another.
+    """
+    read = landing.landing_read(lines).where((F.col("kind") == "daily") & F.col("path_date").isNotNull())
+    first, last = loads.date_span(read.select(F.col("path_date").alias("trading_date")))
+    values = schemas.VALUE_COLUMNS
+    landed = read.select(
+        F.col("path_symbol").alias("symbol"), F.col("path_date").alias("trading_date"), *values,
+        F.lit(1).alias("line"), F.col("valid").cast("int").alias("valid"),
+        (~F.col("valid") | landing.missing_required(read)).cast("int").alias("offending"), F.lit(0).alias("raw"),
+    )
+    stored = raw.where(F.col("trading_date").between(F.lit(first), F.lit(last))).select(
+        *schemas.KEY, *values, *[F.lit(0).alias(c) for c in ("line", "valid", "offending")], F.lit(1).alias("raw")
+    )
+    counted = landed.unionByName(stored).groupBy(*schemas.KEY, *values).agg(
+        *[F.sum(c).alias(c) for c in ("line", "valid", "offending", "raw")]
+    )
+    keys = counted.groupBy(*schemas.KEY).agg(
+        F.sum("line").alias("lines"), F.sum("offending").alias("offending"), F.sum("raw").alias("raw_rows"),
+        F.max((F.col("valid") > 0) & (F.col("raw") > 0)).alias("agree"),
+    )
+    state = F.when(F.col("raw_rows") == 0, "not_loaded").when(F.col("lines") == 0, "not_landed").otherwise("differs")
+    return keys.where(~F.col("agree")).select(
+        *schemas.KEY, state.alias("state"),
+        F.when(F.col("lines") > 0, F.col("offending") == 0).alias("loadable"), "raw_rows",
+    )
+
+
+# Reference SQL (DuckDB) over the ``landed_lines`` and ``ohlcv_raw`` views.
+LANDING_RECONCILE_SQL = landing.LANDING_READ_CTES + """
+, lines AS (SELECT *, NOT valid OR symbol IS NULL OR trading_date IS NULL OR sector IS NULL AS offending
+            FROM landing_read WHERE kind = 'daily' AND path_date IS NOT NULL),
+objects AS (SELECT path_symbol AS symbol, path_date AS trading_date, NOT bool_or(offending) AS loadable FROM lines GROUP BY 1, 2),
+stored AS (SELECT symbol, trading_date, count(*) AS raw_rows FROM ohlcv_raw
+           WHERE trading_date BETWEEN (SELECT min(trading_date) FROM objects) AND (SELECT max(trading_date) FROM objects)
+           GROUP BY 1, 2),
+equal AS (SELECT DISTINCT r.symbol, r.trading_date FROM ohlcv_raw r JOIN lines l
+          ON l.path_symbol = r.symbol AND l.path_date = r.trading_date AND l.valid
+          AND l.open IS NOT DISTINCT FROM r.open AND l.high IS NOT DISTINCT FROM r.high AND l.low IS NOT DISTINCT FROM r.low
+          AND l.close IS NOT DISTINCT FROM r.close AND l.volume IS NOT DISTINCT FROM r.volume)
+SELECT symbol, trading_date,
+       CASE WHEN raw_rows IS NULL THEN 'not_loaded' WHEN loadable IS NULL THEN 'not_landed' ELSE 'differs' END AS state,
+       loadable, coalesce(raw_rows, 0) AS raw_rows
+FROM objects FULL JOIN stored USING (symbol, trading_date) ANTI JOIN equal USING (symbol, trading_date)
+"""

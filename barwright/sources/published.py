@@ -15,6 +15,8 @@ from barwright.session import path_exists
 from barwright.sources.raw_store import observed_count
 
 FACT_BUCKETS = 32
+#: The file that marks a complete version of the fact.
+PUBLISHED = "_PUBLISHED"
 
 
 def _conform(df: DataFrame, schema) -> DataFrame:
@@ -47,20 +49,49 @@ def _bucketed(fact: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def publish_fact(fact: DataFrame, path: str, buckets: int = FACT_BUCKETS) -> None:
-    """Replace the published fact in full (every bucket, static overwrite)."""
-    _bucketed(fact, buckets).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "bucket"
-    ).parquet(path)
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Versions of the fact under ``path``, and whether each was written to its end."""
+    if not path_exists(spark, path):
+        return {}
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)]
+    return {int(n[1:]): path_exists(spark, f"{path}/{n}/{PUBLISHED}") for n in names if n[:1] == "v" and n[1:].isdigit()}
 
 
-def _stored_fact(spark: SparkSession, path: str) -> DataFrame:
+def newest_fact(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of the fact, if there is one."""
+    complete = [number for number, done in _versions(spark, path).items() if done]
+    return f"{path}/v{max(complete)}" if complete else None
+
+
+def publish_fact(fact: DataFrame, path: str, buckets: int = FACT_BUCKETS) -> str:
+    """Publish ``fact`` as a new version and return its folder.
+
+    Readers go over to it once it is complete, so a write that fails leaves the
+    version before it in place.  Earlier versions stay readable.
+    """
+    spark = fact.sparkSession
+    version = f"{path}/v{max(_versions(spark, path), default=0) + 1}"
+    _bucketed(fact, buckets).write.partitionBy("bucket").parquet(version)
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version, PUBLISHED)
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+    return version
+
+
+def _stored_fact(spark: SparkSession, version: str) -> DataFrame:
     # A fact without rows has no files to take a schema from.
-    return spark.read.schema(StructType([*schemas.FACT.fields, StructField("bucket", IntegerType())])).parquet(path)
+    return spark.read.schema(StructType([*schemas.FACT.fields, StructField("bucket", IntegerType())])).parquet(version)
+
+
+def read_version(spark: SparkSession, version: str) -> DataFrame:
+    return _stored_fact(spark, version).select(schemas.FACT_COLUMNS)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return _stored_fact(spark, path).select(schemas.FACT_COLUMNS)
+    """The newest published fact; without one, no rows."""
+    version = newest_fact(spark, path)
+    return read_version(spark, version) if version else spark.createDataFrame([], schemas.FACT)
 
 
 def replace_fact_symbols(new_rows: DataFrame, path: str, staging: str, buckets: int = FACT_BUCKETS) -> None:
@@ -71,10 +102,11 @@ def replace_fact_symbols(new_rows: DataFrame, path: str, staging: str, buckets:
     overwrite the files it is reading.
     """
     spark = new_rows.sparkSession
-    if not path_exists(spark, path):  # nothing published yet: the new rows are the whole table
+    version = newest_fact(spark, path)
+    if version is None:  # nothing published yet: the new rows are the whole table
         publish_fact(new_rows, path, buckets)
         return
-    current = _stored_fact(spark, path)
+    current = _stored_fact(spark, version)
     touched = new_rows.select("symbol").distinct()
     touched_buckets = touched.select(symbol_bucket(buckets).alias("bucket")).distinct()
     kept = (
@@ -86,5 +118,5 @@ def replace_fact_symbols(new_rows: DataFrame, path: str, staging: str, buckets:
     _bucketed(merged, buckets).write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
         _stored_fact(spark, staging).select(*schemas.FACT_COLUMNS, "bucket")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(version)
     )

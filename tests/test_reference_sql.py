@@ -3,8 +3,10 @@
 import pytest
 
 from barwright.operators import indicators, loads, payload, quality, runs, staging
-from barwright.plans import ingestion, monitoring, pipeline, publishing, series
+from barwright.operators import reports as report_operators
+from barwright.plans import ingestion, monitoring, pipeline, publishing, reports, series
 from barwright.sources import landing
+from barwright.streaming import arrivals_stream
 from compare import assert_same
 
 CASES = [
@@ -39,6 +41,8 @@ CASES = [
     ("revision_audit", ingestion.revision_audit, loads.REVISION_AUDIT_SQL),
     ("ingest_incremental", ingestion.ingest_incremental, pipeline.INGEST_INCREMENTAL_SQL),
     ("load_audit", ingestion.load_audit, pipeline.LOAD_AUDIT_SQL),
+    ("landing_reconcile", reports.landing_reconcile, report_operators.LANDING_RECONCILE_SQL),
+    ("landing_arrivals", arrivals_stream.landing_arrivals, arrivals_stream.LANDING_ARRIVALS_SQL),
 ]
 
 
@@ -55,7 +59,9 @@ def test_ordered_series_order(spark, sf001):
     (publishing.indicator_fact, indicators.INDICATOR_FACT_SQL),
     (ingestion.typed_bars, payload.TYPED_BARS_SQL),
     (ingestion.landing_read, landing.LANDING_READ_SQL),
-], ids=["indicator_fact", "typed_bars", "landing_read"])
+    (reports.landing_reconcile, report_operators.LANDING_RECONCILE_SQL),
+    (arrivals_stream.landing_arrivals, arrivals_stream.LANDING_ARRIVALS_SQL),
+], ids=["indicator_fact", "typed_bars", "landing_read", "landing_reconcile", "landing_arrivals"])
 def test_dirty_tables(spark, data_dir, job, sql):
     root = str(data_dir / "odd")
     assert_same(job(spark, root), root, sql)

@@ -2,7 +2,8 @@ import datetime as dt
 import math
 
 from barwright import schemas
-from barwright.operators import reports
+from barwright.operators import indicators, reports
+from helpers import day, raw_rows, series_rows
 
 D = dt.date
 FACT = "symbol string, trading_date date, sector string, close double, daily_return double, sma_20 double, sma_50 double"
@@ -57,3 +58,29 @@ def test_crossovers_skip_days_without_a_side(spark):
     rows = [("A", D(2024, 1, i + 1), "x", 9.0, None, None if s is None else 5.0 + s, 5.0) for i, s in enumerate(sides)]
     found = reports.trend_crossovers(spark.createDataFrame(rows, FACT)).collect()
     assert [(r.trading_date.day, r.direction) for r in found] == [(7, "down"), (9, "up")]
+
+
+def test_drift_names_the_bar_that_moved_a_day(spark):
+    old = series_rows("A", [10.0, 11.0, 12.0, 13.0]) + series_rows("B", [5.0, 6.0])
+    # A's third bar comes late with a smaller open, so it replaces the stored one; B's is an exact copy.
+    late = [("A", day(2), 1.0, 12.5, 12.5, 12.5, 100, "tech"), ("A", day(9), 9.0, 9.0, 9.0, 9.0, 1, "tech"), series_rows("B", [5.0])[0]]
+    before, after = (indicators.indicator_fact(raw_rows(spark, rows)) for rows in (old, old + late))
+    found = {(r.symbol, r.trading_date): (r.changed, r.moved_by) for r in reports.fact_drift(before, after).collect()}
+    # So short a series has no averages yet: only the two returns change.
+    assert found == {("A", day(2)): (2, day(2)), ("A", day(3)): (2, day(2))}
+
+
+def test_landing_and_raw_table_are_reconciled(spark):
+    line = '{"symbol": "A", "trading_date": "%s", "close": 1.5, "sector": "x"}'
+    objects = {1: line % day(1), 2: line % day(2), 3: line % day(3), 4: "{", 6: " "}
+    lines = spark.createDataFrame(
+        [(f"ticker=A/dt={day(i)}.json", 1, text, None) for i, text in objects.items()], schemas.LANDED_LINES
+    )
+    close = {0: 1.0, 1: 1.5, 2: 9.0, 4: None}
+    raw = raw_rows(spark, [("A", day(i), None, None, None, c, None, "x") for i, c in close.items()] * 2 + [("B", day(3), *[None] * 5, "x")])
+    found = {(r[0], r[1]): tuple(r[2:]) for r in reports.landing_reconcile(lines, raw).collect()}
+    assert found == {
+        ("A", day(2)): ("differs", True, 2), ("A", day(3)): ("not_loaded", True, 0),
+        ("A", day(4)): ("differs", False, 2), ("B", day(3)): ("not_landed", None, 1),
+    }
+    assert reports.landing_reconcile(lines.limit(0), raw).count() == 0

@@ -1,13 +1,14 @@
 """Jobs on lasting stores: what a second run, a failed load or an empty table leaves."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barwright import schemas
-from barwright.operators import payload
+from barwright.operators import indicators, payload
 from barwright.plans import ingestion, pipeline, publishing
-from barwright.sources import landing, raw_store
+from barwright.sources import landing, published, raw_store
 from barwright.sources.raw_store import RawTable
-from barwright.streaming import fact_stream, landing_stream
+from barwright.streaming import arrivals_stream, fact_stream, landing_stream
 from barwright.plans.workspace import Workspace
 from barwright.streaming.epochs import stream_files, stream_table
 from helpers import day, raw_rows, series_rows
@@ -90,3 +91,29 @@ def test_a_line_is_exactly_one_object(spark):
     lines = [(f"ticker=A/dt=2024-01-0{i}.json", 1, x) for i, x in enumerate(['{"open": 1}', '{"open": 1} {"open": 2}', ' {"open": 1}\t'])]
     read = landing.landing_read(spark.createDataFrame(lines, "object_path string, line_no int, line string"))
     assert [r.valid for r in read.orderBy("object_path").collect()] == [True, False, True]
+
+
+def test_a_failed_publication_leaves_the_fact_before_it(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    assert published.read_fact(spark, path).count() == 0
+    fact = indicators.indicator_fact(raw_rows(spark, series_rows("A", [1.0, 2.0, 3.0])))
+    first = published.publish_fact(fact, path)
+    with pytest.raises(Exception, match="stopped"):
+        published.publish_fact(fact.withColumn("close", F.raise_error(F.lit("stopped")).cast("double")), path)
+    assert published.read_fact(spark, path).count() == 3
+    published.publish_fact(fact.limit(1), path)
+    assert published.read_fact(spark, path).count() == 1 and published.read_version(spark, first).count() == 3
+
+
+def test_arrivals_are_counted_once_in_any_order(spark, tmp_path):
+    universe = spark.createDataFrame([("A", "x"), ("A", "y"), ("B", "x"), ("C", "x")], schemas.UNIVERSE)
+    found = []
+    for round_trip in range(2):
+        for path, hour in (("ticker=A/dt=2024-01-02.json", 3), ("ticker=Z/dt=2024-01-02.json", 1), ("ticker=A/dt=2024-01-02.json", 2)):
+            lines = spark.createDataFrame([(path, 1, None)], "object_path string, line_no int, line string")
+            lines = lines.withColumn("written_at", F.make_timestamp(*map(F.lit, (2024, 1, 3, hour, 0, 0))))
+            lines.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = stream_files(spark, str(tmp_path / "in"), schemas.LANDED_LINES, "*.parquet", max_files_per_trigger=2)
+        days = arrivals_stream.start_arrivals(stream, universe, Workspace(str(tmp_path / "ws"))).collect()
+        found.append([(str(r[0]), r[1], r[2], r[3].hour, r[4].hour) for r in days])
+    assert found == [[("2024-01-02", 2, 2, 1, 3)]] * 2
