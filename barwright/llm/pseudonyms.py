@@ -40,6 +40,18 @@ FORMS = re.compile(
 #: A text without any of these characters holds none of the forms.
 HINT = "[0-9@]"
 DATE_FORMS = {"-": "%Y-%m-%d", "/": "%m/%d/%Y", ".": "%d.%m.%Y"}
+#: Of dates with slashes that have no such month: the day stands first.
+DAY_FIRST = "%d/%m/%Y"
+#: Characters of an account number by country, without spaces.
+ACCOUNT_LENGTHS = {
+    x[:2]: int(x[2:])
+    for x in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+        "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 "
+        "LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 PK24 PL28 PS29 PT25 QA29 "
+        "RO24 RS22 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+    ).split()
+}
 
 
 def permute(value: int, size: int, key: bytes, about: bytes) -> int:
@@ -108,6 +120,16 @@ def account_check(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
 
 
+def leading_account(text: str) -> str:
+    """The valid account number that ``text`` begins with, without the words after it; empty if there is none.
+
+    One of its country's length goes before others.
+    """
+    starts = [text[: m.start()] for m in re.finditer(" |$", text)]
+    starts.sort(key=lambda x: (len(x.replace(" ", "")) != ACCOUNT_LENGTHS.get(text[:2]), -len(x)))
+    return next((x for x in starts if len(x) >= 12 and account_check(x) == 1), "")
+
+
 def pseudonym(kind: str, text: str, key: bytes) -> str:
     """The pseudonym of a value, or the value itself if it isn't a valid one of its kind."""
     if kind == "mail":
@@ -132,29 +154,37 @@ def pseudonym(kind: str, text: str, key: bytes) -> str:
             return text
         return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, b"address").to_bytes(4, "big")))
     form = DATE_FORMS[re.sub("[0-9]", "", text)[0]]
+    if "/" in text and int(text[:2]) > 12:
+        form = DAY_FIRST
     try:
         day = dt.datetime.strptime(text, form).toordinal()
     except ValueError:
         return text
     if not FIRST_DAY <= day <= LAST_DAY:
         return text
-    new = permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, b"date")
-    return dt.date.fromordinal(FIRST_DAY + new).strftime(form)
+    while True:
+        day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, b"date")
+        new = dt.date.fromordinal(day)
+        # A day that may pass for a month could be the pseudonym of a date with the month first.
+        if form != DAY_FIRST or new.day > 12:
+            return new.strftime(form)
 
 
 def replace_all(text: str, key: bytes) -> tuple[str, int]:
     """The text with all personal values replaced, and how many there were."""
-    found = 0
-
-    def new(match: re.Match) -> str:
-        nonlocal found
-        value = match[0]
+    parts, done, at, found = [], 0, 0, 0
+    while match := FORMS.search(text, at):
+        value, at = match[0], match.end()
         kind = next(k for k, v in match.groupdict().items() if v is not None and k != "gap")
-        out = pseudonym(kind, value, key)
-        found += out != value
-        return out
-
-    return FORMS.sub(new, text), found
+        if kind == "account":
+            # What follows the number, or the first group if there is none, may begin another value.
+            value = leading_account(value)
+            at = match.start() + (len(value) or len(match[0].split(" ")[0]))
+        out = pseudonym(kind, value, key) if value else value
+        if out != value:
+            parts += text[done : match.start()], out
+            done, found = at, found + 1
+    return "".join([*parts, text[done:]]), found
 
 
 def pseudonymized(text: Column, key: bytes) -> Column:

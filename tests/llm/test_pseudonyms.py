@@ -46,6 +46,25 @@ def test_neighbours_are_told_apart():
     assert ps.replace_all(text, KEY)[1] == 3
 
 
+def test_dates_with_the_day_first_are_replaced():
+    days = [f"{d}/{m:02}/{y}" for d in range(13, 29) for m in range(1, 13) for y in (1980, 2024)]
+    new = [ps.replace_all(day, KEY)[0] for day in days]
+    assert all(re.fullmatch(r"(1[3-9]|2\d|3[01])/(0\d|1[0-2])/\d{4}", x) for x in new)
+    assert len(set(new)) == len(days) and all(a != b for a, b in zip(new, days))
+    assert ps.replace_all("31/02/1980 and 13/13/1980", KEY)[1] == 0
+
+
+@pytest.mark.parametrize("account", ["ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"])
+def test_accounts_are_found_before_other_words(account):
+    alone, _ = ps.replace_all(account, KEY)
+    assert alone != account
+    for after in (" BIC", " BANK", " 12", " SWIFT CODE"):
+        assert ps.replace_all(f"to {account}{after}", KEY) == (f"to {alone}{after}", 1)
+    card = "4111 1111 1111 1111"
+    assert ps.replace_all(f"{account} {card}", KEY) == (f"{alone} {ps.pseudonym('card', card, KEY)}", 2)
+    assert ps.replace_all(f"XY13 {account}", KEY) == (f"XY13 {alone}", 1)
+
+
 def test_clean_texts_stay(spark):
     texts = [None, "", "no data", "4111111111111112 has a wrong check digit", "300.1.1.1", "2021-02-30", "é" * 50_000 + " 7"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
