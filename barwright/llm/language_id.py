@@ -22,6 +22,8 @@ from barwright.llm.samples import sample_by_label
 
 #: What is predicted for a text without a letter.
 UNDETERMINED = "und"
+#: What a text must have to be in a language.
+LETTER = r"\p{L}"
 #: Bytes of a text that are scored at a time.
 BLOCK = 1 << 20
 
@@ -117,8 +119,12 @@ def train(samples: Iterable[tuple[str, str]], most_contexts: int = 8_000) -> Con
 
 
 def train_on(docs: DataFrame, label: str = "lang", per_language: int = 400, most_chars: int = 20_000) -> ContextTrees:
-    """Trees from a bounded sample of ``docs``: ``per_language`` whole texts of up to ``most_chars`` characters each."""
-    return train((row.label, row.text) for row in sample_by_label(docs, label, per_language, most_chars))
+    """Trees from a bounded sample of ``docs``: ``per_language`` texts each, of longer ones the middle ``most_chars`` characters."""
+    # Books often begin and end with notices in another language.
+    before = F.floor((F.length("text") - most_chars) / 2).cast("int")
+    middle = F.when(before >= 0, F.substring("text", before + 1, F.lit(most_chars))).otherwise(F.col("text"))
+    excerpts = docs.select("doc_id", F.col(label).alias("label"), middle.alias("text"))
+    return train((row.label, row.text) for row in sample_by_label(excerpts, "label", per_language, most_chars))
 
 
 def prediction(trees: ContextTrees, text: Column) -> Column:
@@ -147,7 +153,7 @@ def prediction(trees: ContextTrees, text: Column) -> Column:
         columns = pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rates, pa.float64())
         return pa.StructArray.from_arrays(columns, names=["lang_pred", "score", "bits_per_byte"])
 
-    return predicted(F.when(text.rlike(r"\p{L}"), text.cast("binary")))
+    return predicted(F.when(text.rlike(LETTER), text.cast("binary")))
 
 
 def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:

@@ -23,7 +23,10 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: a null text, or one without a letter."""
-    found = language_id.prediction(language_id.train_on(docs), F.col("text"))
+    trees = language_id.train_on(docs)
+    if not trees.languages:  # nothing to tell languages apart by
+        return docs.where(F.col("text").rlike(language_id.LETTER))
+    found = language_id.prediction(trees, F.col("text"))
     return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
 
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from barwright.llm import language_id, toxicity
 
 WORDS = {
@@ -55,6 +56,21 @@ def test_trains_on_nothing(spark):
     assert language_id.predict(docs, language_id.train_on(docs)).first().lang_pred == "und"
 
 
+def test_learns_from_long_texts(spark):
+    rng = random.Random(6)
+    rows = [(i, sentence(x, rng, 5_000 if x == "fr" else 30), x) for i, x in enumerate(list(WORDS) * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trees = language_id.train_on(docs)
+    assert trees.languages == sorted(WORDS)
+    assert {(r.doc_id, r.lang_pred) for r in language_id.predict(docs, trees).collect()} == {(i, x) for i, _, x in rows}
+
+
+def test_corpus_without_known_languages_stays(spark):
+    texts = [None, "", "12 !", "some text", "été"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {3, 4}
+
+
 def test_toxicity_finds_marked_words_in_new_texts(spark):
     """The insults are mild and made up for the test."""
     rng = random.Random(4)
