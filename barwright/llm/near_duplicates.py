@@ -47,20 +47,19 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(major, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint as a long) of every document; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, *more: str) -> DataFrame:
+    """(doc_id, columns named in ``more``, fingerprint as a long) of every document; a null text counts as empty."""
+    names = ["doc_id", *more]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([simhash(x.as_py(), shingle_words) for x in batch.column(1)], np.uint64)
+            prints = np.array([simhash(x.as_py(), shingle_words) for x in batch.column(len(names))], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"]
+                [*batch.columns[:-1], pa.array(prints.view(np.int64))], names=[*names, "fingerprint"]
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", whole("text").cast("binary").alias("text")).mapInArrow(
-        run, f"doc_id {kind}, fingerprint long"
-    )
+    kinds = "".join(f"{name} {docs.schema[name].dataType.simpleString()}, " for name in names)
+    return docs.select(*names, whole("text").cast("binary").alias("text")).mapInArrow(run, f"{kinds}fingerprint long")
 
 
 def trie_pairs(prints: np.ndarray, starts: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -168,6 +167,15 @@ def links(nodes: DataFrame, distance: int = 3) -> DataFrame:
     )
 
 
+def groups(prints: DataFrame, distance: int) -> DataFrame:
+    """(of, group): each distinct ``fingerprint``, and the smallest that links of at most ``distance`` bits reach."""
+    nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    found = components(links(nodes, distance))
+    return nodes.join(found, "node", "left").select(
+        F.col("fingerprint").alias("of"), F.coalesce("component", "fingerprint").alias("group")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -188,7 +196,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without those that another document of their group stands for."""
-    groups = near_duplicates(docs, shingle_words, distance)
-    spare = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: of those with the smallest id, or without any id if none has one.
+
+    Rows that share an id, or have none, are told apart by their texts; of rows
+    equal in both, any one stays.
+    """
+    shared_dir(docs.sparkSession)
+    # From values alone, so that it is the same whenever the rows are computed again.
+    key = F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), whole("text")))
+    prints = fingerprints(docs.select("doc_id", "text", key.alias("key")), shingle_words, "key").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
+    # Once by fingerprint, so that a large group is joined as few rows.
+    firsts = prints.groupBy("fingerprint").agg(first.alias("first")).select("fingerprint", "first.*")
+    grouped = firsts.join(groups(prints, distance), F.col("fingerprint") == F.col("of"))
+    chosen = grouped.groupBy("group").agg(first.alias("first")).select("first.key")
+    rows = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return rows.groupBy("key").agg(F.first("doc").alias("doc")).join(chosen, "key", "left_semi").select("doc.*")

@@ -70,3 +70,11 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert {3, 4, 8, None} <= {r.doc_id for r in kept.collect()} <= {3, 4, 8, 9, None}
     assert nd.near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_repeated_rows_and_texts_without_ids_stay_once(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(300)) for w in ("word", "term"))
+    rows = [(3, text), (3, text), (5, text), (None, text), (None, other), (None, other), (7, "own"), (7, "own"), (7, "same id")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string").repartition(5)
+    kept = sorted(((r.doc_id or 0, r.text) for r in nd.one_of_each(docs).collect()))
+    assert kept == [(0, other), (3, text), (7, "own"), (7, "same id")]
