@@ -9,6 +9,8 @@ histograms, so each comparison counts only from a minimum length on.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ COMMON_WORDS = sorted(set(
 #: Classes of characters, as patterns; each is counted among what the ones before left over.
 CLASSES = {"lower": "[a-z]+", "space": r"[ \t-\r]+", "symbol": "[#*$%&|<>]+", "upper": "[A-Z]+", "digit": "[0-9]+", "stop": "[.,;:!?'\"()-]+", "letter": r"\p{L}+"}
 WINDOW = 5
+#: A language whose texts are nearer than this to having no common word is not told by them.
+TELLING = 0.2
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -111,6 +115,13 @@ def references(measured: DataFrame) -> list[tuple[list[float], list[float]]]:
     return [(r.characters, r.common) for r in found.orderBy("lang").select(*map(_named_shares, ("characters", "common"))).collect()]
 
 
+def distance_without(common: list[float]) -> float:
+    """The distance between a language's common words and a text that has none of them."""
+    others = common[-1]
+    bits = (1 - others) / 2 - (1 + others) / 2 * math.log2((1 + others) / 2)
+    return math.sqrt(max(0.0, bits + (others / 2 * math.log2(others) if others else 0.0)))
+
+
 def _named_shares(name: str) -> Column:
     return _shares(F.col(name)).alias(name)
 
@@ -121,15 +132,16 @@ def judge(
     most_repeated: float = 0.2,
     most_characters: float = 0.35,
     least_characters: int = 200,
-    most_common: float = 0.6,
+    most_common: float = 0.95,
     least_common: int = 50,
 ) -> DataFrame:
     """Every document's measures, distances and verdict.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated`` of
     them in repeated five-word windows.  ``kept``: not so, and some language within
-    ``most_characters`` of its characters, if it has ``least_characters``, and one within
-    ``most_common`` of its common words, if it has ``least_common`` words.
+    ``most_characters`` of its characters, if it has ``least_characters``, and one near
+    its common words, if it has ``least_common`` words: within ``most_common`` times the
+    distance of a text without any, or within TELLING.
 
     A null text has no words.  Repeated rows come back repeated; a null language is no
     reference; without any reference only the base decides.
@@ -139,17 +151,20 @@ def judge(
     known = references(measured)
     measured = measured.withColumns({"characters": _shares(F.col("characters")), "common": _shares(F.col("common"))})
 
-    def nearest(name: str, at: int) -> Column:
-        far = [distance(F.col(name), F.array(*map(F.lit, r[at]))) for r in known]
-        return F.array_min(F.array(*far)) if far else F.lit(0.0)
+    def distances(name: str, at: int) -> Column:
+        return F.array(*[distance(F.col(name), F.array(*map(F.lit, r[at]))) for r in known] or [F.lit(0.0)])
 
+    limits = F.array(*[F.lit(max(TELLING, most_common * distance_without(r[1]))) for r in known] or [F.lit(0.0)])
+    near = F.exists(F.arrays_zip(F.col("common_distances").alias("far"), limits.alias("most")), lambda x: x["far"] <= x["most"])
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     likely = (
         (F.col("word_chars") < least_characters) | (F.col("character_distance") <= most_characters)
-    ) & ((F.col("n_words") < least_common) | (F.col("common_distance") <= most_common))
+    ) & ((F.col("n_words") < least_common) | near)
     return (
-        measured.withColumns({"character_distance": nearest("characters", 0), "common_distance": nearest("common", 1)})
+        measured.withColumn("character_distance", F.array_min(distances("characters", 0)))
+        .withColumn("common_distances", distances("common", 1))
+        .withColumn("common_distance", F.array_min("common_distances"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & likely)
-        .drop("lang", "characters", "common")
+        .drop("lang", "characters", "common", "common_distances")
     )

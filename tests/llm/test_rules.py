@@ -55,6 +55,18 @@ def test_symbols_between_words_are_rejected(spark):
     assert all(found[i].kept for i in range(40)) and not found[40].kept and not found[41].kept
 
 
+def test_texts_without_common_words_are_rejected(spark):
+    """The lists of invented words are made up for the test."""
+    rng = random.Random(8)
+    names = ["".join(rng.choices("aeinorst", k=6)) for _ in range(3000)]
+    plain = [" ".join(rng.choice(["the", "of", "and", "to", "in"]) if rng.random() < 0.2 else rng.choice(names) for _ in range(150)) for _ in range(60)]
+    lists = [" ".join(rng.choices(names, k=150)) for _ in range(4)]
+    found = {r.doc_id: r.kept for r in quality_rules.judge(table(spark, plain + lists)).collect()}
+    assert [i for i, kept in sorted(found.items()) if not kept] == [60, 61, 62, 63]
+    # In a language without these words nothing is told by them.
+    assert all(r.kept for r in quality_rules.judge(table(spark, lists)).collect())
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(4)
     names = [f"term{i}" for i in range(900)]
