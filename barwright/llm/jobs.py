@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.llm import (
+    decontamination,
     fingerprints,
     language_id,
     mixing,
@@ -20,9 +21,11 @@ from barwright.llm import (
     packing,
     pseudonyms,
     quality_rules,
+    search,
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 from barwright.llm.text import read
 
@@ -136,3 +139,42 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("own"), F.col("edited_own")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"),
     )
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, ten words or more in a row, and in which."""
+    found = decontamination.find_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), length=10)
+    hit = decontamination.words_hit()
+    return found.select(
+        "doc.doc_id",
+        "found.n_words",
+        hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), most=10)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finite embedding on its eight main components, whitened, and how far it lies from the mean.
+
+    Entries are first rounded down to 1/1024, as whole numbers, whose sums are exact.
+    """
+    rows = read(spark, tables_dir, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    # Spark may compute this before it drops infinite entries, which would overflow.
+    whole = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 1024), F.lit(100_000)))
+    rows = rows.select("vec_id", whole.alias("x"))
+    n, sums = whitening.dimension_sums(rows, "x")
+    apart = F.zip_with("x", F.array(*map(F.lit, sums)).cast("array<bigint>"), lambda x, s: (x * n - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    white, fit = whitening.whiten(rows.select("vec_id", deviation.try_cast("long").alias("deviation"), "x"), "x", 8, (n, sums))
+    explained = F.array(*map(F.lit, fit.explained)).cast("array<double>")
+    return white.select("vec_id", "deviation", F.posexplode("x").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"),
+    )
