@@ -6,7 +6,7 @@ included).  ``schema_of_variant`` then tells a JSON string from a number or
 null, which a string-typed ``from_json`` schema cannot.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -18,17 +18,22 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def single_object(text: Column) -> Column:
-    """The Variant of a text that is exactly one JSON object, white space around it aside; else NULL.
+def with_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds ``name``: the Variant of a text that is exactly one JSON object, white space around it aside; else NULL.
 
-    The parser ignores what follows a value.  Inside brackets it can't: the text
-    must then be the only element.
+    The parser ignores what follows a value.  The text is therefore parsed as the first
+    of two elements, the second being the text's own hash, which is missing or
+    displaced if the text closes the list itself.
+
+    The parse is generated as a row of its own: Spark repeats a projected expression in
+    every filter and column that uses it, but not a generated one.
     """
-    bare = strip(text)
-    parsed = F.when(
-        bare.startswith("{") & bare.endswith("}"), F.try_parse_json(F.concat(F.lit("["), bare, F.lit("]")))
-    )
-    return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+    bare = strip(F.col(text))
+    parsed = F.try_parse_json(F.concat(F.lit("["), bare, F.lit(","), F.xxhash64(bare).cast("string"), F.lit("]")))
+    is_object = bare.startswith("{") & bare.endswith("}")
+    listed = rows.select("*", F.explode(F.array(F.when(is_object, F.struct(parsed.alias("list"), F.xxhash64(bare).alias("hash"))))).alias(name))
+    whole = F.try_variant_get(F.col(f"{name}.list"), "$[1]", "bigint") == F.col(f"{name}.hash")
+    return listed.withColumn(name, F.when(whole, F.try_variant_get(F.col(f"{name}.list"), "$[0]", "variant")))
 
 
 def kind(v: Column) -> Column:
@@ -47,11 +52,6 @@ def is_number_kind(k: Column) -> Column:
     return k.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
-def is_missing(v: Column) -> Column:
-    """Absent or JSON null."""
-    return v.isNull() | (kind(v) == "VOID")
-
-
 # White space removed around numbers and dates: space, tab, LF, VT, FF, CR.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -65,11 +65,6 @@ def as_text(v: Column) -> Column:
     return F.when(kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def is_nan_text(v: Column) -> Column:
-    """A JSON string spelling NaN in any case."""
-    return F.coalesce(F.lower(strip(as_text(v))) == "nan", F.lit(False))
-
-
 def round4(x: Column) -> Column:
     """Round a double to 4 places on its exact binary value (100.00555 gives 100.0055).
 
@@ -117,28 +112,6 @@ def missing_or_nan(name: str) -> Column:
     return k.isNull() | (k == "VOID") | F.coalesce(F.upper(text) == "NAN", F.lit(False))
 
 
-def price(v: Column) -> Column:
-    """A JSON number, or a string holding a decimal number, as a 4-place double; else NULL."""
-    k = kind(v)
-    text = strip(as_text(v))
-    number = (
-        F.when(is_number_kind(k), F.try_variant_get(v, "$", "double"))
-        .when((k == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    )
-    return round4(number)
-
-
-def volume(v: Column) -> Column:
-    """A JSON integer, a truncated JSON fraction, or a string of sign and digits; else NULL."""
-    k = kind(v)
-    text = strip(as_text(v))
-    return (
-        F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
-        .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double").try_cast("bigint"))
-        .when((k == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-    )
-
-
 def iso_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` text that names a real date, as a DATE; else NULL."""
     return F.when(text.rlike(ISO_DATE_TEXT), F.call_function("try_to_date", text, F.lit("yyyy-MM-dd")))

@@ -18,10 +18,6 @@ from barwright.functions import parsing as P
 PRICE_FIELDS = schemas.PRICE_COLUMNS
 
 
-def _body(df: DataFrame) -> Column:
-    return P.single_object(F.col("body"))
-
-
 def with_status(responses: DataFrame) -> DataFrame:
     """Adds ``status`` ('error', 'empty' or 'ok'), ``message`` and the parsed ``entries``.
 
@@ -29,10 +25,11 @@ def with_status(responses: DataFrame) -> DataFrame:
     one JSON object, a body ``status`` of exactly 'error', or ``values`` that
     is present but not a list.  'empty': ``values`` absent, null or [].
     """
-    v = _body(responses)
+    v, values, entries = F.col("_object"), F.col("_values"), F.col("_entries")
     is_object = v.isNotNull()
-    values = P.field(v, "values")
-    entries = F.try_variant_get(v, "$.values", "array<variant>")
+    judged = P.with_object(responses, "body", "_object").select(
+        "*", P.field(v, "values").alias("_values"), F.try_variant_get(v, "$.values", "array<variant>").alias("_entries")
+    )
     body_error = F.coalesce(F.try_variant_get(v, "$.status", "string") == "error", F.lit(False))
     values_not_list = values.isNotNull() & ~F.is_variant_null(values) & entries.isNull()
     error = (
@@ -41,7 +38,7 @@ def with_status(responses: DataFrame) -> DataFrame:
     )
     status = F.when(error, "error").when(F.coalesce(F.size(entries), F.lit(0)) <= 0, "empty").otherwise("ok")
     message = F.when((status == "error") & is_object, P.as_text(P.field(v, "message")))
-    return responses.select("*", status.alias("status"), message.alias("message"), entries.alias("_entries"))
+    return judged.select(*responses.columns, status.alias("status"), message.alias("message"), "_entries")
 
 
 def payload_status(responses: DataFrame) -> DataFrame:
@@ -52,13 +49,14 @@ ENTRY_FIELDS = ["datetime", *PRICE_FIELDS, "volume"]
 TYPED_COLUMNS = ["trading_date", *PRICE_FIELDS, "volume", "verdict"]
 
 
-def explode_entries(ok_rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per ``values`` entry of ok responses, typed and judged.
+def explode_entries(ok_rows: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
+    """One row per ``values`` entry of ok responses, typed and judged; with ``outer`` also one for a response without entries.
 
     Entries are exploded first, so their parsing runs as generated code with
     shared subexpressions: each leaf is extracted once into its own columns.
     """
-    rows = ok_rows.select(*keep, F.posexplode("_entries").alias("_pos", "_e"))
+    explode = F.posexplode_outer if outer else F.posexplode
+    rows = ok_rows.select(*keep, explode("_entries").alias("_pos", "_e"))
     leaves = rows.select(
         *keep, (F.col("_pos") + 1).cast("int").alias("entry_no"),
         *[c for name in ENTRY_FIELDS for c in P.leaf_columns(F.col("_e"), name)],
@@ -170,11 +168,12 @@ def attempt_resolution(responses: DataFrame) -> DataFrame:
     Rows are tried in ``requested_at`` then ``response_id`` order; the first
     accepted-ok or empty response is final.  Without one the pair 'failed'.
     """
-    status = with_status(responses)
-    counts = verdict_counts(explode_entries(status.where(F.col("status") == "ok"), "response_id"))
-    rows = status.drop("_entries").join(counts.select("response_id", "accepted"), "response_id", "left").select(
+    entries = F.when(F.col("status") == "ok", F.col("_entries"))
+    response = ["run_id", "symbol", "response_id", "requested_at", "status"]
+    rows = explode_entries(with_status(responses).withColumn("_entries", entries), *response, outer=True)
+    rows = rows.groupBy(*response).agg(F.count_if(F.col("verdict") == "bad").alias("bad")).select(
         "run_id", "symbol", "response_id", "requested_at",
-        F.when((F.col("status") == "ok") & F.col("accepted"), "ok")
+        F.when((F.col("status") == "ok") & (F.col("bad") == 0), "ok")
         .when(F.col("status") == "empty", "empty").alias("success"),
     )
     order = Window.partitionBy("run_id", "symbol").orderBy("requested_at", "response_id")

@@ -21,7 +21,7 @@ from barwright.operators import indicators as ind
 from barwright.functions.parsing import round4
 from barwright.plans import pipeline
 from barwright.plans.workspace import Workspace
-from barwright.sources import landing, published
+from barwright.sources import landing, landing_index, published
 from barwright.sources.raw_store import RawTable
 from barwright.sources.tables import (
     read_ingest_runs, read_landed_lines, read_raw, read_universe, read_vendor_responses,
@@ -240,11 +240,12 @@ def landing_write_daily(spark: SparkSession, root: str, run_id: int | None = Non
     """Write the run's new daily objects (existing ones are kept) and read them back."""
     run_id = run_id if run_id is not None else next_landing_run(spark, root)
     ws = Workspace.at(spark, "landing_write_daily", store)
-    batch = batch_of(spark, root, run_id)
-    to_land = pipeline.new_daily_bars(batch, pipeline.landing_zone(read_landed_lines(spark, root), ws.path("landing"))).select(schemas.RAW_COLUMNS)
-    landing.write_daily_objects(to_land, ws.path("landing"))
-    written = landing.landing_read(landing.read_objects(spark, ws.path("landing")))
-    return written.where(F.col("kind") == "daily").select("object_path", *schemas.RAW_COLUMNS)
+    zone = landing.LandingZone(read_landed_lines(spark, root), ws.path("landing"))
+    # Captured before the write, after which none of these objects is new.
+    to_land = zone.without_object(batch_of(spark, root, run_id)).checkpoint()
+    version = landing.write_daily_objects(to_land, zone.root)
+    entries = landing_index.entered(spark, zone.root).where(F.col("version") == version)
+    return landing.landing_read(landing.read_daily_objects(spark, zone.root, entries)).select("object_path", *schemas.RAW_COLUMNS)
 
 
 def landing_write_history(spark: SparkSession, root: str, run_id: int | None = None, store: str | None = None) -> DataFrame:

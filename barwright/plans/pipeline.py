@@ -31,19 +31,7 @@ def restrict(batch: DataFrame, symbols: list[str] | None) -> DataFrame:
     return batch if symbols is None else batch.where(F.col("symbol").isin(list(symbols)))
 
 
-def new_daily_bars(batch: DataFrame, zone: DataFrame) -> DataFrame:
-    """Batch bars whose daily object is not in the landing zone yet (first write wins)."""
-    present = zone.select("object_path").distinct()
-    return batch.withColumn("object_path", daily_object_path()).join(present, "object_path", "left_anti")
-
-
-def landing_zone(landed_lines: DataFrame, landing_root: str) -> DataFrame:
-    """Lines already landed plus the objects this package wrote under ``landing_root``."""
-    written = landing.read_objects(landed_lines.sparkSession, landing_root)
-    return landed_lines.select(schemas.LANDED_LINES.fieldNames()).unionByName(written)
-
-
-def incremental_rows(batch: DataFrame, zone: DataFrame, raw: DataFrame) -> DataFrame:
+def incremental_rows(batch: DataFrame, zone: landing.LandingZone, raw: DataFrame) -> DataFrame:
     """What an incremental run appends, computed against the current zone and raw table.
 
     Each batch key is loaded from its daily object's lines (so an object landed
@@ -51,11 +39,9 @@ def incremental_rows(batch: DataFrame, zone: DataFrame, raw: DataFrame) -> DataF
     a symbol with any invalid or incomplete line to load appends nothing.
     """
     keys = batch.select(schemas.KEY).distinct().withColumn("object_path", daily_object_path())
-    fresh = loads.incremental_new_rows(keys, raw)
-    lines = landing.landing_read(zone.join(fresh.select("object_path"), "object_path", "left_semi"))
+    fresh = loads.incremental_new_rows(keys, raw).checkpoint()
+    lines = landing.landing_read(zone.lines(fresh))
     rows = fresh.select("object_path", F.col("symbol").alias("_key_symbol")).join(lines, "object_path", "inner")
-    # Counted in an aggregate: a filter on the line checks would be pushed
-    # below the join and re-run the parse over the whole landing zone.
     offending = F.count_if(~F.col("valid") | landing.missing_required(rows)).alias("_offending")
     poisoned = rows.groupBy("_key_symbol").agg(offending).where(F.col("_offending") > 0).select("_key_symbol")
     return rows.join(poisoned, "_key_symbol", "left_anti").select(schemas.RAW_COLUMNS)
@@ -69,10 +55,8 @@ def run_incremental(batch: DataFrame, landed_lines: DataFrame, raw: RawTable, la
     and it must not change while the run's tables do.
     """
     batch = restrict(batch, symbols).checkpoint()
-    zone = landing_zone(landed_lines, landing_root)
-    to_land = new_daily_bars(batch, zone).select(schemas.RAW_COLUMNS)
-    landing.write_daily_objects(to_land, landing_root)
-    zone = landing_zone(landed_lines, landing_root)
+    zone = landing.LandingZone(landed_lines, landing_root)
+    landing.write_daily_objects(zone.without_object(batch).checkpoint(), landing_root)
     before = raw.read()
     appended = incremental_rows(batch, zone, before).checkpoint()
     before = before.groupBy("symbol").agg(F.count("*").alias("before")).join(

@@ -1,9 +1,10 @@
 """The NDJSON landing zone: typed reading of landed lines, and object writes.
 
 On disk an object ``ticker=SYM/dt=YYYY-MM-DD.json`` is the Spark output folder
-``ticker=SYM/dt=YYYY-MM-DD/`` and ``ticker=SYM/full_history.json`` is
-``history/ticker=SYM/``.  Lines hold the eight bar fields; ``ticker`` and
-``dt`` are written as partition folders from copies of the symbol and date.
+``daily/VERSION/dt=YYYY-MM-DD/ticker=SYM/``, entered in the index of objects, and
+``ticker=SYM/full_history.json`` is ``history/ticker=SYM/``.  Lines hold the eight
+bar fields; ``ticker`` and ``dt`` are written as partition folders from copies of
+the symbol and date.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from barwright import schemas
 from barwright.functions import parsing as P
+from barwright.functions.keys import daily_object_path
 from barwright.session import path_exists
+from barwright.sources import landing_index
 
-DAILY_PATH = r"^ticker=([^/]+)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
-HISTORY_PATH = r"^ticker=([^/]+)/full_history\.json$"
+# A symbol may hold slashes, as currency pairs do.
+DAILY_PATH = r"^ticker=(.+)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
+HISTORY_PATH = r"^ticker=(.+)/full_history\.json$"
 
 LANDING_READ_COLUMNS = [
     "object_path", "line_no", "kind", "path_symbol", "path_date", "valid", *schemas.RAW_COLUMNS,
@@ -27,16 +31,6 @@ def path_kind(path: Column) -> Column:
     return F.when(path.rlike(DAILY_PATH), "daily").when(path.rlike(HISTORY_PATH), "history").otherwise("other")
 
 
-def _optional(v: Column, ok: Column) -> Column:
-    """True when the field is absent, JSON null, or satisfies ``ok``."""
-    return P.is_missing(v) | F.coalesce(ok, F.lit(False))
-
-
-def _finite_number(v: Column) -> Column:
-    x = F.try_variant_get(v, "$", "double")
-    return P.is_number_kind(P.kind(v)) & ~F.isnan(x) & (F.abs(x) != float("inf"))
-
-
 def landing_read(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type every non-empty landed line and flag it valid or not.
 
@@ -45,37 +39,36 @@ def landing_read(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     integer, each possibly null or absent.  Invalid lines keep NULL fields.
     ``keep`` names input columns to pass through.
     """
-    text = P.strip(F.col("line"))
-    v = P.single_object(F.col("line"))
-    f = {name: P.field(v, name) for name in schemas.RAW_COLUMNS}
-    date_text = P.as_text(f["trading_date"])
-    checks = [
-        v.isNotNull(),
-        _optional(f["symbol"], P.kind(f["symbol"]) == "STRING"),
-        _optional(f["sector"], P.kind(f["sector"]) == "STRING"),
-        _optional(f["trading_date"], P.iso_date(date_text).isNotNull()),
-        _optional(f["volume"], P.kind(f["volume"]).isin(*P.INTEGER_KINDS)),
-        *[_optional(f[c], _finite_number(f[c])) for c in schemas.PRICE_COLUMNS],
-    ]
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & c
+    parsed = P.with_object(lines.where(F.length(P.strip(F.col("line"))) > 0), "line", "_object")
+    leaves = parsed.select(
+        "object_path", "line_no", *keep, F.col("_object").isNotNull().alias("_is_object"),
+        *[c for name in schemas.RAW_COLUMNS for c in P.leaf_columns(F.col("_object"), name)],
+    )
+    v = {name: F.col(f"{name}_v") for name in schemas.RAW_COLUMNS}
+    k = {name: F.col(f"{name}_k") for name in schemas.RAW_COLUMNS}
+    values = leaves.select(
+        "object_path", "line_no", *keep, "_is_object", *k.values(),
+        *[F.when(k[c] == "STRING", F.try_variant_get(v[c], "$", "string")).alias(c) for c in ("symbol", "sector")],
+        P.iso_date(F.when(k["trading_date"] == "STRING", F.try_variant_get(v["trading_date"], "$", "string"))).alias("trading_date"),
+        *[F.when(P.is_number_kind(k[c]), F.try_variant_get(v[c], "$", "double")).alias(c) for c in schemas.PRICE_COLUMNS],
+        F.when(k["volume"].isin(*P.INTEGER_KINDS), F.try_variant_get(v["volume"], "$", "bigint")).alias("volume"),
+    )
+    valid = F.col("_is_object")
+    for name in schemas.RAW_COLUMNS:
+        fine = F.col(name).isNotNull()
+        if name in schemas.PRICE_COLUMNS:
+            fine = fine & ~F.isnan(name) & (F.abs(name) != float("inf"))
+        valid = valid & (k[name].isNull() | (k[name] == "VOID") | fine)
     path = F.col("object_path")
     kind = path_kind(path)
-    values = {
-        "symbol": P.as_text(f["symbol"]),
-        "trading_date": P.iso_date(date_text),
-        **{c: F.try_variant_get(f[c], "$", "double") for c in schemas.PRICE_COLUMNS},
-        "volume": F.try_variant_get(f["volume"], "$", "bigint"),
-        "sector": P.as_text(f["sector"]),
-    }
-    return lines.where(F.length(text) > 0).select(
+    # Generated for the same reason as the parse: callers filter by it.
+    judged = values.select("*", F.explode(F.array(F.coalesce(valid, F.lit(False)))).alias("valid"))
+    return judged.select(
         "object_path", "line_no", *keep, kind.alias("kind"),
         F.when(kind == "daily", F.regexp_extract(path, DAILY_PATH, 1))
         .when(kind == "history", F.regexp_extract(path, HISTORY_PATH, 1)).alias("path_symbol"),
         F.when(kind == "daily", P.iso_date(F.regexp_extract(path, DAILY_PATH, 2))).alias("path_date"),
-        valid.alias("valid"),
-        *[F.when(valid, values[c]).alias(c) for c in schemas.RAW_COLUMNS],
+        "valid", *[F.when(F.col("valid"), F.col(c)).alias(c) for c in schemas.RAW_COLUMNS],
     )
 
 
@@ -107,17 +100,22 @@ def bar_lines(bars: DataFrame) -> DataFrame:
     )
 
 
-def write_daily_objects(bars: DataFrame, root: str) -> None:
-    """Append one object per (symbol, date) under ``root``; one task writes each object."""
+def write_daily_objects(bars: DataFrame, root: str) -> str:
+    """Write one object per (symbol, date) of ``bars`` under ``root`` and return their version.
+
+    One task writes each object.  ``bars`` is read twice and must not change in between.
+    """
+    version = landing_index.new_version()
     (
-        bars.select(*schemas.RAW_COLUMNS, F.col("symbol").alias("ticker"),
-                    F.date_format("trading_date", "yyyy-MM-dd").alias("dt"))
-        .repartition("ticker", "dt")
-        .sortWithinPartitions("ticker", "dt")
-        .write.mode("append").partitionBy("ticker", "dt")
+        bars.select(*schemas.RAW_COLUMNS, F.date_format("trading_date", "yyyy-MM-dd").alias("dt"), F.col("symbol").alias("ticker"))
+        .repartition("dt", "ticker")
+        .sortWithinPartitions("dt", "ticker")
+        .write.partitionBy("dt", "ticker")
         .option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8")
-        .json(f"{root}/daily")
+        .json(f"{root}/daily/{version}")
     )
+    landing_index.enter(bars, root, version)
+    return version
 
 
 def write_history_objects(bars: DataFrame, root: str) -> None:
@@ -146,33 +144,77 @@ def _folder_value(name: Column) -> Column:
     return name
 
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The zone under ``root`` as landed lines: object_path, line_no, line, written_at.
+def _object_lines(spark: SparkSession, folders: list[str], pattern: str, *names: str) -> DataFrame:
+    """The lines of all objects in ``folders``, with the parts of their folder's name as ``names``.
 
     Each object file is read whole, so line numbers are exact positions.
     """
-    frames = []
-    for sub, pattern, form in (
-        ("daily", r"ticker=([^/]+)/dt=([0-9-]+)/[^/]+$", "ticker=%s/dt=%s.json"),
-        ("history", r"ticker=([^/]+)/[^/]+$", "ticker=%s/full_history.json"),
-    ):
-        if not path_exists(spark, f"{root}/{sub}"):
-            continue
-        files = spark.read.text(f"{root}/{sub}", wholetext=True, recursiveFileLookup=True, pathGlobFilter="part-*")
-        names = [_folder_value(F.regexp_extract("_metadata.file_path", pattern, i + 1)) for i in range(form.count("%s"))]
-        frames.append(
-            files.select(
-                F.format_string(form, *names).alias("object_path"),
-                F.col("_metadata.file_modification_time").alias("written_at"),
-                F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
-            ).select("object_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "written_at")
-        )
-    if not frames:
+    files = spark.read.text(folders, wholetext=True, recursiveFileLookup=True, pathGlobFilter="part-*")
+    return files.select(
+        *[_folder_value(F.regexp_extract("_metadata.file_path", pattern, i + 1)).alias(n) for i, n in enumerate(names)],
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
+    ).withColumn("line_no", (F.col("pos") + 1).cast("int"))
+
+
+def read_daily_objects(spark: SparkSession, root: str, entries: DataFrame | None = None) -> DataFrame:
+    """The lines of written daily objects: those of ``entries`` of the index, or all.
+
+    Of ``entries`` only the folders of their dates are listed and read.
+    """
+    if entries is None:
+        entries = landing_index.entered(spark, root)
+        folders = [f"{root}/daily"] if path_exists(spark, f"{root}/daily") else []
+    else:
+        folders = [f"{root}/daily/{r.version}/dt={r.dt}" for r in entries.select("version", "dt").distinct().collect()]
+    if not folders:
         return spark.createDataFrame([], schemas.LANDED_LINES)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    lines = _object_lines(spark, folders, r"/([^/]+)/dt=([0-9-]+)/ticker=([^/]+)/[^/]+$", "version", "dt", "ticker")
+    lines = lines.withColumn("object_path", F.format_string("ticker=%s/dt=%s.json", "ticker", "dt"))
+    return lines.join(entries.select("object_path", "version"), ["object_path", "version"], "left_semi").select(
+        schemas.LANDED_LINES.fieldNames()
+    )
+
+
+def read_objects(spark: SparkSession, root: str) -> DataFrame:
+    """All objects written under ``root``, daily and history, as landed lines."""
+    daily = read_daily_objects(spark, root)
+    if not path_exists(spark, f"{root}/history"):
+        return daily
+    history = _object_lines(spark, [f"{root}/history"], r"ticker=([^/]+)/[^/]+$", "ticker")
+    history = history.withColumn("object_path", F.format_string("ticker=%s/full_history.json", "ticker"))
+    return daily.unionByName(history.select(schemas.LANDED_LINES.fieldNames()))
+
+
+class LandingZone:
+    """The daily objects of a table of landed lines, and those that this package writes under ``root``."""
+
+    def __init__(self, landed_lines: DataFrame, root: str):
+        self.spark = landed_lines.sparkSession
+        self.landed = landed_lines.select(schemas.LANDED_LINES.fieldNames())
+        self.root = root
+
+    def without_object(self, bars: DataFrame) -> DataFrame:
+        """The bars whose symbol and date have no daily object yet, from the objects' keys alone."""
+        first, last = bars.agg(F.min("trading_date"), F.max("trading_date")).first()
+        written = landing_index.entered(self.spark, self.root, first, last).select("object_path")
+        present = self.landed.select("object_path").distinct().union(written)
+        return bars.withColumn("object_path", daily_object_path()).join(present, "object_path", "left_anti").select(bars.columns)
+
+    def lines(self, keys: DataFrame) -> DataFrame:
+        """The lines of the objects of ``keys`` (symbol, trading_date); the first write of an object counts.
+
+        Text is only read if one of the objects is there.
+        """
+        paths = keys.select("trading_date", daily_object_path().alias("object_path")).distinct()
+        first, last = paths.agg(F.min("trading_date"), F.max("trading_date")).first()
+        landed = paths.join(self.landed.select("object_path"), "object_path", "left_semi").select("object_path")
+        entries = landing_index.entered(self.spark, self.root, first, last).join(paths, "object_path", "left_semi")
+        lines = read_daily_objects(self.spark, self.root, entries)
+        if landed.limit(1).count() == 0:
+            return lines
+        lines = lines.join(landed, "object_path", "left_anti")
+        return self.landed.join(landed, "object_path", "left_semi").select(self.landed.columns).unionByName(lines)
 
 
 

@@ -8,12 +8,13 @@ from barwright.operators import indicators, payload
 from barwright.plans import ingestion, pipeline, publishing
 from barwright.sources import landing, published, raw_store
 from barwright.sources.raw_store import RawTable
+from barwright.sources.tables import read_landed_lines, read_vendor_responses
 from barwright.streaming import arrivals_stream, fact_stream, landing_stream
 from barwright.plans.workspace import Workspace
 from barwright.streaming.epochs import stream_files, stream_table
 from helpers import day, raw_rows, series_rows
 
-SYMBOLS = ["A B", "A:B", "ÄB", "A%B", "OK", "^GSPC", "A=F", "A+B", "1E5"]
+SYMBOLS = ["A B", "A:B", "ÄB", "A%B", "OK", "^GSPC", "A=F", "A+B", "1E5", "EUR/USD"]
 
 
 def empty_zone(spark):
@@ -25,7 +26,7 @@ def test_every_spelling_of_a_symbol_is_loaded_once(spark, tmp_path):
     raw = RawTable(spark, str(tmp_path / "raw"))
     first = pipeline.run_incremental(batch, empty_zone(spark), raw, str(tmp_path / "landing"))
     assert sorted(r.symbol for r in first.appended.collect()) == sorted(SYMBOLS * 2)
-    assert {(r.loaded, r.total_after) for r in first.report.collect()} == {(2, 2)} and first.result.rows == 18
+    assert {(r.loaded, r.total_after) for r in first.report.collect()} == {(2, 2)} and first.result.rows == 2 * len(SYMBOLS)
     again = pipeline.run_incremental(batch, empty_zone(spark), raw, str(tmp_path / "landing"))
     assert again.appended.count() == 0
     assert {(r.skipped, r.loaded, r.total_after) for r in again.report.collect()} == {(2, 0, 2)}
@@ -37,6 +38,41 @@ def test_a_second_run_on_one_store_appends_nothing(spark, sf001, tmp_path):
     assert ingestion.ingest_incremental(spark, sf001, store=store).count() == 0
 
 
+def test_a_run_reads_only_the_objects_of_its_own_dates(spark, tmp_path):
+    root, raw = str(tmp_path / "landing"), RawTable(spark, str(tmp_path / "raw"))
+    bars = raw_rows(spark, series_rows("A/B", [1.0, 2.0, 3.0]))
+    for n in range(3):
+        pipeline.run_incremental(bars.where(F.col("trading_date") == F.lit(day(n))), empty_zone(spark), raw, root)
+    zone = landing.LandingZone(empty_zone(spark), root)
+    second = zone.lines(bars.where(F.col("close") == 2.0))
+    assert [r.object_path for r in second.collect()] == [f"ticker=A/B/dt={day(1)}.json"]
+    texts = [f for f in second.inputFiles() if "/daily/" in f]
+    assert texts and all(f"dt={day(1)}" in f for f in texts)
+    assert zone.without_object(bars).count() == 0
+
+
+def test_objects_of_a_write_that_failed_do_not_exist(spark, tmp_path, monkeypatch):
+    root, bars = str(tmp_path / "landing"), raw_rows(spark, series_rows("A", [1.0, 2.0]))
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(landing.landing_index, "enter", stopped)
+        landing.write_daily_objects(bars, root)
+    assert landing.read_objects(spark, root).count() == 0
+    raw = RawTable(spark, str(tmp_path / "raw"))
+    assert pipeline.run_incremental(bars, empty_zone(spark), raw, root).appended.count() == 2
+
+
+def test_the_first_write_of_an_object_counts(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    for close in (1.0, 9.0):
+        landing.write_daily_objects(raw_rows(spark, series_rows("A", [close])), root)
+    read = landing.landing_read(landing.read_objects(spark, root))
+    assert [r.close for r in read.collect()] == [1.0]
+
+
 def test_only_missing_fields_are_a_refused_load(spark, tmp_path):
     bars = raw_rows(spark, series_rows("A", [1.0]))
     refused = raw_store.append_raw(raw_rows(spark, series_rows("A", [1.0], sector=None)), str(tmp_path / "raw"))
@@ -78,6 +114,7 @@ def test_an_object_split_over_batches_is_judged_whole(spark, tmp_path):
     "body, status",
     [
         ('{"values": [{"close": "1"}]}', "ok"), (' \n{"values": [{"close": "1"}]}\n', "ok"), ('{"values": []}', "empty"),
+        ('{"values": [1]}],[{"a": 1}', "error"), ('{"values": [1]},1],[{"a": 1}', "error"),
         ('{"values": [1]}<html>', "error"), ('{"values": [1]}{"values": [1]}', "error"), ('{"a": 1},{"a": 1}', "error"),
         ("[1]", "error"), ("", "error"), (None, "error"),
     ],
@@ -117,3 +154,13 @@ def test_arrivals_are_counted_once_in_any_order(spark, tmp_path):
         days = arrivals_stream.start_arrivals(stream, universe, Workspace(str(tmp_path / "ws"))).collect()
         found.append([(str(r[0]), r[1], r[2], r[3].hour, r[4].hour) for r in days])
     assert found == [[("2024-01-02", 2, 2, 1, 3)]] * 2
+
+
+def test_bodies_and_lines_are_parsed_once(spark, sf001):
+    for frame, parses in (
+        (payload.payload_decode(read_vendor_responses(spark, sf001)), 1),
+        (payload.attempt_resolution(read_vendor_responses(spark, sf001)), 1),
+        (landing.enforce_required(landing.landing_read(read_landed_lines(spark, sf001))), 1),
+        (landing.landing_read(read_landed_lines(spark, sf001)).where("valid and kind = 'daily' and close > 1"), 1),
+    ):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == parses
