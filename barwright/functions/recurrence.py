@@ -29,6 +29,14 @@ def smooth(x: np.ndarray, alpha: float) -> np.ndarray:
     return pd.Series(x, dtype="float64").ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
 
+def resumed(x: np.ndarray, alpha: float, last: float | None, nulls: int) -> np.ndarray:
+    """``smooth`` of a series whose earlier part ended with the value ``last`` and then ``nulls`` NULLs."""
+    if last is None:
+        return smooth(x, alpha)
+    before = np.concatenate([[last], np.full(nulls, np.nan)])
+    return smooth(np.concatenate([before, x]), alpha)[len(before) :]
+
+
 def gain_loss(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split returns into gain ``max(r, 0)`` and loss ``max(-r, 0)``, NULL kept NULL."""
     r = np.asarray(returns, dtype="float64")
@@ -58,22 +66,63 @@ def _column(table: pa.Table, name: str) -> np.ndarray:
     return table.column(name).to_numpy(zero_copy_only=False).astype("float64")
 
 
+TAIL = pa.list_(pa.struct([("trading_date", pa.date32()), ("close", pa.float64())]))
+RESUME = pa.struct([
+    ("rows", pa.int64()), ("tail", TAIL), ("ema_20", pa.float64()), ("ema_50", pa.float64()),
+    ("avg_gain", pa.float64()), ("avg_loss", pa.float64()), ("close_nulls", pa.int64()), ("return_nulls", pa.int64()),
+])
+#: Rows before a new one that the longest window needs, and one more for their first return.
+TAIL_ROWS = 50
+
+
+def _nulls_since(x: np.ndarray, before: int) -> int:
+    """NULLs at the end of a series, ``before`` of them before ``x`` if ``x`` holds nothing else."""
+    known = np.flatnonzero(~np.isnan(x))
+    return int(len(x) - 1 - known[-1]) if len(known) else before + len(x)
+
+
+def _recursive(table: pa.Table, state: dict | None) -> tuple[pa.Table, dict]:
+    """One symbol's rows in date order with ema_20, ema_50, rsi_14, and the state after the last."""
+    state = state or dict.fromkeys(RESUME.names) | {"tail": [], "close_nulls": 0, "return_nulls": 0}
+    out = table = table.sort_by([("trading_date", "ascending")])
+    n = table.column("ticker_row_num").to_numpy(zero_copy_only=False)
+    close, returns = _column(table, "close"), _column(table, "daily_return")
+    smoothed = {}
+    for span in EMA_SPANS:
+        smoothed[f"ema_{span}"] = resumed(close, 2.0 / (span + 1), state[f"ema_{span}"], state["close_nulls"])
+        out = out.append_column(f"ema_{span}", _nullable(masked(smoothed[f"ema_{span}"], n, span)))
+    for name, part in zip(("avg_gain", "avg_loss"), gain_loss(returns)):
+        smoothed[name] = resumed(part, 1.0 / RSI_WINDOW, state[name], state["return_nulls"])
+    value = rsi(smoothed["avg_gain"], smoothed["avg_loss"])
+    out = out.append_column(f"rsi_{RSI_WINDOW}", _nullable(masked(value, n, RSI_WINDOW)))
+    after = {name: None if np.isnan(values[-1]) else float(values[-1]) for name, values in smoothed.items()}
+    tail = state["tail"] + table.select(["trading_date", "close"]).slice(max(0, len(table) - TAIL_ROWS)).to_pylist()
+    after |= {"rows": int(n[-1]), "tail": tail[-TAIL_ROWS:]}
+    after |= {"close_nulls": _nulls_since(close, state["close_nulls"]), "return_nulls": _nulls_since(returns, state["return_nulls"])}
+    return out, after
+
+
 def recursive_columns(table: pa.Table) -> pa.Table:
     """One symbol's rows in, the same rows in date order plus ema_20, ema_50, rsi_14.
 
     Needs ``trading_date``, ``ticker_row_num``, ``close`` and ``daily_return``;
     every other column passes through unchanged, exactly as Arrow carried it.
     """
-    table = table.sort_by([("trading_date", "ascending")])
-    n = table.column("ticker_row_num").to_numpy(zero_copy_only=False)
-    close = _column(table, "close")
-    out = table
-    for span in EMA_SPANS:
-        ema = masked(smooth(close, 2.0 / (span + 1)), n, span)
-        out = out.append_column(f"ema_{span}", _nullable(ema))
-    gain, loss = gain_loss(_column(table, "daily_return"))
-    value = rsi(smooth(gain, 1.0 / RSI_WINDOW), smooth(loss, 1.0 / RSI_WINDOW))
-    return out.append_column(f"rsi_{RSI_WINDOW}", _nullable(masked(value, n, RSI_WINDOW)))
+    return _recursive(table, None)[0]
+
+
+def _with_state(out: pa.Table, after: dict) -> pa.Table:
+    return out.append_column("resume", pa.array([None] * (len(out) - 1) + [after], RESUME))
+
+
+def resumable_columns(table: pa.Table) -> pa.Table:
+    """``recursive_columns`` plus ``resume``: on the last row, the state after it."""
+    return _with_state(*_recursive(table, None))
+
+
+def continued_columns(table: pa.Table, states: pa.Table) -> pa.Table:
+    """``resumable_columns`` of later rows; ``states`` holds the state after the earlier ones."""
+    return _with_state(*_recursive(table, states.column("resume")[0].as_py()))
 
 
 def wilder_columns(table: pa.Table) -> pa.Table:

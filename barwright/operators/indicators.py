@@ -78,6 +78,9 @@ def _plus_doubles(schema: StructType, names) -> StructType:
     return StructType(list(schema.fields) + [StructField(n, DoubleType(), True) for n in names])
 
 
+RECURSIVE_VALUES = ["ema_20", "ema_50", "rsi_14"]
+
+
 def with_recursive_indicators(series: DataFrame) -> DataFrame:
     """Adds masked ``ema_20``, ``ema_50`` and ``rsi_14`` to each row.
 
@@ -87,7 +90,7 @@ def with_recursive_indicators(series: DataFrame) -> DataFrame:
     ``symbol``, ``trading_date``, ``ticker_row_num``, ``close`` and
     ``daily_return``.
     """
-    out_schema = _plus_doubles(series.schema, ["ema_20", "ema_50", "rsi_14"])
+    out_schema = _plus_doubles(series.schema, RECURSIVE_VALUES)
     return series.groupBy("symbol").applyInArrow(recurrence.recursive_columns, out_schema)
 
 
@@ -141,6 +144,34 @@ def indicator_fact(raw: DataFrame) -> DataFrame:
     return with_recursive_indicators(series).select(schemas.FACT_COLUMNS)
 
 
+def resumable_fact(raw: DataFrame) -> DataFrame:
+    """``indicator_fact`` plus ``resume``, set on each symbol's last row: where its series stands after it."""
+    series = with_window_indicators(with_returns(dedup_bars(raw)))
+    schema = StructType([*_plus_doubles(series.schema, RECURSIVE_VALUES), StructField("resume", schemas.RESUME)])
+    return series.groupBy("symbol").applyInArrow(recurrence.resumable_columns, schema).select(schemas.RESUMABLE_FACT.fieldNames())
+
+
+def extended_fact(bars: DataFrame, states: DataFrame) -> DataFrame:
+    """The rows that ``resumable_fact`` gives for new bars, from each symbol's state instead of its history.
+
+    ``bars``: one per symbol and date, all later than the symbol's rows so far.
+    ``states``: (symbol, resume), one per symbol.  The last rows in the state go
+    through the same windows as new ones, so that the results are equal to the last bit.
+    """
+    tails = states.select(
+        "symbol", (F.col("resume.rows") - F.size("resume.tail")).alias("_before"), F.inline("resume.tail")
+    )
+    rows = bars.withColumn("_before", F.lit(None).cast("long")).unionByName(tails.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    before = F.coalesce(F.max("_before").over(Window.partitionBy("symbol")), F.lit(0))
+    series = with_returns(rows).withColumn("ticker_row_num", F.col("ticker_row_num") + before)
+    series = with_window_indicators(series).where(F.col("_known").isNull()).drop("_known", "_before")
+    schema = StructType([*_plus_doubles(series.schema, RECURSIVE_VALUES), StructField("resume", schemas.RESUME)])
+    touched = states.join(bars.select("symbol").distinct(), "symbol", "left_semi").select(F.col("symbol").alias("of"), "resume")
+    return series.groupBy("symbol").cogroup(touched.groupBy("of")).applyInArrow(recurrence.continued_columns, schema).select(
+        schemas.RESUMABLE_FACT.fieldNames()
+    )
+
+
 def fact_join(returns: DataFrame, window_layer: DataFrame, recursive: DataFrame) -> DataFrame:
     """Left-join returns to the window and recursive indicator relations on the key.
 

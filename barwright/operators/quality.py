@@ -7,8 +7,6 @@ checks are partial-aggregated on their key before the shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,36 +37,38 @@ def check_unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def _report_row(relation: str, test: str, columns: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(relation).alias("relation"), F.lit(test).alias("test"), F.lit(columns).alias("columns"),
-        F.col("failures").cast("long").alias("failures"), (F.col("failures") == 0).alias("passed"),
-    )
-
-
 def quality_report(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """The seven data tests on staged bars and the fact, one row per test.
 
     ``not_null`` failures count NULL rows; ``unique`` counts distinct non-null
     values seen more than once; ``unique_combination`` counts distinct
     combinations seen more than once.
+
+    Both relations are read once.  Rows are first counted by what must be unique,
+    and these counts hold all that the tests need.
     """
-    staged_nulls = staged.agg(
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in ("ohlcv_id", "symbol", "trading_date")]
+    tests = {
+        ("staged_bars", "not_null", "ohlcv_id"): F.sum(F.when(F.col("is_staged") & F.col("id").isNull(), F.col("rows"))),
+        ("staged_bars", "unique", "ohlcv_id"): F.count_if(F.col("is_staged") & F.col("id").isNotNull() & (F.col("rows") > 1)),
+        ("staged_bars", "not_null", "symbol"): F.sum(F.when(F.col("is_staged"), F.col("no_symbol"))),
+        ("staged_bars", "not_null", "trading_date"): F.sum(F.when(F.col("is_staged"), F.col("no_date"))),
+        ("fact", "not_null", "symbol"): F.sum(F.when(~F.col("is_staged"), F.col("no_symbol"))),
+        ("fact", "not_null", "trading_date"): F.sum(F.when(~F.col("is_staged"), F.col("no_date"))),
+        ("fact", "unique_combination", "symbol,trading_date"): F.count_if(~F.col("is_staged") & (F.col("rows") > 1)),
+    }
+    no_key = [F.lit(None).cast(schemas.FACT[c].dataType) for c in schemas.KEY]
+    rows = staged.select(F.lit(True).alias("is_staged"), F.col("ohlcv_id").alias("id"), *no_key, *schemas.KEY).toDF(
+        "is_staged", "id", "key_symbol", "key_date", *schemas.KEY
+    ).union(fact.select(F.lit(False), F.lit(None).cast("string"), *schemas.KEY, *schemas.KEY))
+    counted = rows.groupBy("is_staged", "id", "key_symbol", "key_date").agg(
+        F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(n) for c, n in zip(schemas.KEY, ("no_symbol", "no_date"))]
     )
-    fact_nulls = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in ("symbol", "trading_date")])
-    dup_ids = check_unique(staged, "ohlcv_id").agg(F.count("*").alias("failures"))
-    dup_keys = check_unique_combination(fact, schemas.KEY).agg(F.count("*").alias("failures"))
-    rows = [
-        _report_row("staged_bars", "not_null", "ohlcv_id", staged_nulls.select(F.col("ohlcv_id").alias("failures"))),
-        _report_row("staged_bars", "unique", "ohlcv_id", dup_ids),
-        _report_row("staged_bars", "not_null", "symbol", staged_nulls.select(F.col("symbol").alias("failures"))),
-        _report_row("staged_bars", "not_null", "trading_date", staged_nulls.select(F.col("trading_date").alias("failures"))),
-        _report_row("fact", "not_null", "symbol", fact_nulls.select(F.col("symbol").alias("failures"))),
-        _report_row("fact", "not_null", "trading_date", fact_nulls.select(F.col("trading_date").alias("failures"))),
-        _report_row("fact", "unique_combination", "symbol,trading_date", dup_keys),
-    ]
-    return reduce(DataFrame.unionByName, rows)
+    found = counted.agg(*[F.coalesce(n, F.lit(0)).alias(str(i)) for i, n in enumerate(tests.values())])
+    report = F.inline(F.array(*[
+        F.struct(*[F.lit(x).alias(c) for c, x in zip(("relation", "test", "columns"), test)], F.col(str(i)).cast("long").alias("failures"))
+        for i, test in enumerate(tests)
+    ]))
+    return found.select(report).withColumn("passed", F.col("failures") == 0)
 
 
 def table_stats(raw: DataFrame) -> DataFrame:

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from barwright import schemas
 from barwright.functions.keys import daily_object_path, history_object_path
 from barwright.operators import loads, payload, runs
-from barwright.operators import indicators as ind
 from barwright.functions.parsing import round4
-from barwright.plans import pipeline
+from barwright.plans import pipeline, publishing
 from barwright.plans.workspace import Workspace
 from barwright.sources import landing, landing_index, published
 from barwright.sources.raw_store import RawTable
@@ -300,15 +299,14 @@ def backfill_fill_gaps(spark: SparkSession, root: str, run_id: int | None = None
 
 
 def fact_refresh_touched(spark: SparkSession, root: str, run_id: int | None = None, store: str | None = None) -> DataFrame:
-    """After an incremental run, recompute and republish the fact of the symbols it touched."""
+    """After an incremental run, bring the published fact up to date and return the symbols that the run touched."""
     run_id = run_id if run_id is not None else next_raw_run(spark, root)
     ws = Workspace.at(spark, "fact_refresh_touched", store)
     raw = RawTable(spark, ws.path("raw_appended"), read_raw(spark, root))
     outcome = pipeline.run_incremental(batch_of(spark, root, run_id), read_landed_lines(spark, root), raw, ws.path("landing"))
+    version = publishing.refresh_fact(outcome.appended, raw.read(), ws.path("fact"))
     touched = outcome.appended.select("symbol").distinct()
-    refreshed = ind.indicator_fact(raw.read().join(touched, "symbol", "left_semi")).checkpoint()
-    published.replace_fact_symbols(refreshed, ws.path("fact"), ws.path("fact_staging"))
-    return refreshed
+    return published.read_version(spark, version).join(touched, "symbol", "left_semi").select(schemas.FACT_COLUMNS)
 
 
 # -- Reference SQL (DuckDB) --

@@ -37,22 +37,48 @@ def build_and_publish(raw: DataFrame, fact_path: str, strict: bool = False) -> P
     previous fact otherwise.
     """
     spark = raw.sparkSession
-    fact = ind.indicator_fact(raw)
+    fact = ind.resumable_fact(raw)
     if strict:
         fact = fact.checkpoint()
-        report = quality.quality_report(staging.staged_bars(raw), fact).checkpoint()
+        report = quality.quality_report(staging.staged_bars(raw), fact.drop("resume")).checkpoint()
         passed = report.where(~F.col("passed")).limit(1).count() == 0
         if passed:
             published.publish_fact(fact, fact_path)
         else:
             log.warning("data tests failed; the published fact is left as it was")
-        return Publication(fact, report, passed)
+        return Publication(fact.drop("resume"), report, passed)
     published.publish_fact(fact, fact_path)
     stored = published.read_fact(spark, fact_path)
     report = quality.quality_report(staging.staged_bars(raw), stored).checkpoint()
     return Publication(stored, report, True)
 
 
+def refresh_fact(new_bars: DataFrame, raw: DataFrame, fact_path: str) -> str:
+    """Bring the published fact up to date with ``new_bars``, which ``raw`` already holds; returns the new version.
+
+    Symbols whose new bars are all later than their last published one go on from
+    their stored state, and their history is not read.  A bar that is not later changes all that
+    follow it, so such a symbol is computed again from its history, as is one
+    without a state.  Without a published fact all of ``raw`` is published.
+    ``new_bars`` is read several times and must not change in between.
+    """
+    spark = raw.sparkSession
+    version = published.newest_fact(spark, fact_path)
+    if version is None:
+        return published.publish_fact(ind.resumable_fact(raw), fact_path)
+    first = new_bars.groupBy("symbol").agg(F.min("trading_date").alias("first"))
+    touched = first.join(published.read_states(spark, version), "symbol", "left").select(
+        "symbol", "resume", F.coalesce(F.col("first") > F.col("trading_date"), F.lit(False)).alias("goes_on")
+    ).checkpoint()
+    going_on = touched.where("goes_on").select("symbol", "resume")
+    bars = staging.dedup_bars(new_bars.join(going_on.select("symbol"), "symbol", "left_semi"))
+    replaced = None
+    late = touched.where(~F.col("goes_on")).select("symbol")
+    if late.limit(1).count():
+        replaced = ind.resumable_fact(raw.join(late, "symbol", "left_semi")).checkpoint()
+    return published.change_fact(version, ind.extended_fact(bars, going_on), replaced)
+
+
 def indicator_fact(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Flagship: raw bars to the published 16-column fact, data tests run after publishing."""
     ws = Workspace.at(spark, "indicator_fact", store)

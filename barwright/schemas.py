@@ -5,6 +5,7 @@ dirty file cannot silently change a column's type.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -100,6 +101,20 @@ FACT = _fields(
 )
 FACT_COLUMNS = FACT.fieldNames()
 
+# Where a symbol's series stands after a row: enough to go on with all indicators from the next row.
+RESUME = _fields(
+    ("rows", LongType()),
+    ("tail", ArrayType(_fields(("trading_date", DateType()), ("close", DoubleType())))),
+    ("ema_20", DoubleType()),
+    ("ema_50", DoubleType()),
+    ("avg_gain", DoubleType()),
+    ("avg_loss", DoubleType()),
+    ("close_nulls", LongType()),
+    ("return_nulls", LongType()),
+)
+# The fact as stored: ``resume`` is set on each symbol's last row of a publication.
+RESUMABLE_FACT = StructType([*FACT.fields, StructField("resume", RESUME)])
+
 QUALITY_REPORT = _fields(
     ("relation", StringType()),
     ("test", StringType()),

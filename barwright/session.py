@@ -60,9 +60,39 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """(file system, path) in the terms of the store that holds ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    files, hadoop_path = _file_system(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what is in ``folder``; none if it doesn't exist."""
+    files, hadoop_path = _file_system(spark, folder)
+    return [f.getPath().getName() for f in files.listStatus(hadoop_path)] if files.exists(hadoop_path) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all."""
+    files, hadoop_path = _file_system(spark, path)
+    _, beside = _file_system(spark, f"{path}.{uuid.uuid4().hex}")
+    out = files.create(beside)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not files.rename(beside, hadoop_path):
+        raise RuntimeError(f"{path} could not be written")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, hadoop_path = _file_system(spark, path)
+    source = files.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()

@@ -55,6 +55,12 @@ class EpochSink:
             return self.spark.createDataFrame([], self.schema)
         return rows.where(F.col("epoch_id") < epoch_id).select(self.schema.fieldNames())
 
+    def of(self, epoch_id: int) -> DataFrame:
+        rows = self._all()
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema)
+        return rows.where(F.col("epoch_id") == epoch_id).select(self.schema.fieldNames())
+
     def read(self) -> DataFrame:
         rows = self._all()
         if rows is None:

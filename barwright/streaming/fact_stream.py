@@ -1,9 +1,8 @@
 """Keeping the published fact current while raw bars arrive as a stream.
 
-Each micro-batch adds its rows to the accumulated raw table and recomputes
-the fact of the symbols it touched over their full history, since a late bar
-shifts every later row number and recursive value.  Only those symbols'
-buckets of the published fact are rewritten.
+Each micro-batch adds its rows to the accumulated raw table.  Symbols that only got
+later bars go on from their stored state; those with a late bar, which shifts every
+later row number and recursive value, are computed again from their history.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright import schemas
-from barwright.operators import indicators as ind
+from barwright.plans import publishing
 from barwright.plans.workspace import Workspace
 from barwright.sources import published
 from barwright.streaming.epochs import EpochSink, run_available, stream_table
@@ -24,10 +23,7 @@ def start_fact_refresh(stream: DataFrame, ws: Workspace) -> str:
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         raw.write(batch, epoch_id)
-        history = raw.earlier(epoch_id + 1)
-        touched = batch.select("symbol").distinct()
-        refreshed = ind.indicator_fact(history.join(touched, "symbol", "left_semi"))
-        published.replace_fact_symbols(refreshed, fact_path, ws.path(f"fact_staging/epoch={epoch_id}"))
+        publishing.refresh_fact(raw.of(epoch_id), raw.earlier(epoch_id + 1), fact_path)
 
     run_available(stream, handle, ws.path("checkpoint"))
     return fact_path
