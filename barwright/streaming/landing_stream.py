@@ -1,16 +1,19 @@
 """Streaming load of daily landing objects into the raw table.
 
-Objects arrive as a stream of landed lines.  Each run gathers its micro-batches, validates
-whole objects (invalid ones go to quarantine), keeps the earliest-written
-object per (symbol, date) path key, skips keys the raw table or earlier
-micro-batches already hold, and appends the rest.
+Objects arrive as a stream of landed lines, and an object's lines may arrive in
+different micro-batches or runs.  What an object amounts to so far is kept as state:
+its lines, how many of them can't be loaded, and when it was first written.  A
+micro-batch types its own lines only, adds the loadable ones to the rows and its
+counts to the state.  An object counts as loaded while none of its lines is
+offending; a broken line that comes later takes the object's rows back out.  So the
+result is the same however the lines are spread over batches and runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from barwright import schemas
 from barwright.operators import loads
@@ -19,59 +22,61 @@ from barwright.sources import landing
 from barwright.sources.tables import read_raw
 from barwright.streaming.epochs import EpochSink, run_available, stream_table
 
-APPENDED = StructType(
-    list(schemas.RAW.fields) + [StructField("key_symbol", StringType(), True), StructField("key_date", DateType(), True)]
-)
-def load_daily_objects(lines: DataFrame, raw: DataFrame, earlier: DataFrame):
-    """One micro-batch: (rows to append with their path key, quarantined objects)."""
-    read = landing.landing_read(lines, keep=("written_at",)).where(F.col("kind") == "daily")
-    offending = ~F.col("valid") | landing.missing_required(read)
-    objects = read.groupBy("object_path", "path_symbol", "path_date").agg(
-        F.count("*").alias("lines"), F.count_if(offending).alias("offending"), F.min("written_at").alias("written_at")
-    )
-    quarantined = objects.where(F.col("offending") > 0).select("object_path", "lines")
-    winners = (
-        objects.where(F.col("offending") == 0)
-        .groupBy(F.col("path_symbol").alias("symbol"), F.col("path_date").alias("trading_date"))
-        .agg(F.min(F.struct("written_at", "object_path"))["object_path"].alias("object_path"))
-    )
-    lo, hi = loads.date_span(winners)
-    fresh = winners.join(loads.raw_keys_in_span(raw, lo, hi), schemas.KEY, "left_anti").join(
-        earlier.select(F.col("key_symbol").alias("symbol"), F.col("key_date").alias("trading_date")).distinct(),
-        schemas.KEY, "left_anti",
-    )
-    rows = read.join(
-        fresh.select("object_path", F.col("symbol").alias("key_symbol"), F.col("trading_date").alias("key_date")),
-        "object_path", "inner",
-    ).select(*schemas.RAW_COLUMNS, "key_symbol", "key_date")
-    return rows, quarantined
-
-
-def start_landing_load(stream: DataFrame, raw: DataFrame, ws: Workspace) -> EpochSink:
-    """Run the load over everything available; returns the sink of appended rows.
-
-    An object's lines may arrive in different micro-batches.  They are gathered
-    first, and objects are judged when everything available has arrived, so the
-    result doesn't depend on where batches end.
-    """
-    spark = stream.sparkSession
-    appended = EpochSink(spark, ws.path("raw_appended"), APPENDED)
-    quarantine = EpochSink(spark, ws.path("quarantine"), StructType([
-        StructField("object_path", StringType(), True), StructField("lines", LongType(), True)]))
-
-    arrived = EpochSink(spark, ws.path("landed_lines"), schemas.LANDED_LINES)
-    run_available(stream, arrived.write, ws.path("checkpoint"))
-    last = arrived.last()
-    if last is not None:
-        rows, bad = load_daily_objects(arrived.read(), raw, appended.earlier(last))
-        appended.write(rows, last)
-        quarantine.write(bad, last)
-    return appended
+ROWS = StructType([StructField("object_path", StringType()), *schemas.RAW.fields])
+OBJECTS = StructType([
+    StructField("object_path", StringType()), StructField("symbol", StringType()), StructField("trading_date", DateType()),
+    StructField("lines", LongType()), StructField("offending", LongType()), StructField("written_at", TimestampType()),
+])
+
+
+class LandingLoad:
+    """The rows and object states that a stream of landed lines has left in a store."""
+
+    def __init__(self, spark: SparkSession, raw: DataFrame, ws: Workspace):
+        self.raw = raw
+        self.rows = EpochSink(spark, ws.path("raw_appended"), ROWS)
+        self.states = EpochSink(spark, ws.path("objects"), OBJECTS)
+
+    def take(self, lines: DataFrame, epoch_id: int) -> None:
+        """Add one micro-batch; doing so again changes nothing."""
+        read = landing.landing_read(lines, keep=("written_at",)).where(F.col("kind") == "daily")
+        read = read.withColumn("offends", ~F.col("valid") | landing.missing_required(read)).persist()
+        counts = read.groupBy("object_path", F.col("path_symbol").alias("symbol"), F.col("path_date").alias("trading_date")).agg(
+            F.count("*").alias("lines"), F.count_if("offends").alias("offending"), F.min("written_at").alias("written_at")
+        )
+        first, last = loads.date_span(counts)
+        loaded = loads.raw_keys_in_span(self.raw, first, last).toDF("path_symbol", "path_date")
+        self.rows.write(read.where(~F.col("offends")).join(loaded, ["path_symbol", "path_date"], "left_anti"), epoch_id)
+        self.states.write(counts, epoch_id)
+        read.unpersist()
+
+    def objects(self) -> DataFrame:
+        """The state of each object that has arrived so far."""
+        return self.states.read().groupBy("object_path", "symbol", "trading_date").agg(
+            F.sum("lines").alias("lines"), F.sum("offending").alias("offending"), F.min("written_at").alias("written_at")
+        )
+
+    def read(self) -> DataFrame:
+        """The loaded rows: those of each symbol and date's first written object without an offending line."""
+        first = F.min(F.struct("written_at", "object_path"))["object_path"].alias("object_path")
+        chosen = self.objects().where(F.col("offending") == 0).groupBy(*schemas.KEY).agg(first)
+        return self.rows.read().join(chosen.select("object_path"), "object_path", "left_semi").select(schemas.RAW_COLUMNS)
+
+    def quarantined(self) -> DataFrame:
+        """Objects with an offending line, once each, and how many lines they have."""
+        return self.objects().where(F.col("offending") > 0).select("object_path", "lines")
+
+
+def start_landing_load(stream: DataFrame, raw: DataFrame, ws: Workspace) -> LandingLoad:
+    """Take in everything available; ``quarantine`` in the store then lists the objects that can't be loaded."""
+    load = LandingLoad(stream.sparkSession, raw, ws)
+    run_available(stream, load.take, ws.path("checkpoint"))
+    load.quarantined().write.mode("overwrite").parquet(ws.path("quarantine"))
+    return load
 
 
 def incremental_stream_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stream the landed lines of ``root`` into the raw table; returns every row appended."""
     ws = Workspace.at(spark, "incremental_stream_load", store)
     stream = stream_table(spark, root, "landed_lines", schemas.LANDED_LINES)
-    sink = start_landing_load(stream, read_raw(spark, root), ws)
-    return sink.read().select(schemas.RAW_COLUMNS)
+    return start_landing_load(stream, read_raw(spark, root), ws).read()

@@ -57,6 +57,25 @@ def test_stream_load_is_independent_of_batches_and_restarts(spark, tmp_path):
     assert quarantined == {"ticker=C/dt=2024-01-02.json", "ticker=A/dt=2024-01-04.json"}
 
 
+def test_lines_may_be_spread_over_runs(spark, tmp_path):
+    """The same lines in one run, or one by one in runs of their own: the same rows and the same quarantine."""
+    late = [
+        landed("A", day(1), 1.25, 0, n=3),  # a further line of a loaded object
+        ("ticker=B/dt=2024-01-02.json", 2, '{"symbol": "B", ', T0),  # a broken one, made up for the test
+    ]
+    raw, found = raw_rows(spark, [("A", day(2), 9.0, 9.0, 9.0, 9.0, 1, "t")]), []
+    for name, runs in (("whole", [ROWS + late]), ("parts", [[r] for r in ROWS + late])):
+        src, ws = str(tmp_path / f"{name}_src"), Workspace(str(tmp_path / name))
+        for rows in runs:
+            spark.createDataFrame(rows, schemas.LANDED_LINES).coalesce(1).write.mode("append").parquet(src)
+            load = landing_stream.start_landing_load(stream_files(spark, src, schemas.LANDED_LINES, "*.parquet"), raw, ws)
+        quarantine = spark.read.parquet(ws.path("quarantine"))
+        found.append((sorted((r.symbol, r.close) for r in load.read().collect()), sorted(map(tuple, quarantine.collect()))))
+    assert found[0] == found[1]
+    assert found[0][0] == [("A", 1.0), ("A", 1.25), ("A", 1.5)]
+    assert [path for path, _ in found[0][1]] == sorted({p for p, *_ in (ROWS[3], ROWS[5], late[1])})
+
+
 def test_stream_fact_refresh_handles_late_bars(spark, tmp_path):
     rows = series_rows("A", [float(i) for i in range(1, 31)]) + series_rows("B", [50.0 + (i % 3) for i in range(30)])
     late = [rows[5], rows[40]]
