@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.samples import sample_by_label
+from barwright.llm.samples import sample_by_own_labels
 
 #: Lengths of n-grams in bytes, and the bits of the table that they are hashed to.
 LENGTHS, TABLE_BITS = (4, 5, 6), 20
@@ -28,12 +28,14 @@ _FOLD[:33] = 32
 _FOLD[65:91] += 32
 
 
-def features(text: bytes) -> np.ndarray:
-    """Table places of all n-grams of a text, a space added at either end."""
-    folded = _FOLD[np.frombuffer(b" " + text + b" ", np.uint8)].astype(np.uint64)
+def features(text: bytes, start: int = 0, size: int | None = None) -> np.ndarray:
+    """Table places of all n-grams of a text, a space added at either end; or of those that begin in ``size`` bytes from ``start``."""
+    padded = np.frombuffer(b" " + text + b" ", np.uint8)
+    size = len(padded) if size is None else size
+    folded = _FOLD[padded[start : start + size + max(LENGTHS) - 1]].astype(np.uint64)
     out = []
     for length in LENGTHS:
-        n = len(folded) - length + 1
+        n = min(size, len(folded) - length + 1)
         if n > 0:
             code = np.full(n, length, np.uint64)
             for i in range(length):
@@ -50,8 +52,8 @@ class Classifier:
     def score(self, text: bytes) -> float:
         """The probability that the whole text is toxic."""
         total = self.bias
-        for start in range(0, max(1, len(text)), BLOCK):
-            total += float(self.weights.take(features(text[start : start + BLOCK])).sum(dtype=np.float64))
+        for start in range(0, len(text) + 2, BLOCK):
+            total += float(self.weights.take(features(text, start, BLOCK)).sum(dtype=np.float64))
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
@@ -106,11 +108,12 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 400) -
 def train_on(docs: DataFrame, labels: DataFrame, per_label: int = 3000, most_chars: int = 20_000) -> Classifier:
     """A classifier from ``labels`` (doc_id, toxic) and a bounded sample of their texts.
 
-    At most ``per_label`` whole texts of each label, of up to ``most_chars`` characters.
+    At most ``per_label`` texts of each label; of longer ones the middle ``most_chars``
+    characters.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
-    rows = sample_by_label(docs.select("doc_id", "text").join(known, "doc_id"), "toxic", per_label, most_chars)
+    rows = sample_by_own_labels(docs, known, "toxic", per_label, most_chars)
     return train([r.text for r in rows], [int(r.label) for r in rows], share)
 
 

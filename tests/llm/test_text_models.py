@@ -88,5 +88,26 @@ def test_toxicity_finds_marked_words_in_new_texts(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score(odd, model).collect())
 
 
+def test_toxicity_is_learned_from_long_texts(spark):
+    """All texts with the mild insults, made up for the test, are longer than an excerpt."""
+    rng = random.Random(8)
+    rows = [(i, sentence("en", rng, 60), 0) for i in range(60)]
+    for i in range(60, 100):
+        words = sentence("en", rng, 600).split()
+        words[::10] = [rng.choice(["dimwit", "knucklehead"]) for _ in words[::10]]
+        rows.append((i, " ".join(words), 1))
+    docs = spark.createDataFrame(rows + [(200, None, 1), (201, "", 0)], "doc_id long, text string, toxic int")
+    model = toxicity.train_on(docs, docs.select("doc_id", "toxic"), per_label=50, most_chars=1000)
+    assert model.score(b"the dimwit and the knucklehead with that dimwit") > 0.5 > model.score(b"the cat and dog with house")
+
+
+def test_toxicity_of_a_text_in_blocks_is_that_of_the_whole(monkeypatch):
+    rng = np.random.default_rng(1)
+    model, text = toxicity.Classifier(rng.normal(size=1 << toxicity.TABLE_BITS) / 100, 0.1), sentence("fr", random.Random(9), 200).encode()
+    want = model.score(text)
+    monkeypatch.setattr(toxicity, "BLOCK", 13)
+    assert model.score(text) == pytest.approx(want)
+
+
 def test_toxicity_without_both_labels_is_the_share():
     assert toxicity.train(["a", "b"], [0, 0], 0.2).score(b"anything") == pytest.approx(0.2)
