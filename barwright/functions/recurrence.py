@@ -17,6 +17,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from barwright.functions import sliding
+
 # Smoothing factors and warm-up lengths of the published indicators.
 EMA_SPANS = (20, 50)
 RSI_WINDOW = 14
@@ -71,7 +73,7 @@ RESUME = pa.struct([
     ("rows", pa.int64()), ("tail", TAIL), ("ema_20", pa.float64()), ("ema_50", pa.float64()),
     ("avg_gain", pa.float64()), ("avg_loss", pa.float64()), ("close_nulls", pa.int64()), ("return_nulls", pa.int64()),
 ])
-#: Rows before a new one that the longest window needs, and one more for their first return.
+#: Rows before a new one that its windows need, with the whole blocks of volatility's and one more for their first return.
 TAIL_ROWS = 50
 
 
@@ -81,11 +83,10 @@ def _nulls_since(x: np.ndarray, before: int) -> int:
     return int(len(x) - 1 - known[-1]) if len(known) else before + len(x)
 
 
-def _recursive(table: pa.Table, state: dict | None) -> tuple[pa.Table, dict]:
-    """One symbol's rows in date order with ema_20, ema_50, rsi_14, and the state after the last."""
+def _recursive(table: pa.Table, state: dict | None = None) -> tuple[pa.Table, dict]:
+    """One symbol's rows with ema_20, ema_50, rsi_14, and the state after the last; ``state`` is that before the first."""
     state = state or dict.fromkeys(RESUME.names) | {"tail": [], "close_nulls": 0, "return_nulls": 0}
-    out = table = table.sort_by([("trading_date", "ascending")])
-    n = table.column("ticker_row_num").to_numpy(zero_copy_only=False)
+    out, n = table, table.column("ticker_row_num").to_numpy(zero_copy_only=False)
     close, returns = _column(table, "close"), _column(table, "daily_return")
     smoothed = {}
     for span in EMA_SPANS:
@@ -96,33 +97,63 @@ def _recursive(table: pa.Table, state: dict | None) -> tuple[pa.Table, dict]:
     value = rsi(smoothed["avg_gain"], smoothed["avg_loss"])
     out = out.append_column(f"rsi_{RSI_WINDOW}", _nullable(masked(value, n, RSI_WINDOW)))
     after = {name: None if np.isnan(values[-1]) else float(values[-1]) for name, values in smoothed.items()}
-    tail = state["tail"] + table.select(["trading_date", "close"]).slice(max(0, len(table) - TAIL_ROWS)).to_pylist()
-    after |= {"rows": int(n[-1]), "tail": tail[-TAIL_ROWS:]}
     after |= {"close_nulls": _nulls_since(close, state["close_nulls"]), "return_nulls": _nulls_since(returns, state["return_nulls"])}
     return out, after
 
 
+def _windowed(table: pa.Table) -> pa.Table:
+    """One symbol's rows, without gaps in ``ticker_row_num``, with sma_20, sma_50 and volatility_20d."""
+    n = table.column("ticker_row_num").to_numpy(zero_copy_only=False)
+    for name, source, length, of in (
+        ("sma_20", "close", 20, sliding.means), ("sma_50", "close", 50, sliding.means), ("volatility_20d", "daily_return", 20, sliding.deviations)
+    ):
+        known = table.column(source).is_valid().to_numpy(zero_copy_only=False)
+        value = of(_column(table, source), known, int(n[0]) - 1, length)
+        # NULL where there is nothing to average; a NaN among the values stays one.
+        undefined = np.isnan(value) & ~np.isnan(of(np.zeros(len(n)), known, int(n[0]) - 1, length))
+        table = table.append_column(name, pa.array(value, pa.float64(), mask=(n < length) | (np.isnan(value) & ~undefined)))
+    return table
+
+
+def _by_date(table: pa.Table) -> pa.Table:
+    return table.sort_by([("trading_date", "ascending")])
+
+
 def recursive_columns(table: pa.Table) -> pa.Table:
     """One symbol's rows in, the same rows in date order plus ema_20, ema_50, rsi_14.
 
     Needs ``trading_date``, ``ticker_row_num``, ``close`` and ``daily_return``;
     every other column passes through unchanged, exactly as Arrow carried it.
     """
-    return _recursive(table, None)[0]
+    return _recursive(_by_date(table))[0]
+
+
+def indicator_columns(table: pa.Table) -> pa.Table:
+    """``recursive_columns`` with sma_20, sma_50 and volatility_20d before them."""
+    return _recursive(_windowed(_by_date(table)))[0]
 
 
-def _with_state(out: pa.Table, after: dict) -> pa.Table:
+def _with_state(rows: pa.Table, out: pa.Table, after: dict) -> pa.Table:
+    """``out`` with ``resume`` on its last row: the state after it, ``rows`` being all that are known."""
+    tail = rows.select(["trading_date", "close"]).slice(max(0, len(rows) - TAIL_ROWS)).to_pylist()
+    after |= {"tail": tail, "rows": rows.column("ticker_row_num")[-1].as_py()}
     return out.append_column("resume", pa.array([None] * (len(out) - 1) + [after], RESUME))
 
 
 def resumable_columns(table: pa.Table) -> pa.Table:
-    """``recursive_columns`` plus ``resume``: on the last row, the state after it."""
-    return _with_state(*_recursive(table, None))
+    """``indicator_columns`` plus ``resume``: on the last row, the state after it."""
+    table = _by_date(table)
+    return _with_state(table, *_recursive(_windowed(table)))
 
 
 def continued_columns(table: pa.Table, states: pa.Table) -> pa.Table:
-    """``resumable_columns`` of later rows; ``states`` holds the state after the earlier ones."""
-    return _with_state(*_recursive(table, states.column("resume")[0].as_py()))
+    """``resumable_columns`` of later rows; ``states`` holds the state after the earlier ones.
+
+    The last of the earlier rows come first in ``table``, marked by ``known``, and are left out of the result.
+    """
+    table = _by_date(table)
+    earlier = len(table) - table.column("known").null_count
+    return _with_state(table, *_recursive(_windowed(table).slice(earlier), states.column("resume")[0].as_py()))
 
 
 def wilder_columns(table: pa.Table) -> pa.Table:
@@ -137,6 +168,7 @@ def wilder_columns(table: pa.Table) -> pa.Table:
 try:
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+    for module in (__import__(__name__, fromlist=["_"]), sliding):
+        cloudpickle.register_pickle_by_value(module)
 except Exception:  # an older cloudpickle pickles by reference; the package must then be installed
     pass

@@ -78,6 +78,7 @@ def _plus_doubles(schema: StructType, names) -> StructType:
     return StructType(list(schema.fields) + [StructField(n, DoubleType(), True) for n in names])
 
 
+WINDOW_VALUES = ["sma_20", "sma_50", "volatility_20d"]
 RECURSIVE_VALUES = ["ema_20", "ema_50", "rsi_14"]
 
 
@@ -133,22 +134,29 @@ def warmup_mask(bars: DataFrame) -> DataFrame:
     )
 
 
+def _with_all_indicators(series: DataFrame, columns, *more: StructField) -> DataFrame:
+    schema = StructType([*_plus_doubles(series.schema, [*WINDOW_VALUES, *RECURSIVE_VALUES]), *more])
+    return series.groupBy("symbol").applyInArrow(columns, schema)
+
+
 def indicator_fact(raw: DataFrame) -> DataFrame:
     """Raw bars to the 16-column fact in one pipeline, with no self-join.
 
     Plan: a partial-then-final dedup aggregate on (symbol, date), one exchange
-    on symbol, one sort, the window pass, then the grouped Arrow step on the
-    same partitions.
+    on symbol, one sort, the returns, then one grouped Arrow step for all six
+    indicators on the same partitions.
     """
-    series = with_window_indicators(with_returns(dedup_bars(raw)))
-    return with_recursive_indicators(series).select(schemas.FACT_COLUMNS)
+    series = with_returns(dedup_bars(raw))
+    return _with_all_indicators(series, recurrence.indicator_columns).select(schemas.FACT_COLUMNS)
+
+
+RESUME = schemas.RESUMABLE_FACT["resume"]
 
 
 def resumable_fact(raw: DataFrame) -> DataFrame:
     """``indicator_fact`` plus ``resume``, set on each symbol's last row: where its series stands after it."""
-    series = with_window_indicators(with_returns(dedup_bars(raw)))
-    schema = StructType([*_plus_doubles(series.schema, RECURSIVE_VALUES), StructField("resume", schemas.RESUME)])
-    return series.groupBy("symbol").applyInArrow(recurrence.resumable_columns, schema).select(schemas.RESUMABLE_FACT.fieldNames())
+    series = with_returns(dedup_bars(raw))
+    return _with_all_indicators(series, recurrence.resumable_columns, RESUME).select(schemas.RESUMABLE_FACT.fieldNames())
 
 
 def extended_fact(bars: DataFrame, states: DataFrame) -> DataFrame:
@@ -158,16 +166,16 @@ def extended_fact(bars: DataFrame, states: DataFrame) -> DataFrame:
     ``states``: (symbol, resume), one per symbol.  The last rows in the state go
     through the same windows as new ones, so that the results are equal to the last bit.
     """
-    tails = states.select(
-        "symbol", (F.col("resume.rows") - F.size("resume.tail")).alias("_before"), F.inline("resume.tail")
+    touched = states.join(bars.select("symbol").distinct(), "symbol", "left_semi")
+    tails = touched.select(
+        "symbol", F.lit(True).alias("known"), (F.col("resume.rows") - F.size("resume.tail")).alias("before"), F.inline("resume.tail")
     )
-    rows = bars.withColumn("_before", F.lit(None).cast("long")).unionByName(tails.withColumn("_known", F.lit(True)), allowMissingColumns=True)
-    before = F.coalesce(F.max("_before").over(Window.partitionBy("symbol")), F.lit(0))
-    series = with_returns(rows).withColumn("ticker_row_num", F.col("ticker_row_num") + before)
-    series = with_window_indicators(series).where(F.col("_known").isNull()).drop("_known", "_before")
-    schema = StructType([*_plus_doubles(series.schema, RECURSIVE_VALUES), StructField("resume", schemas.RESUME)])
-    touched = states.join(bars.select("symbol").distinct(), "symbol", "left_semi").select(F.col("symbol").alias("of"), "resume")
-    return series.groupBy("symbol").cogroup(touched.groupBy("of")).applyInArrow(recurrence.continued_columns, schema).select(
+    rows = with_returns(bars.unionByName(tails, allowMissingColumns=True))
+    before = F.coalesce(F.max("before").over(Window.partitionBy("symbol")), F.lit(0))
+    series = rows.withColumn("ticker_row_num", F.col("ticker_row_num") + before).drop("before")
+    schema = StructType([*_plus_doubles(series.schema, [*WINDOW_VALUES, *RECURSIVE_VALUES]), RESUME])
+    own = touched.select(F.col("symbol").alias("of"), "resume").groupBy("of")
+    return series.groupBy("symbol").cogroup(own).applyInArrow(recurrence.continued_columns, schema).select(
         schemas.RESUMABLE_FACT.fieldNames()
     )
 
