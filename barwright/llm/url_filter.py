@@ -2,26 +2,22 @@
 
 Each host's paths form a tree of segments.  Segments that vary from page to page
 (numbers, identifiers) become wildcards.  Sibling branches with the same kind of
-name merge where their share of blocked pages is alike.  A page that no rule
-decides is blocked if the deepest branches above it are: each branch's share of
-blocked pages among those that the rules decided is smoothed towards that of its
-parent, and a host's towards even odds.
+name are judged together where their share of blocked pages is alike.  A page that
+no rule decides is blocked if the branches above it are: each branch's share of
+blocked pages, among those that the rules decided, is smoothed towards that of the
+branch above, and a host's first segments towards even odds.  A branch without
+decided pages is as the one above it, however many names there are beside it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Allow or block, and a host suffix with the beginning of a path.
 Rule = tuple[str, str]
-#: Segments below the host that the tree has.
-DEPTH = 3
-#: A place in a host's paths with more different names than this becomes a wildcard.
-MOST_NAMES = 64
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -64,57 +60,43 @@ def judge(
     """(page_id, host, path, rule, verdict, template, purity) of every page.
 
     ``verdict`` is the rule's, else ``block`` where the page's ``template`` has a
-    smoothed share of blocked pages, ``purity``, above ``most_blocked``.  Branches merge
-    where their shares differ by at most ``alike``; ``smoothing`` is how many pages the
-    parent's share counts for.
+    smoothed share of blocked pages, ``purity``, above ``most_blocked``.  Branches are
+    judged together where their shares differ by less than ``alike``; ``smoothing`` is how many pages the
+    share above counts for.
 
     A null or malformed url has an empty host and path.  Repeated rows come back
-    repeated.  An empty table gives an empty result.  Pages are aggregated before they
-    are gathered by host, and a host has at most MOST_NAMES names at each depth.
+    repeated.  An empty table gives an empty result.
     """
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    segments = F.slice(F.split(F.regexp_replace("path", "^/+", ""), "/+"), 1, DEPTH)
-    rows = rows.select("*", rule.alias("rule"), verdict.alias("ruled"), F.transform(segments, template).alias("branch"))
-
-    names = [F.approx_count_distinct(F.get("branch", F.lit(i))) > MOST_NAMES for i in range(DEPTH)]
-    varied = rows.groupBy(F.col("host").alias("h")).agg(F.array(*names).alias("varied"))
-    rows = rows.join(varied, F.col("host") == F.col("h")).withColumn(
-        "branch", F.transform("branch", lambda name, i: F.when(F.get("varied", i), "*").otherwise(name))
-    ).drop("h", "varied")
-
-    leaves = rows.groupBy("host", "branch").agg(
-        F.count("ruled").alias("decided"), F.count_if(F.col("ruled") == "block").alias("blocked")
-    )
-    tree = _shares(leaves, smoothing, alike)
-    tree = tree.select(F.col("host").alias("h"), F.col("branch").alias("b"), "template", "purity")
-    found = rows.join(tree, (F.col("host") == F.col("h")) & (F.col("branch") == F.col("b")))
-    blocked = F.when(F.col("purity") > most_blocked, "block").otherwise("allow")
+    segments = F.split(F.regexp_replace("path", "^/+", ""), "/+")
+    whole = F.array_join(F.transform(segments, template), "/")
+    rows = rows.select("*", rule.alias("rule"), verdict.alias("ruled"), whole.alias("template"))
+    tree = _shares(rows, smoothing, alike).select(F.col("host").alias("h"), F.col("template").alias("t"), "purity")
+    found = rows.join(tree, (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")), "left")
+    purity = F.coalesce("purity", F.lit(0.5))
+    blocked = F.when(purity > most_blocked, "block").otherwise("allow")
     return found.select(
-        "page_id", "host", "path", "rule", F.coalesce("ruled", blocked).alias("verdict"), "template", "purity"
+        "page_id", "host", "path", "rule", F.coalesce("ruled", blocked).alias("verdict"), "template", purity.alias("purity")
     )
 
 
-def _shares(leaves: DataFrame, smoothing: float, alike: float) -> DataFrame:
-    """Each leaf with its merged ``template`` and ``purity``, from the host down level by level."""
-
-    def smoothed(over: Window, parent: Column) -> Column:
-        return (F.sum("blocked").over(over) + smoothing * parent) / (F.sum("decided").over(over) + smoothing)
-
-    def level(tree: DataFrame, depth: int) -> DataFrame:
-        name = F.coalesce(F.get("branch", F.lit(depth)), F.lit(""))
-        own = Window.partitionBy("host", "template", "name")
-        tree = tree.withColumn("name", name).withColumn("own", smoothed(own, F.col("purity")))
-        # Siblings of one kind whose shares fall into the same band are one branch.
-        tree = tree.withColumn("band", F.concat_ws(" ", kind(F.col("name")), F.floor(F.col("own") / alike)))
-        band = Window.partitionBy("host", "template", "band")
-        several = F.min("name").over(band) != F.max("name").over(band)
-        label = F.when(several, F.concat(F.lit("{"), F.col("band"), F.lit("}"))).otherwise(F.col("name"))
-        tree = tree.withColumn("purity", smoothed(band, F.col("purity"))).withColumn("label", label)
-        return tree.withColumn("template", F.concat("template", F.lit("/"), "label")).drop("name", "own", "band", "label")
-
-    start = leaves.withColumns({"template": F.lit(""), "purity": F.lit(0.5)})
-    # Without a decision anywhere on a host nothing speaks against its pages.
-    start = start.withColumn("purity", F.when(F.sum("decided").over(Window.partitionBy("host")) > 0, 0.5).otherwise(0.0))
-    return reduce(level, range(DEPTH), start)
+def _shares(rows: DataFrame, smoothing: float, alike: float) -> DataFrame:
+    """(host, template, purity) of the templates at or below a branch with decided pages."""
+    leaves = rows.groupBy("host", "template").agg(F.count("ruled").alias("decided"), F.count_if(F.col("ruled") == "block").alias("blocked"))
+    names = F.split("template", "/")
+    branches = leaves.select("*", names.alias("names"), F.posexplode(names).alias("depth", "name")).withColumns({
+        "above": F.array_join(F.slice("names", F.lit(1), F.col("depth")), "/"), "kind": kind(F.col("name")),
+    })
+    node = ["host", "depth", "above", "name", "kind"]
+    counts = [F.sum(c).alias(c) for c in ("decided", "blocked")]
+    nodes = branches.groupBy(*node).agg(*counts).where("decided > 0")
+    # Siblings of one kind whose shares fall into the same band are one branch.
+    own = (F.col("blocked") + smoothing / 2) / (F.col("decided") + smoothing)
+    nodes = nodes.withColumn("band", F.floor(own / alike))
+    group = ["host", "depth", "above", "kind", "band"]
+    merged = nodes.select(*node, "band").join(nodes.groupBy(*group).agg(*counts), group)
+    line = F.array_sort(F.collect_list(F.struct("depth", "decided", "blocked")))
+    smoothed = F.aggregate(line, F.lit(0.5), lambda p, b: (b["blocked"] + smoothing * p) / (b["decided"] + smoothing))
+    return branches.select("template", *node).join(merged, node).groupBy("host", "template").agg(smoothed.alias("purity"))

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwright.llm import fingerprints, quality_rules, url_filter
@@ -124,3 +125,21 @@ def test_pages_like_blocked_ones_are_blocked(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     verdicts = {(r.path.split("/")[1], r.verdict) for r in url_filter.judge(pages, rules).collect()}
     assert verdicts == {("ads", "block"), ("news", "allow"), ("about", "allow")}
+
+
+def verdicts_of(spark, urls, rules):
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    return {r.path: r.verdict for r in url_filter.judge(pages, rules).collect()}
+
+
+@pytest.mark.parametrize("others", [5, 60, 300])
+def test_names_beside_a_blocked_branch_change_nothing(spark, others):
+    names = [f"{a}{b}{c}name" for a in "abcdefgh" for b in "ijklmnop" for c in "qrstu"][:others]
+    found = verdicts_of(spark, ["http://h.net/es/x", *[f"http://h.net/{n}/x" for n in names]], [("block", "net/es/")])
+    assert found.pop("/es/x") == "block" and set(found.values()) == {"allow"} and len(found) == others
+
+
+def test_deep_branches_are_told_apart(spark):
+    rules = [("block", f"h.org/a/b/c/d/ads/{i}") for i in range(1, 7)] + [("allow", f"h.org/a/b/c/d/news/{i}") for i in range(1, 7)]
+    found = verdicts_of(spark, [f"http://h.org/a/b/c/d/{name}/{i}00" for name in ("ads", "news") for i in range(1, 10)], rules)
+    assert {(path.split("/")[5], verdict) for path, verdict in found.items()} == {("ads", "block"), ("news", "allow")}
