@@ -25,15 +25,15 @@ def implausible_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_returns(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sector_returns(indicators.indicator_fact(read_raw(spark, root)))
+    return reports.sector_returns(indicators.returns_layer(read_raw(spark, root)))
 
 
 def benchmark_beta(spark: SparkSession, root: str, benchmark: str = "ZZBM") -> DataFrame:
-    return reports.benchmark_beta(indicators.indicator_fact(read_raw(spark, root)), benchmark)
+    return reports.benchmark_beta(indicators.returns_layer(read_raw(spark, root)), benchmark)
 
 
 def trend_crossovers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.trend_crossovers(indicators.indicator_fact(read_raw(spark, root)))
+    return reports.trend_crossovers(indicators.with_window_indicators(indicators.returns_layer(read_raw(spark, root))))
 
 
 def fact_quality_drift(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
