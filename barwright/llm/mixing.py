@@ -78,10 +78,16 @@ def _common(a: Column, b: Column, low: Column, high: Column) -> Column:
     return F.struct((start - a).alias("start"), (F.greatest(start, F.least(b, high)) - a).alias("end"))
 
 
-def sizes(docs: DataFrame) -> tuple[DataFrame, Column]:
-    """Ids, sources and words of the documents, stored, and the column of words: what ``mix`` needs."""
+def row_key(of: str = "") -> Column:
+    """What tells documents apart whose ids are missing or repeated: a hash of id, source and text."""
+    parts = [F.coalesce(F.concat(F.lit("+"), F.col(f"{of}{c}").cast("string")), F.lit("-")) for c in ("doc_id", "source", "text")]
+    return F.md5(F.concat_ws(" ", *parts))
+
+
+def sizes(docs: DataFrame, *more: Column) -> tuple[DataFrame, Column]:
+    """Ids, sources and words of the documents, stored, with ``more`` columns, and the column of words: what ``mix`` needs."""
     shared_dir(docs.sparkSession)
-    stored = docs.select("doc_id", "source", F.size(words("text")).cast("long").alias("words")).checkpoint()
+    stored = docs.select("doc_id", "source", *more, F.size(words("text")).cast("long").alias("words")).checkpoint()
     return stored, F.col("words")
 
 
@@ -166,10 +172,11 @@ def taken_words() -> Column:
 def taken_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, a row for each copy or piece that is taken.
 
-    ``mixed``: what ``mix`` takes of these documents, or of their ids and sizes alone,
-    which spares moving the texts more than once.  A piece that is the whole text
+    ``mixed``: what ``mix`` takes of these documents, or of their ``sizes`` with the
+    ``row_key`` as ``key``, which spares moving the texts more than once.  A piece that is the whole text
     keeps it as it is; another piece is its words, joined by single spaces.  Documents
-    of which nothing is taken go.  Rows that share an id are taken alike.
+    of which nothing is taken go.  Of rows that are equal in id, source and text, the
+    result has as many as the mix takes of them together.
     """
     text = whole("doc.text")
 
@@ -178,12 +185,12 @@ def taken_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
         part = F.slice(words(text), (p["start"] + 1).cast("int"), length.cast("int"))
         return F.when(length == F.col("size"), text).otherwise(F.array_join(part, " "))
 
-    taken = mixed.where(((F.col("copies") > 0) & (F.col("size") > 0)) | (F.size("pieces") > 0)).select(
-        F.col("doc.doc_id").alias("of_id"), "size", "copies", "pieces"
-    )
-    rows = docs.select(F.struct("*").alias("doc")).join(
-        taken.dropDuplicates(["of_id"]), F.col("doc.doc_id").eqNullSafe(F.col("of_id"))
+    has_text = "text" in mixed.schema["doc"].dataType.names
+    key = row_key("doc.") if has_text else F.col("doc.key")
+    taken = mixed.where(((F.col("copies") > 0) & (F.col("size") > 0)) | (F.size("pieces") > 0)).groupBy(key.alias("key")).agg(
+        F.first("size").alias("size"), F.sum("copies").alias("copies"), F.flatten(F.collect_list("pieces")).alias("pieces")
     )
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("doc")).groupBy("key").agg(F.first("doc").alias("doc")).join(taken, "key")
     texts = F.concat(F.array_repeat(text, F.col("copies").cast("int")), F.transform("pieces", piece))
     return rows.select("doc", F.explode(texts).alias("taken")).select(
         *[F.col("taken" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns]

@@ -67,3 +67,13 @@ def test_texts_hold_the_taken_words(spark):
     words = texts.select(F.sum(F.size(F.split("text", " ")))).first()[0]
     assert words == mixed.select(F.sum(mixing.taken_words())).first()[0]
     assert mixing.taken_documents(docs, mixing.mix(docs.limit(0))).collect() == []
+
+
+def test_documents_with_shared_or_missing_ids_are_taken_as_planned(spark):
+    """Ids that repeat within and across sources, or are missing, and rows that repeat altogether."""
+    rows = [(i % 7 or None, s, " ".join(f"{s}{i}x{k}" for k in range(30))) for s in ("a", "b", "c") for i in range(40)]
+    docs = spark.createDataFrame(rows + rows[:5] * 2, "doc_id long, source string, text string")
+    mixed = mixing.mix(*mixing.sizes(docs, mixing.row_key().alias("key")), block_words=10).withColumn("taken", mixing.taken_words())
+    planned = {r.source: r.taken for r in mixed.groupBy("doc.source").agg(F.sum("taken").alias("taken")).collect()}
+    texts = mixing.taken_documents(docs, mixed)
+    assert {r.source: r.n for r in texts.groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()} == planned

@@ -71,6 +71,18 @@ def test_corpus_without_known_languages_stays(spark):
     assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {3, 4}
 
 
+def test_only_texts_in_a_language_of_the_corpus_stay(spark):
+    """The encoded data is random and made up for the test."""
+    rng = random.Random(11)
+    rows = [(i, sentence(x, rng), x) for i, x in enumerate(list(WORDS) * 20)]
+    noise = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=400))
+    odd = [(900, noise, None), (901, "文字だけの文章です。" * 9, None), (902, "der Hund", None), (903, "12 !", None), (904, None, "en")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, *_ in rows} | {902}
+
+
 def test_toxicity_finds_marked_words_in_new_texts(spark):
     """The insults are mild and made up for the test."""
     rng = random.Random(4)
