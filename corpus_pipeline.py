@@ -21,13 +21,24 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+#: Prose takes 2 to 3 bits a byte under the tree of its language, with keys or numbers in it up to 6; bytes without any pattern take 8.
+MOST_BITS = 6.5
+#: Bytes below which a text is too short to be told from noise.
+LEAST_BYTES = 32
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: a null text, or one without a letter."""
+    """Drop documents in none of the corpus's languages.
+
+    These are texts that no language's context tree codes in at most MOST_BITS bits a
+    byte, such as encoded data or unknown scripts, and those that are null or have no letter.
+    """
     trees = language_id.train_on(docs)
     if not trees.languages:  # nothing to tell languages apart by
         return docs.where(F.col("text").rlike(language_id.LETTER))
     found = language_id.prediction(trees, F.col("text"))
-    return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
+    fits = (found["bits_per_byte"] <= MOST_BITS) | (F.octet_length("text") < LEAST_BYTES)
+    return docs.where((found["lang_pred"] != language_id.UNDETERMINED) & fits)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +53,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents, whole, repeated or in part, so that the sources get their target weights."""
-    mixed = mixing.taken_documents(docs, mixing.mix(*mixing.sizes(docs)))
+    mixed = mixing.taken_documents(docs, mixing.mix(*mixing.sizes(docs, mixing.row_key().alias("key"))))
     return _with_text(mixed, F.col("text"))
 
 
