@@ -73,7 +73,7 @@ def with_following(docs: DataFrame, most_blocks: int = 1 << 20) -> DataFrame:
     """(doc_id, text, block, head): documents dealt out by ranges of their ids.
 
     ``head`` is the text after the block's last one: the first of the next block that
-    has any, and of the first block after the last.  There are at most ``most_blocks``
+    has any, and of the first block after the last; of rows that share an id, the smallest text.  There are at most ``most_blocks``
     blocks, which bounds what is broadcast and what one task orders: a row a block.
     """
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
@@ -86,4 +86,5 @@ def with_following(docs: DataFrame, most_blocks: int = 1 << 20) -> DataFrame:
         list(zip((r.block for r in firsts), ids[1:] + ids[:1])), "of_block long, following long"
     )
     heads = rows.select(F.col("doc_id").alias("following"), F.col("text").alias("head")).join(F.broadcast(after), "following")
+    heads = heads.groupBy("of_block").agg(F.min("head").alias("head"))  # rows may share the first id
     return rows.join(heads, F.col("block") == F.col("of_block"), "left").select("doc_id", "text", "block", "head")

@@ -97,6 +97,13 @@ def test_following_texts_across_blocks(spark):
     assert (heads[255], heads[257], heads[900], heads[5001]) == ("t256", "t900", "t5000", "t3")
 
 
+def test_rows_that_share_the_first_id_come_back_once_each(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "a b"), (2, "c"), (300, "d"), (300, "e")]
+    found = fingerprints.with_following(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == rows
+    assert {(r.doc_id, r["head"]) for r in found} == {(1, "d"), (2, "d"), (300, "a b")}
+
+
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
 
 
