@@ -86,8 +86,34 @@ def test_fingerprints_follow_edits(spark):
 def test_fingerprints_of_odd_texts(spark):
     docs = table(spark, TEXTS)
     marks = docs.select(fingerprints.as_text(fingerprints.fingerprint(F.col("text"), [])).alias("p")).collect()
-    assert {len(r.p) for r in marks} == {2 * fingerprints.SUBSETS}
-    assert marks[0].p == marks[1].p == "00" * fingerprints.SUBSETS != marks[3].p
+    size = math.prod(fingerprints.LEXICON_SUBSETS) + math.prod(fingerprints.WORD_SUBSETS)
+    assert {len(r.p) for r in marks} == {2 * size}
+    assert marks[0].p == marks[1].p == "00" * size != marks[3].p
+    assert fingerprints.with_following(docs.limit(0)).collect() == [] == fingerprints.lexicon(docs.limit(0))
+
+
+def test_edited_copies_of_long_texts_stay_near(spark):
+    rng = random.Random(5)
+    names = [f"term{i}" for i in range(4000)]
+    texts = [" ".join(rng.choices(names, k=3000)[:n] + ["the"] * n) for n in (3000, 2000, 400) for _ in range(4)]
+    known = fingerprints.lexicon(table(spark, [" ".join(names[:600])] + ["the"] * 2), 0.5, 5)
+    assert len(known) == 600
+    rows = spark.createDataFrame(
+        [(t, " ".join(t.split()[len(t.split()) // 8 :]), texts[i - 1]) for i, t in enumerate(texts)], "a string, b string, c string"
+    )
+    mark = lambda c: fingerprints.fingerprint(F.col(c), known)
+    found = rows.select(fingerprints.likeness(mark("a"), mark("b")), fingerprints.likeness(mark("a"), mark("c"))).collect()
+    assert all(edited > 0.4 > 0.3 > other for edited, other in found)
+
+
+def test_texts_without_terms_of_the_lexicon_are_near_their_copies(spark):
+    """The edit brings in the only word of the lexicon."""
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = spark.createDataFrame([(text, text + " known", "quite other words stand here")], "a string, b string, c string")
+    known = [r[0] for r in spark.range(1).select(F.xxhash64(F.lit("known"))).collect()]
+    mark = lambda c: fingerprints.fingerprint(F.col(c), known)
+    near, far = rows.select(fingerprints.likeness(mark("a"), mark("b")), fingerprints.likeness(mark("a"), mark("c"))).first()
+    assert near > 0.9 and far < 0.2
 
 
 def test_following_texts_across_blocks(spark):
