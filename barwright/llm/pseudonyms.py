@@ -4,8 +4,9 @@ Card numbers, bank accounts, social security and phone numbers, network and mail
 addresses and dates are found by their form and checked (check digits, ranges).
 Each is read as a number in the range of its format, permuted there by a keyed
 Feistel network, and written in the same form again, check digits included.  The
-same value gets the same pseudonym in all documents, and different values get
-different ones; without the key none can be traced back.
+same value gets the same pseudonym in all documents, however it is spelled there:
+with or without spaces, hyphens, brackets or the country's 1 before a phone number.
+Different values get different ones; without the key none can be traced back.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ ACCOUNT_LENGTHS = {
         "RO24 RS22 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
     ).split()
 }
+#: The digits of a country's telephone code, by the ranges in which codes have one or two digits; others have three.
+COUNTRY_CODE = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
 
 
 def permute(value: int, size: int, key: bytes, about: bytes) -> int:
@@ -100,6 +103,27 @@ def digits(text: str) -> str:
     return "".join(c for c in text if c.isdigit())
 
 
+def bare(text: str) -> str:
+    """A value's ASCII letters and digits, without what only spaces them out."""
+    return "".join(c for c in text if c.isascii() and c.isalnum())
+
+
+def lower(text: str) -> str:
+    """``text`` with small letters for A to Z, character by character."""
+    return "".join(c.lower() if c.isascii() else c for c in text)
+
+
+def spelled_like(new: str, text: str) -> str:
+    """``new``, a bare value, with the spacing of ``text``."""
+    rest = iter(new)
+    return "".join(next(rest) if c.isascii() and c.isalnum() else c for c in text)
+
+
+def cased_like(new: str, text: str) -> str:
+    """``new`` with capital letters where ``text`` has them."""
+    return "".join(n.upper() if "A" <= c <= "Z" else n for n, c in zip(new, text))
+
+
 def luhn(text: str) -> bool:
     """Whether the last digit is the check digit of the others."""
     numbers = [int(c) for c in reversed(digits(text))]
@@ -134,20 +158,24 @@ def pseudonym(kind: str, text: str, key: bytes) -> str:
     """The pseudonym of a value, or the value itself if it isn't a valid one of its kind."""
     if kind == "mail":
         name, host = text.rsplit("@", 1)
+        new_name, new_host = permute_text(lower(name), key, lower(host)), permute_text(lower(host), key, "host")
         # The reserved last part keeps the pseudonym from being anyone's address.
-        return f"{permute_text(name, key, host.lower())}@{permute_text(host, key, 'host')}.example"
+        return f"{cased_like(new_name, name)}@{cased_like(new_host, host)}.example"
     if kind == "card":
-        return permute_text(text, key, kind, is_card) if is_card(text) else text
+        return spelled_like(permute_text(bare(text), key, kind, is_card), text) if is_card(text) else text
     if kind == "social":
         return permute_text(text, key, kind, is_social) if is_social(text) else text
     if kind == "phone":
-        prefix = re.match(r"\+?1(?=[ .(-]|[0-9]{10})[ .-]?|\+[0-9]{1,3}(?=[ .(-])|\+[0-9]{2}|", text)[0]
-        return prefix + permute_text(text[len(prefix) :], key, prefix)
+        number = digits(text)
+        # Without a plus, it is a number of ten digits, with or without the country's 1.
+        code = COUNTRY_CODE.match(number)[0] if text[0] == "+" else number[:-10]
+        return spelled_like(code + permute_text(number[len(code) :], key, f"+{code or 1}"), text)
     if kind == "account":
         if account_check(text) != 1:
             return text
-        new = text[:2] + "00" + permute_text(text[4:], key, text[:2])
-        return f"{text[:2]}{98 - account_check(new):02}{new[4:]}"
+        number = bare(text)
+        new = number[:2] + "00" + permute_text(number[4:], key, number[:2])
+        return spelled_like(f"{new[:2]}{98 - account_check(new):02}{new[4:]}", text)
     if kind == "address":
         parts = [int(x) for x in text.split(".")]
         if max(parts) > 255:
@@ -162,11 +190,12 @@ def pseudonym(kind: str, text: str, key: bytes) -> str:
         return text
     if not FIRST_DAY <= day <= LAST_DAY:
         return text
+    late = dt.date.fromordinal(day).day > 12
     while True:
         day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, b"date")
         new = dt.date.fromordinal(day)
-        # A day that may pass for a month could be the pseudonym of a date with the month first.
-        if form != DAY_FIRST or new.day > 12:
+        # A day that may pass for a month stays one in every form: where the day stands first, it could not be told otherwise.
+        if (new.day > 12) == late:
             return new.strftime(form)
 
 

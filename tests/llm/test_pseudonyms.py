@@ -41,6 +41,29 @@ def test_pseudonyms_are_valid():
     assert ps.account_check(ps.pseudonym("account", "GB82 WEST 1234 5698 7654 32", KEY)) == 1
 
 
+@pytest.mark.parametrize(
+    "spellings",
+    [
+        ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
+        ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"],
+        ["+1 (569) 555-6633", "(569) 555-6633", "569-555-6633", "569.555.6633", "1-569-555-6633", "+15695556633"],
+        ["+44 20 7946 0958", "+442079460958", "+44-20-7946-0958"],
+        ["Ab.Cd@Mail.Example.com", "ab.cd@mail.example.com"],
+    ],
+)
+def test_spellings_of_one_value_share_a_pseudonym(spellings):
+    new = [ps.replace_all(x, KEY)[0] for x in spellings]
+    assert all(a != b for a, b in zip(new, spellings))
+    assert all(re.sub(r"\w", "x", a).startswith(re.sub(r"\w", "x", b)) for a, b in zip(new, spellings))
+    assert len({ps.bare(x).lower()[-10:] for x in new}) == 1
+
+
+def test_forms_of_one_date_share_a_pseudonym():
+    new = [ps.replace_all(x, KEY)[0] for x in ("1980-12-25", "25.12.1980", "25/12/1980", "12/25/1980")]
+    year, month, day = new[0].split("-")
+    assert new[1:] == [f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"{month}/{day}/{year}"]
+
+
 def test_neighbours_are_told_apart():
     text = "call +1 (569) 555-6633 4111111111111111 10.1.2.3 now"
     assert ps.replace_all(text, KEY)[1] == 3
