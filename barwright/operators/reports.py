@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright import schemas
-from barwright.operators import loads
+from barwright.operators import loads, reference_sql
 from barwright.sources import landing
 
 INDICATORS = ["daily_return", "log_return", "sma_20", "sma_50", "volatility_20d", "ema_20", "ema_50", "rsi_14"]
@@ -100,6 +100,66 @@ def trend_crossovers(fact: DataFrame, apart: float = 0.000001) -> DataFrame:
     )
 
 
+def trend_backtest(fact: DataFrame, apart: float = 0.000001) -> DataFrame:
+    """What holding, in equal parts, every symbol whose 20-bar average lay above its 50-bar average would have earned.
+
+    The averages are those of the symbol's previous bar, so no day's own prices decide
+    what is held on it.  There are no costs.
+    """
+    rising = F.lag(F.col("sma_20") - F.col("sma_50") > apart).over(_series())
+    earned = F.when(F.col("rising") & ~F.isnan("daily_return"), F.col("daily_return"))
+    daily = fact.withColumn("rising", rising).groupBy("trading_date").agg(
+        F.count(earned).alias("held"), F.coalesce(F.avg(earned), F.lit(0.0)).alias("portfolio_return")
+    )
+    # One row a calendar date is ordered as a whole.
+    until = Window.orderBy("trading_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valued = daily.withColumn("value", F.product(F.col("portfolio_return") + 1).over(until))
+    return valued.withColumn("drawdown", 1 - F.col("value") / F.greatest(F.lit(1.0), F.max("value").over(until)))
+
+
+def indicator_power(fact: DataFrame) -> DataFrame:
+    """Rank correlation, on each date, between every indicator and the symbols' next returns.
+
+    Averages count by how far the close stands above them.  NaN counts as NULL; values
+    that agree to 9 places share the mean of their ranks.
+    """
+    signals = {c: F.col(c) for c in ("daily_return", "volatility_20d", "rsi_14")}
+    signals |= {c: F.try_divide("close", c) for c in ("sma_20", "sma_50", "ema_20", "ema_50")}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("indicator"), x.alias("signal")) for name, x in signals.items()]))
+    rows = fact.withColumn("outcome", F.lead("daily_return").over(_series())).select("trading_date", "outcome", each.alias("of"))
+    rounded = {c: F.when(~F.isnan(x), F.round(x, 9)) for c, x in (("signal", F.col("of.signal")), ("outcome", F.col("outcome")))}
+    rows = rows.select("of.indicator", "trading_date", *[x.alias(c) for c, x in rounded.items()])
+    rows = rows.withColumn("both", F.col("signal").isNotNull() & F.col("outcome").isNotNull())
+
+    def place(name: str) -> Column:
+        order = Window.partitionBy("indicator", "trading_date", "both").orderBy(name)
+        equal = F.count("*").over(order.rangeBetween(Window.currentRow, Window.currentRow))
+        return F.when(F.col("both"), F.rank().over(order) + (equal - 1) / 2)
+
+    a, b = F.col("signal_place"), F.col("outcome_place")
+    vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return rows.withColumns({"signal_place": place("signal"), "outcome_place": place("outcome")}).groupBy("indicator", "trading_date").agg(
+        F.count_if("both").alias("symbols"), F.when(vary, F.round(F.corr(a, b), 9)).alias("rank_correlation")
+    )
+
+
+def drawdown_report(staged: DataFrame) -> DataFrame:
+    """Each symbol's deepest fall from an earlier peak, and when it recovered.
+
+    Bars without a positive close are left out.  A symbol that never fell has no dates.
+    """
+    until = _series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since = Window.partitionBy("symbol").orderBy(F.desc("trading_date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = staged.where((F.col("close") > 0) & ~F.isnan("close")).withColumn("peak", F.max("close").over(until))
+    at_peak = F.when(F.col("close") == F.col("peak"), F.col("trading_date"))
+    rows = rows.withColumn("peak_date", F.max(at_peak).over(until)).withColumn("recovered_date", F.min(at_peak).over(since))
+    depth = (1 - F.col("close") / F.col("peak")).alias("drawdown")
+    deepest = F.max(F.struct(depth, (-F.unix_date("trading_date")).alias("earlier"), "peak_date", F.col("trading_date").alias("trough_date"), "recovered_date"))
+    found = rows.groupBy("symbol").agg(deepest.alias("found")).select("symbol", "found.*")
+    fell = F.col("drawdown") > 0
+    return found.select("symbol", "drawdown", *[F.when(fell, F.col(c)).alias(c) for c in ("peak_date", "trough_date", "recovered_date")])
+
+
 def fact_drift(before: DataFrame, after: DataFrame, apart: float = 0.000001) -> DataFrame:
     """Days on which an indicator differs between two publications of the fact.
 
@@ -173,3 +233,44 @@ SELECT symbol, trading_date,
        loadable, coalesce(raw_rows, 0) AS raw_rows
 FROM objects FULL JOIN stored USING (symbol, trading_date) ANTI JOIN equal USING (symbol, trading_date)
 """
+
+# Over the ``ohlcv_raw`` view.
+TREND_BACKTEST_SQL = reference_sql("series") + """
+, sided AS (SELECT trading_date, daily_return, lag(sma_20 - sma_50 > 0.000001) OVER (PARTITION BY symbol ORDER BY trading_date) AS rising FROM fact),
+daily AS (SELECT trading_date, count(daily_return) FILTER (rising AND NOT isnan(daily_return)) AS held,
+                 coalesce(avg(daily_return) FILTER (rising AND NOT isnan(daily_return)), 0) AS portfolio_return
+          FROM sided GROUP BY 1),
+valued AS (SELECT *, product(1 + portfolio_return) OVER (ORDER BY trading_date) AS value FROM daily)
+SELECT *, 1 - value / greatest(1, max(value) OVER (ORDER BY trading_date)) AS drawdown FROM valued
+"""
+
+DRAWDOWN_REPORT_SQL = reference_sql("series") + """
+, bars AS (SELECT symbol, trading_date, close, max(close) OVER (PARTITION BY symbol ORDER BY trading_date) AS peak
+           FROM staged WHERE close > 0 AND NOT isnan(close)),
+troughs AS (SELECT symbol, trading_date AS trough, peak, 1 - close / peak AS depth FROM bars
+            QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY 1 - close / peak DESC, trading_date) = 1)
+SELECT symbol, depth AS drawdown,
+       CASE WHEN depth > 0 THEN max(trading_date) FILTER (trading_date < trough AND close = t.peak) END AS peak_date,
+       CASE WHEN depth > 0 THEN trough END AS trough_date,
+       CASE WHEN depth > 0 THEN min(trading_date) FILTER (trading_date > trough AND close >= t.peak) END AS recovered_date
+FROM troughs t JOIN bars b USING (symbol) GROUP BY symbol, depth, trough
+"""
+
+_SIGNALS = {c: c for c in ("daily_return", "volatility_20d", "rsi_14")} | {
+    c: f"close / nullif({c}, 0)" for c in ("sma_20", "sma_50", "ema_20", "ema_50")
+}
+INDICATOR_POWER_SQL = reference_sql("series") + f"""
+, following AS (SELECT *, lead(daily_return) OVER (PARTITION BY symbol ORDER BY trading_date) AS next_return FROM fact),
+signals AS ({" UNION ALL ".join(f"SELECT '{n}' AS indicator, trading_date, {x} AS signal, next_return FROM following" for n, x in _SIGNALS.items())}),
+rounded AS (SELECT indicator, trading_date, CASE WHEN NOT isnan(signal) THEN round(signal, 9) END AS a,
+                   CASE WHEN NOT isnan(next_return) THEN round(next_return, 9) END AS b FROM signals),
+pairs AS (SELECT * FROM rounded WHERE a IS NOT NULL AND b IS NOT NULL),
+ranks AS (SELECT indicator, trading_date,
+                 rank() OVER (PARTITION BY indicator, trading_date ORDER BY a) + (count(*) OVER (PARTITION BY indicator, trading_date, a) - 1) / 2 AS x,
+                 rank() OVER (PARTITION BY indicator, trading_date ORDER BY b) + (count(*) OVER (PARTITION BY indicator, trading_date, b) - 1) / 2 AS y
+          FROM pairs),
+found AS (SELECT indicator, trading_date, count(*) AS symbols,
+                 CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 9) END AS rank_correlation FROM ranks GROUP BY 1, 2)
+SELECT indicator, trading_date, coalesce(symbols, 0) AS symbols, rank_correlation
+FROM (SELECT DISTINCT indicator, trading_date FROM signals) LEFT JOIN found USING (indicator, trading_date)
+"""

@@ -36,6 +36,18 @@ def trend_crossovers(spark: SparkSession, root: str) -> DataFrame:
     return reports.trend_crossovers(indicators.with_window_indicators(indicators.returns_layer(read_raw(spark, root))))
 
 
+def trend_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trend_backtest(indicators.with_window_indicators(indicators.returns_layer(read_raw(spark, root))))
+
+
+def indicator_power(spark: SparkSession, root: str) -> DataFrame:
+    return reports.indicator_power(indicators.indicator_fact(read_raw(spark, root)))
+
+
+def drawdown_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.drawdown_report(staging.dedup_bars(read_raw(spark, root)))
+
+
 def fact_quality_drift(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Publish the fact, add the late bars and publish it again; which days changed, and what moved them.
 

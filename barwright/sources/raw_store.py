@@ -7,13 +7,14 @@ row-group statistics, so a symbol filter skips most row groups.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barwright import schemas
-from barwright.session import path_exists
+from barwright.session import names_in, path_exists
 
 
 def _clustered(bars: DataFrame) -> DataFrame:
@@ -116,3 +117,41 @@ class RawTable:
 
     def append(self, bars: DataFrame) -> AppendResult:
         return append_raw(bars, self.appended)
+
+
+#: Marks corrections that the published fact already shows.
+PUBLISHED = "_PUBLISHED"
+
+
+class Corrections:
+    """Bars that replace all raw rows of their symbol and date, stored beside the raw table.
+
+    Each write is a folder of its own that counts once it is complete, so a failed one
+    changes nothing, and correcting a few bars never rewrites the table.  Where several
+    hold a key, the latest counts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _complete(self) -> list[str]:
+        paths = [f"{self.root}/{name}" for name in sorted(names_in(self.spark, self.root))]
+        return [p for p in paths if path_exists(self.spark, f"{p}/_SUCCESS")]
+
+    def write(self, bars: DataFrame) -> str:
+        path = f"{self.root}/version={time.time_ns():020}"
+        bars.write.parquet(path)
+        return path
+
+    def unpublished(self) -> list[str]:
+        return [p for p in self._complete() if not path_exists(self.spark, f"{p}/{PUBLISHED}")]
+
+    def applied(self, raw: DataFrame) -> DataFrame:
+        """``raw`` with every corrected key's rows replaced."""
+        paths = self._complete()
+        if not paths:
+            return raw
+        stored = self.spark.read.option("basePath", self.root).parquet(*paths)
+        newest = stored.groupBy(schemas.KEY).agg(F.max_by(F.struct(*schemas.RAW_COLUMNS), "version").alias("bar")).select("bar.*")
+        return raw.join(newest, schemas.KEY, "left_anti").select(schemas.RAW_COLUMNS).unionByName(newest)

@@ -3,8 +3,9 @@
 import pytest
 
 from barwright.operators import indicators, loads, payload, quality, runs, staging
+from barwright.operators import repair as repair_operators
 from barwright.operators import reports as report_operators
-from barwright.plans import ingestion, monitoring, pipeline, publishing, reports, series
+from barwright.plans import ingestion, monitoring, pipeline, publishing, repair, reports, series
 from barwright.sources import landing
 from barwright.streaming import arrivals_stream
 from compare import assert_same
@@ -43,6 +44,13 @@ CASES = [
     ("load_audit", ingestion.load_audit, pipeline.LOAD_AUDIT_SQL),
     ("landing_reconcile", reports.landing_reconcile, report_operators.LANDING_RECONCILE_SQL),
     ("landing_arrivals", arrivals_stream.landing_arrivals, arrivals_stream.LANDING_ARRIVALS_SQL),
+    ("trend_backtest", reports.trend_backtest, report_operators.TREND_BACKTEST_SQL),
+    ("drawdown_report", reports.drawdown_report, report_operators.DRAWDOWN_REPORT_SQL),
+    ("indicator_power", reports.indicator_power, report_operators.INDICATOR_POWER_SQL),
+    ("apply_revisions", repair.apply_revisions, repair_operators.APPLY_REVISIONS_SQL),
+    ("raw_restore", repair.raw_restore, repair_operators.RAW_RESTORE_SQL),
+    ("repair_plan", repair.repair_plan, repair_operators.REPAIR_PLAN_SQL),
+    ("symbol_health", repair.symbol_health, repair_operators.SYMBOL_HEALTH_SQL),
 ]
 
 
