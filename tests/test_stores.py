@@ -73,6 +73,17 @@ def test_the_first_write_of_an_object_counts(spark, tmp_path):
     assert [r.close for r in read.collect()] == [1.0]
 
 
+def test_objects_of_one_date_share_files(spark, tmp_path):
+    """The number of files does not grow with that of symbols, and each object keeps its own lines and their numbers."""
+    root, symbols = str(tmp_path / "landing"), [f"S{i}" for i in range(300)]
+    bars = raw_rows(spark, [(s, day(0), float(n), 2.0, 0.5, 1.5, 10, "x") for s in symbols for n in range(2)])
+    landing.write_daily_objects(bars, root)
+    assert len(list((tmp_path / "landing" / "daily").rglob("part-*"))) <= 4
+    lines = landing.read_objects(spark, root).collect()
+    want = [(f"ticker={s}/dt={day(0)}.json", n) for s in symbols for n in (1, 2)]
+    assert sorted((r.object_path, r.line_no) for r in lines) == sorted(want)
+
+
 def test_only_missing_fields_are_a_refused_load(spark, tmp_path):
     bars = raw_rows(spark, series_rows("A", [1.0]))
     refused = raw_store.append_raw(raw_rows(spark, series_rows("A", [1.0], sector=None)), str(tmp_path / "raw"))
