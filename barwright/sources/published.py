@@ -67,7 +67,11 @@ def newest_fact(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_version(rows: DataFrame, path: str, buckets: int, parts: dict[str, list[int]]) -> str:
-    """Write ``rows`` as a new version; ``parts``: the versions that other rows of each bucket are from."""
+    """Write ``rows`` as a new version; ``parts``: the versions that other rows of each bucket are from.
+
+    Rows are written where they are: the fact comes by symbol, and moving it again would
+    give as many files.
+    """
     spark = rows.sparkSession
     number = max(_versions(spark, path), default=0) + 1
     version = f"{path}/v{number}"
@@ -75,7 +79,7 @@ def _write_version(rows: DataFrame, path: str, buckets: int, parts: dict[str, li
         rows = rows.withColumn("resume", F.lit(None))
     (
         _conform(rows, schemas.RESUMABLE_FACT).withColumn("bucket", symbol_bucket(buckets))
-        .repartition("bucket", "symbol").sortWithinPartitions("bucket", "symbol", "trading_date")
+        .sortWithinPartitions("bucket", "symbol", "trading_date")
         .write.partitionBy("bucket").parquet(f"{version}/data")
     )
     written = [n.removeprefix("bucket=") for n in names_in(spark, f"{version}/data") if n.startswith("bucket=")]
@@ -145,4 +149,5 @@ def change_fact(version: str, added: DataFrame, replaced: DataFrame | None = Non
     if anew:
         kept = _read(spark, version, "data", schemas.RESUMABLE_FACT, anew)
         rows = rows.unionByName(kept.join(gone, "symbol", "left_anti").select(kept.columns) if gone is not None else kept)
-    return _write_version(rows, version.rpartition("/")[0], buckets, {b: n for b, n in parts.items() if b not in anew})
+    # These rows are from several sources, each with its own partitions.
+    return _write_version(rows.repartition("symbol"), version.rpartition("/")[0], buckets, {b: n for b, n in parts.items() if b not in anew})

@@ -95,3 +95,11 @@ def test_the_data_tests_compute_the_fact_once(spark, sf001):
     raw = read_raw(spark, sf001)
     report = quality.quality_report(staging.staged_bars(raw), indicators.indicator_fact(raw))
     assert report._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
+
+
+def test_publishing_writes_rows_where_they_are(spark, tmp_path):
+    """The fact comes by symbol already; moving it once more would double what a publication shuffles."""
+    days = [spark.createDataFrame([("A", day(n), "x", 1.0, 1.0, 1.0, 1.0, 1, *[None] * 8)], schemas.FACT) for n in range(3)]
+    version = published.publish_fact(days[0].union(days[1]).union(days[2]), str(tmp_path / "fact"))
+    assert len(list((tmp_path / "fact").rglob("data/*/part-*"))) == 3
+    assert published.read_version(spark, version).count() == 3
