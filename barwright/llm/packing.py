@@ -10,30 +10,36 @@ cut into sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack as pack_numbers
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from barwright.llm.text import whole
 
-#: Words whose ids a Python worker keeps.
-KEPT_WORDS = 400_000
+#: Bytes of text that are encoded at a time.
+ENCODED = 1 << 24
+#: Runs of letters whose ids a Python worker keeps, and how many are encoded as one text.
+KEPT_RUNS, LINES = 1_000_000, 64
 #: Bytes of ids that are returned at a time.
 RETURNED = 1 << 22
 ID_BYTES = 4
 
-
-#: A word of letters that have one lower-case form each, and what may end it.
-PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)").fullmatch
+#: A word of letters that have one lower-case form each, and the punctuation that may end it.
+PLAIN = "^(?P<letters>[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)(?P<end>[!-&(-/:-@\\[-`{-~]*)$"
 
 
 class WordIds:
-    """Token ids by a tokenizer that lower-cases and drops white space, so that words can be encoded one by one."""
+    """Token ids by a tokenizer that lower-cases and drops white space, so that words can be encoded one by one.
+
+    Many texts are encoded together, as columns of words: each word once, and its letters
+    only if they are new to the worker.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -41,39 +47,90 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         # Runs of letters pass through normalizing and splitting unchanged, so they can skip both.
+        # Many are encoded as the lines of one text.
         self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.ends = {end: self._encode(self.tokenizer, [end])[0] for end in ("", ".", ",")}
-        self.ids: dict[str, bytes] = {}
-
-    @staticmethod
-    def _encode(tokenizer, texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack_numbers(f"<{len(x.ids)}I", *x.ids) for x in found]
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [(word, match) for word in words if (match := PLAIN(word))]
-        runs = list({match[1].lower() for _, match in plain}.difference(self.ids))
-        self.ids.update(zip(runs, self._encode(self.letters, runs)))
-        for word, match in plain:
-            self.ids[word] = self.ids[match[1].lower()] + self.ends[match[2]]
-        others = [word for word in words if word not in self.ids]
-        self.ids.update(zip(others, self._encode(self.tokenizer, others)))
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split("\n", "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        ])
+        self.line_end = np.array(self.letters.encode("\n", add_special_tokens=False).ids, "uint32")
+        self.known, self.ids = pa.array([], pa.string()), pa.array([], IDS)
+
+    def _learned(self, runs: pa.Array) -> pa.Array:
+        """The ids of runs of letters that are not known yet."""
+        lines = [f"{run}\n" for run in runs.to_pylist()]
+        texts = ["".join(lines[i : i + LINES]) for i in range(0, len(lines), LINES)]
+        ids = np.array([i for x in self.letters.encode_batch_fast(texts, add_special_tokens=False) for i in x.ids], "uint32")
+        # No token of letters ends as a line end does.
+        ends = np.flatnonzero(ids == self.line_end[-1]) + 1
+        kept = np.isin(ids, self.line_end, invert=True)
+        return _lists(np.concatenate([[0], ends - len(self.line_end) * np.arange(1, len(ends) + 1)]), ids[kept])
+
+    def _of_letters(self, runs: pa.Array) -> pa.Array:
+        """The ids of different runs of letters."""
+        found = pc.index_in(runs, value_set=self.known)
+        new = found.is_null()
+        places = found.fill_null(0).to_numpy().astype("int64")
+        places[new.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(found.null_count)
+        if found.null_count:
+            learned = runs.filter(new)
+            self.known, self.ids = pa.concat_arrays([self.known, learned]), pa.concat_arrays([self.ids, self._learned(learned)])
+        ids = self.ids.take(pa.array(places))
+        if len(self.known) > KEPT_RUNS:
+            self.known, self.ids = runs, ids
+        return ids
+
+    def _of_others(self, words: pa.Array) -> pa.Array:
+        found = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([x.ids for x in found], IDS)
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word: of its letters, then of its end; or of the whole word if it isn't plain."""
+        plain = pc.extract_regex(words, PLAIN)
+        whole_word = plain.is_null()
+        letters = pc.utf8_lower(pc.struct_field(plain, "letters")).dictionary_encode()
+        rest = pc.if_else(whole_word, words, pc.struct_field(plain, "end")).dictionary_encode()
+        parts = pa.concat_arrays([self._of_letters(letters.dictionary), self._of_others(rest.dictionary), pa.array([[]], IDS)])
+        places = np.empty((len(words), 2), "int64")
+        places[:, 0] = letters.indices.fill_null(len(parts) - 1)
+        places[:, 1] = rest.indices.to_numpy() + len(letters.dictionary)
+        ids = parts.take(pa.array(places.ravel()))
+        return _lists(ids.offsets.to_numpy()[::2], ids.values)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """For each text its ids as little-endian unsigned 32-bit numbers, without special tokens."""
+        words = pc.split_pattern(pc.replace_substring(texts.cast(pa.string()), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = self._of_words(coded.dictionary).take(coded.indices)
+        ends = ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        values = ids.values.to_numpy()
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            yield values[start:end].astype("<u4", copy=False).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers, without special tokens."""
-        words = text.replace("\n", " ").split(" ")
-        if new := set(words).difference(self.ids):
-            if len(self.ids) > KEPT_WORDS:
-                self.ids.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(self.ids.__getitem__, words))
+        return next(self.encode_all(pa.array([text])))
+
+
+IDS = pa.large_list(pa.uint32())
+
+
+def _lists(offsets: np.ndarray, values) -> pa.Array:
+    return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(values, pa.uint32()))
+
+
+def pieces_of(texts: pa.Array, size: int = ENCODED) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``size`` bytes, of one text at least."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
 
 
 @lru_cache(maxsize=2)
 def word_ids(tokenizer: str) -> WordIds:
-    """One per worker, so that words stay known from task to task."""
+    """One per worker, which loads the tokenizer once for all tasks."""
     return WordIds(tokenizer)
 
 
@@ -160,8 +217,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = 2048, w
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+            encoded = chain.from_iterable(map(encoder.encode_all, pieces_of(batch.column(1))))
+            for doc_id, ids in zip(batch.column(0), encoded):
+                ids += end
                 packer.add((doc_id.as_py(), ids), len(ids) // ID_BYTES)
                 if len(packer.full) * length * ID_BYTES >= RETURNED:
                     yield from emitted()

@@ -6,6 +6,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -40,6 +41,18 @@ def test_word_ids_equal_the_library():
         assert np.frombuffer(own.encode(x), "<u4").tolist() == library.encode(x, add_special_tokens=False).ids, x
 
 
+def test_encodes_many_texts_together_and_their_letters_once(monkeypatch):
+    text = file_text("word_bpe_49k.json")
+    library, own = Tokenizer.from_str(text), packing.WordIds(text)
+    learned, learn = [], own._learned
+    monkeypatch.setattr(own, "_learned", lambda runs: learned.extend(runs.to_pylist()) or learn(runs))
+    texts = [*ODD, *random_texts(500), "Word, word. WORD!? (word)", ""]
+    for _ in range(2):
+        found = [ids for piece in packing.pieces_of(pa.array(texts), 100) for ids in own.encode_all(piece)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(x, add_special_tokens=False).ids for x in texts]
+    assert learned.count("word") == 1 and len(learned) == len(set(learned))
+
+
 def test_counts_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "é!"), (3, "é!")], "doc_id long, text string")
     found = token_counts.count_tokens(docs, file_text("byte_bpe_50k.json")).collect()
