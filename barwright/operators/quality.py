@@ -37,6 +37,26 @@ def check_unique_combination(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
+#: How a text that ends in a day of the month ends.
+DAYS = [f"{day:02}" for day in range(1, 32)]
+
+
+def _null_and_repeated(rows: DataFrame, nulls: list[str], *stem: str) -> DataFrame:
+    """One row: NULLs in each column of ``nulls``, and ``repeated``, how many (``stem``, ``day``) occur more than once.
+
+    ``day`` is 1 to 31, or 0.  Almost all are unique, so a group for each would keep
+    every row in memory.  A group is a stem, with a counter for each of its days.
+    """
+    days = [f"day_{day}" for day in range(len(DAYS) + 1)]
+    groups = rows.groupBy(*stem).agg(
+        *[F.count_if(F.col("day") == i).alias(day) for i, day in enumerate(days)],
+        *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in nulls],
+    )
+    repeated = sum((F.col(day) > 1).cast("long") for day in days)
+    sums = {f"no_{c}": F.col(f"no_{c}") for c in nulls} | {"repeated": repeated}
+    return groups.agg(*[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()])
+
+
 def quality_report(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """The seven data tests on staged bars and the fact, one row per test.
 
@@ -44,31 +64,32 @@ def quality_report(staged: DataFrame, fact: DataFrame) -> DataFrame:
     values seen more than once; ``unique_combination`` counts distinct
     combinations seen more than once.
 
-    Both relations are read once.  Rows are first counted by what must be unique,
-    and these counts hold all that the tests need.
+    Each relation is read once.
     """
+    # A key ends in the day of its date; any other text is a stem of its own.
+    end = F.array_position(F.array(*map(F.lit, DAYS)), F.right("ohlcv_id", F.lit(2)))
+    ids = staged.select("ohlcv_id", *schemas.KEY, end.alias("day")).withColumn(
+        "stem", F.when(F.col("day") > 0, F.left("ohlcv_id", F.length("ohlcv_id") - 2)).otherwise(F.col("ohlcv_id"))
+    )
+    dates = fact.select(
+        *schemas.KEY, F.trunc("trading_date", "month").alias("month"), F.coalesce(F.day("trading_date"), F.lit(0)).alias("day")
+    )
+    of_staged = _null_and_repeated(ids, ["ohlcv_id", *schemas.KEY], "stem")
+    of_fact = _null_and_repeated(dates, schemas.KEY, "symbol", "month")
     tests = {
-        ("staged_bars", "not_null", "ohlcv_id"): F.sum(F.when(F.col("is_staged") & F.col("id").isNull(), F.col("rows"))),
-        ("staged_bars", "unique", "ohlcv_id"): F.count_if(F.col("is_staged") & F.col("id").isNotNull() & (F.col("rows") > 1)),
-        ("staged_bars", "not_null", "symbol"): F.sum(F.when(F.col("is_staged"), F.col("no_symbol"))),
-        ("staged_bars", "not_null", "trading_date"): F.sum(F.when(F.col("is_staged"), F.col("no_date"))),
-        ("fact", "not_null", "symbol"): F.sum(F.when(~F.col("is_staged"), F.col("no_symbol"))),
-        ("fact", "not_null", "trading_date"): F.sum(F.when(~F.col("is_staged"), F.col("no_date"))),
-        ("fact", "unique_combination", "symbol,trading_date"): F.count_if(~F.col("is_staged") & (F.col("rows") > 1)),
+        ("staged_bars", "not_null", "ohlcv_id"): "staged.no_ohlcv_id",
+        ("staged_bars", "unique", "ohlcv_id"): "staged.repeated",
+        ("staged_bars", "not_null", "symbol"): "staged.no_symbol",
+        ("staged_bars", "not_null", "trading_date"): "staged.no_trading_date",
+        ("fact", "not_null", "symbol"): "fact.no_symbol",
+        ("fact", "not_null", "trading_date"): "fact.no_trading_date",
+        ("fact", "unique_combination", "symbol,trading_date"): "fact.repeated",
     }
-    no_key = [F.lit(None).cast(schemas.FACT[c].dataType) for c in schemas.KEY]
-    rows = staged.select(F.lit(True).alias("is_staged"), F.col("ohlcv_id").alias("id"), *no_key, *schemas.KEY).toDF(
-        "is_staged", "id", "key_symbol", "key_date", *schemas.KEY
-    ).union(fact.select(F.lit(False), F.lit(None).cast("string"), *schemas.KEY, *schemas.KEY))
-    counted = rows.groupBy("is_staged", "id", "key_symbol", "key_date").agg(
-        F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(n) for c, n in zip(schemas.KEY, ("no_symbol", "no_date"))]
-    )
-    found = counted.agg(*[F.coalesce(n, F.lit(0)).alias(str(i)) for i, n in enumerate(tests.values())])
     report = F.inline(F.array(*[
-        F.struct(*[F.lit(x).alias(c) for c, x in zip(("relation", "test", "columns"), test)], F.col(str(i)).cast("long").alias("failures"))
-        for i, test in enumerate(tests)
+        F.struct(*[F.lit(x).alias(c) for c, x in zip(("relation", "test", "columns"), test)], F.col(count).alias("failures"))
+        for test, count in tests.items()
     ]))
-    return found.select(report).withColumn("passed", F.col("failures") == 0)
+    return of_staged.alias("staged").crossJoin(of_fact.alias("fact")).select(report).withColumn("passed", F.col("failures") == 0)
 
 
 def table_stats(raw: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import re
+
 from barwright import schemas
 from barwright.operators import indicators as ind
 from barwright.operators import quality, staging
@@ -34,6 +36,26 @@ def test_planted_faults_are_counted(spark):
     assert got[("fact", "unique_combination", "symbol,trading_date")] == (1, False)
 
 
+def test_repeats_are_counted_for_any_text(spark):
+    ids = ["A-05", "A-05", "A-5", "A- 5", "A-", "A-00", "A-32", "A-32", "A-32", "31", "31", "", "", "5", "A-31", None, None]
+    staged = spark.createDataFrame([(i, "A", day(0), 1.0, 1.0, 1.0, 1.0, 1, "t") for i in ids], schemas.STAGED)
+    dates = [("A", day(0)), ("A", day(0)), ("A", day(31)), ("A", None), ("A", None), (None, day(0)), ("B", day(0)), (None, None)]
+    fact = spark.createDataFrame(dates, "symbol string, trading_date date")
+    got = report(staged, fact)
+    assert got[("staged_bars", "unique", "ohlcv_id")] == (4, False)
+    assert got[("fact", "unique_combination", "symbol,trading_date")] == (2, False)
+    assert got[("fact", "not_null", "trading_date")] == (3, False)
+    assert all(failures == 0 for failures, _ in report(staged.limit(0), fact.limit(0)).values())
+
+
+def test_unique_values_have_no_group_each(spark):
+    raw = raw_rows(spark, [("A", day(0), 1.0, 1.0, 1.0, 1.0, 1, "t")])
+    staged = staging.staged_bars(raw).localCheckpoint()
+    plan = quality.quality_report(staged, ind.indicator_fact(raw).localCheckpoint())._jdf.queryExecution().optimizedPlan().toString()
+    groups = re.findall(r"Aggregate \[([^]]*)\], \[", plan)
+    assert groups and not [g for g in groups if re.search("(id|date)#", g)]
+
+
 def test_not_null_counts_nan_as_a_value(spark):
     raw = raw_rows(spark, [("A", day(0), float("nan"), None, 1.0, 1.0, None, "t")])
     got = {r["column_name"]: r["nulls"] for r in quality.check_not_null(raw, schemas.RAW_COLUMNS).collect()}
