@@ -10,7 +10,8 @@ cut into sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -23,9 +24,9 @@ from pyspark.sql import DataFrame
 from barwright.llm.text import whole
 
 #: Bytes of text that are encoded at a time.
-ENCODED = 1 << 24
+ENCODED = 1 << 22
 #: Runs of letters whose ids a Python worker keeps, and how many are encoded as one text.
-KEPT_RUNS, LINES = 1_000_000, 64
+KEPT_RUNS, LINES = 300_000, 64
 #: Bytes of ids that are returned at a time.
 RETURNED = 1 << 22
 ID_BYTES = 4
@@ -57,9 +58,8 @@ class WordIds:
 
     def _learned(self, runs: pa.Array) -> pa.Array:
         """The ids of runs of letters that are not known yet."""
-        lines = [f"{run}\n" for run in runs.to_pylist()]
-        texts = ["".join(lines[i : i + LINES]) for i in range(0, len(lines), LINES)]
-        ids = np.array([i for x in self.letters.encode_batch_fast(texts, add_special_tokens=False) for i in x.ids], "uint32")
+        texts = ("\n".join([*runs[i : i + LINES].to_pylist(), ""]) for i in range(0, len(runs), LINES))
+        ids = _encoded(self.letters, texts).values.to_numpy()
         # No token of letters ends as a line end does.
         ends = np.flatnonzero(ids == self.line_end[-1]) + 1
         kept = np.isin(ids, self.line_end, invert=True)
@@ -79,17 +79,14 @@ class WordIds:
             self.known, self.ids = runs, ids
         return ids
 
-    def _of_others(self, words: pa.Array) -> pa.Array:
-        found = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([x.ids for x in found], IDS)
-
     def _of_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word: of its letters, then of its end; or of the whole word if it isn't plain."""
         plain = pc.extract_regex(words, PLAIN)
         whole_word = plain.is_null()
         letters = pc.utf8_lower(pc.struct_field(plain, "letters")).dictionary_encode()
         rest = pc.if_else(whole_word, words, pc.struct_field(plain, "end")).dictionary_encode()
-        parts = pa.concat_arrays([self._of_letters(letters.dictionary), self._of_others(rest.dictionary), pa.array([[]], IDS)])
+        others = _encoded(self.tokenizer, map(str, rest.dictionary))
+        parts = pa.concat_arrays([self._of_letters(letters.dictionary), others, pa.array([[]], IDS)])
         places = np.empty((len(words), 2), "int64")
         places[:, 0] = letters.indices.fill_null(len(parts) - 1)
         places[:, 1] = rest.indices.to_numpy() + len(letters.dictionary)
@@ -113,10 +110,19 @@ class WordIds:
 IDS = pa.large_list(pa.uint32())
 
 
-def _lists(offsets: np.ndarray, values) -> pa.Array:
+def _lists(offsets, values) -> pa.Array:
     return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(values, pa.uint32()))
 
 
+def _encoded(tokenizer, texts: Iterable[str]) -> pa.Array:
+    """The ids of each text, one text at a time: the library holds about 100 bytes for every token."""
+    ids, ends = array("I"), [0]
+    for text in texts:
+        ids.extend(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ends.append(len(ids))
+    return _lists(ends, np.array(ids, "uint32"))
+
+
 def pieces_of(texts: pa.Array, size: int = ENCODED) -> Iterator[pa.Array]:
     """``texts`` in slices of about ``size`` bytes, of one text at least."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())

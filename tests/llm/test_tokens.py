@@ -53,6 +53,25 @@ def test_encodes_many_texts_together_and_their_letters_once(monkeypatch):
     assert learned.count("word") == 1 and len(learned) == len(set(learned))
 
 
+def test_hands_the_library_few_words_at_a_time():
+    """It holds far more than the ids of all that one call encodes, so a worker's memory depends on this."""
+
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(sum(map(len, texts)))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    own, sizes = packing.WordIds(file_text("word_bpe_49k.json")), []
+    own.letters, own.tokenizer = Watched(own.letters), Watched(own.tokenizer)
+    rng = random.Random(5)
+    words = ["".join(rng.choices(letters, k=8)) for letters in ("aeinorst", "0123456789") for _ in range(5000)]
+    own.encode(" ".join(words))
+    assert sum(sizes) >= 8 * len(set(words)) and max(sizes) <= 1000
+
+
 def test_counts_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "é!"), (3, "é!")], "doc_id long, text string")
     found = token_counts.count_tokens(docs, file_text("byte_bpe_50k.json")).collect()
